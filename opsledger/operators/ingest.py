@@ -99,7 +99,10 @@ def add_fact_kpis(df: DataFrame) -> DataFrame:
 
 
 def enrich_ops_reports(
-    current: DataFrame, units: DataFrame, plan: PlanSettings = DEFAULT_PLAN
+    current: DataFrame,
+    units: DataFrame,
+    plan: PlanSettings = DEFAULT_PLAN,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Add P&L, the unit's plan and unit KPIs to current raw reports.
 
@@ -118,14 +121,21 @@ def enrich_ops_reports(
             "budget_orders": trunc_long(F.col("base_orders") * g * plan.plan_factor),
         }
     )
-    return add_fact_kpis(df).select(*CURRENT_FACT_COLUMNS)
+    return add_fact_kpis(df).select(*CURRENT_FACT_COLUMNS, *extra_columns)
 
 
 def ingest_ops_reports(
-    raw: DataFrame, units: DataFrame, plan: PlanSettings = DEFAULT_PLAN
+    raw: DataFrame,
+    units: DataFrame,
+    plan: PlanSettings = DEFAULT_PLAN,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Current facts: one enriched row per unit-week from its latest valid report."""
-    return enrich_ops_reports(current_ops_reports(raw), units, plan)
+    """Current facts: one enriched row per unit-week from its latest valid report.
+
+    ``extra_columns`` keeps more raw columns, e.g. ``submitted_at`` for a table that is
+    later merged with newer reports.
+    """
+    return enrich_ops_reports(current_ops_reports(raw), units, plan, extra_columns)
 
 
 def reports_as_of(raw: DataFrame, as_of: Column) -> DataFrame:

@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 from opsledger.config import DEFAULT_RETURN_RATE
 from opsledger.functions.expressions import exact_mean_2dp, normalized, pct_of, r0, r2, trunc_long
 from opsledger.functions.joins import BROADCAST_MAX_ROWS, checked_broadcast, is_small
+from opsledger.functions import sqltext as sql
 from opsledger.functions.windows import previous, trailing
-from opsledger.operators.facts import PRODUCT_FACT_COLUMNS, add_category_kpis
+from opsledger.operators.facts import (
+    CATEGORY_KPIS_SQL,
+    PRODUCT_FACT_COLUMNS,
+    PRODUCT_FACTS_SQL,
+    WEEKLY_FACTS_SQL,
+    add_category_kpis,
+)
 
 
 def _params(params: DataFrame) -> DataFrame:
@@ -210,3 +217,90 @@ def allocation_reconciliation(facts: DataFrame, allocated: DataFrame) -> DataFra
         "allocated_orders",
         (F.col("parent_orders") - F.col("allocated_orders")).alias("orders_gap"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the raw tables stating the same results; see opsledger.functions.sqltext.
+
+_P = "WITH " + PRODUCT_FACTS_SQL + "\n"
+_PARAMS_CTE = """params AS (SELECT upper(trim(category)) AS category, weight, return_rate
+  FROM category_params)"""
+
+_CATEGORY_RETURNS_SELECT = f"""SELECT {{keys}}, CAST(sum(orders) AS BIGINT) AS total_orders,
+  CAST(sum(returns) AS BIGINT) AS total_returns,
+  {sql.r(sql.pct('sum(returns)', 'sum(orders)'), 2)} AS return_rate_pct,
+  sum(revenue) AS total_revenue,
+  {sql.r(sql.mean_2dp('avg_order_value'), 2)} AS avg_order_value
+FROM product_facts GROUP BY {{keys}}"""
+
+CATEGORY_RETURNS_SQL = _P + _CATEGORY_RETURNS_SELECT.format(keys="category") + "\nORDER BY return_rate_pct DESC NULLS LAST, category"
+REGION_CATEGORY_RETURNS_SQL = _P + _CATEGORY_RETURNS_SELECT.format(keys="region, category")
+
+_SUMMARY_SELECT = f"""SELECT category, CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(returns) AS BIGINT) AS returns,
+  {sql.r(sql.pct('sum(returns)', 'sum(orders)'), 2)} AS return_rate_pct, sum(revenue) AS revenue
+FROM product_facts GROUP BY category"""
+
+CATEGORY_SUMMARY_CTE = "category_summary AS (\n" + _SUMMARY_SELECT + ")"
+CATEGORY_SUMMARY_SQL = _P + _SUMMARY_SELECT
+WORST_RETURN_CATEGORY_SQL = _P + _SUMMARY_SELECT + "\nORDER BY return_rate_pct DESC NULLS LAST, category LIMIT 1"
+
+CATEGORY_RETURN_TREND_SQL = _P + f"""SELECT category, week_num, orders, returns,
+  {sql.r(sql.pct('returns', 'orders'), 2)} AS return_rate_pct,
+  {sql.r(sql.pct('sum(returns) OVER w', 'sum(orders) OVER w'), 2)} AS rolling_4wk_rate_pct
+FROM (SELECT category, week_num, CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(returns) AS BIGINT) AS returns
+      FROM product_facts GROUP BY category, week_num)
+WINDOW w AS (PARTITION BY category ORDER BY week_num ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"""
+
+CATEGORY_MIX_SHIFT_SQL = _P + f"""SELECT week_num, category, revenue, share_pct,
+  share_pct - lag(share_pct) OVER (PARTITION BY category ORDER BY week_num) AS share_change_pts
+FROM (SELECT week_num, category, revenue,
+        {sql.r(sql.pct('revenue', 'sum(revenue) OVER (PARTITION BY week_num)'), 2)} AS share_pct
+      FROM (SELECT week_num, category, sum(revenue) AS revenue FROM product_facts GROUP BY week_num, category))"""
+
+CATEGORY_MIX_VS_PLAN_SQL = _P[:-1] + ",\n" + _PARAMS_CTE + f"""
+SELECT coalesce(a.category, p.category) AS category,
+  CASE WHEN a.category IS NULL THEN 0.0 ELSE {sql.r(sql.pct('a.revenue', 'a.total'), 2)} END AS actual_share_pct,
+  {sql.r(sql.pct('p.weight', 'p.total_weight'), 2)} AS plan_share_pct,
+  (CASE WHEN a.category IS NULL THEN 0.0 ELSE {sql.r(sql.pct('a.revenue', 'a.total'), 2)} END)
+    - {sql.r(sql.pct('p.weight', 'p.total_weight'), 2)} AS gap_pts
+FROM (SELECT category, sum(revenue) AS revenue, sum(sum(revenue)) OVER () AS total
+      FROM product_facts GROUP BY category) a
+FULL OUTER JOIN (SELECT category, sum(weight) AS weight, sum(sum(weight)) OVER () AS total_weight
+                 FROM params GROUP BY category) p
+  ON a.category = p.category"""
+
+EXPECTED_RETURNS_SQL = _P[:-1] + ",\n" + _PARAMS_CTE + """
+SELECT f.week_num, f.region, f.category, f.orders, coalesce(p.return_rate, CAST(0.05 AS DOUBLE)) AS rate,
+  CAST(trunc(f.orders * coalesce(p.return_rate, CAST(0.05 AS DOUBLE))) AS BIGINT) AS expected_returns,
+  f.returns,
+  f.returns - CAST(trunc(f.orders * coalesce(p.return_rate, CAST(0.05 AS DOUBLE))) AS BIGINT) AS returns_gap
+FROM product_facts f LEFT JOIN params p ON f.category = p.category"""
+
+_ALLOCATION_CTE = _PARAMS_CTE + f""",
+shares AS (SELECT category, weight / sum(weight) OVER () AS share, return_rate FROM params),
+alloc_base AS (
+  SELECT w.week_num, w.region, s.category, w.week_start,
+    {sql.r('w.revenue * s.share', 0)} AS revenue,
+    CAST(trunc(w.orders * s.share) AS BIGINT) AS orders, s.return_rate
+  FROM weekly_facts w JOIN shares s ON TRUE),
+allocated AS (
+  SELECT week_num, region, category, week_start, revenue, orders,
+    CAST(trunc(orders * return_rate) AS BIGINT) AS returns
+  FROM alloc_base),
+allocated_facts AS (
+  SELECT *,
+    {CATEGORY_KPIS_SQL}
+  FROM allocated)"""
+
+ALLOCATE_CATEGORIES_SQL = "WITH " + WEEKLY_FACTS_SQL + ",\n" + _ALLOCATION_CTE + """
+SELECT week_num, region, category, week_start, revenue, orders, returns, net_orders,
+  return_rate_pct, avg_order_value FROM allocated_facts"""
+
+ALLOCATION_RECONCILIATION_SQL = "WITH " + WEEKLY_FACTS_SQL + ",\n" + _ALLOCATION_CTE + """
+SELECT w.week_num, w.region, w.revenue AS parent_revenue, a.allocated_revenue,
+  w.revenue - a.allocated_revenue AS revenue_gap, w.orders AS parent_orders, a.allocated_orders,
+  w.orders - a.allocated_orders AS orders_gap
+FROM weekly_facts w LEFT JOIN (
+  SELECT week_num, region, sum(revenue) AS allocated_revenue, CAST(sum(orders) AS BIGINT) AS allocated_orders
+  FROM allocated_facts GROUP BY week_num, region) a
+ON w.week_num = a.week_num AND w.region = a.region"""

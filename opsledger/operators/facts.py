@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.functions.expressions import at_least_one, r2, ratio, ratio_pct
-from opsledger.operators.ingest import add_fact_kpis
+from opsledger.functions import sqltext as sql
+from opsledger.operators.ingest import (
+    CURRENT_FACTS_SQL,
+    CURRENT_LINES_SQL,
+    FACT_KPIS_SQL,
+    add_fact_kpis,
+)
 
 SUMMED_FACTS = (
     "revenue", "net_revenue", "budget_revenue", "cogs", "gross_profit", "opex",
@@ -59,3 +65,45 @@ def build_product_data(lines: DataFrame) -> DataFrame:
         F.sum("returns").alias("returns"),
     )
     return add_category_kpis(sums).select(*PRODUCT_FACT_COLUMNS)
+
+
+# ------------------------------------------------------------------ reference SQL
+
+
+WEEKLY_FACTS_SQL = CURRENT_FACTS_SQL + """,
+weekly_sums AS (
+  SELECT week_num, region, min(week_start) AS week_start,
+    sum(revenue) AS revenue, sum(net_revenue) AS net_revenue, sum(budget_revenue) AS budget_revenue,
+    sum(cogs) AS cogs, sum(gross_profit) AS gross_profit, sum(opex) AS opex,
+    sum(marketing_spend) AS marketing_spend, sum(fulfillment_cost) AS fulfillment_cost,
+    sum(ebitda) AS ebitda, CAST(sum(orders) AS BIGINT) AS orders,
+    CAST(sum(budget_orders) AS BIGINT) AS budget_orders, CAST(sum(headcount) AS BIGINT) AS headcount
+  FROM current_facts GROUP BY week_num, region
+),
+weekly_facts AS (
+  SELECT *,
+    """ + FACT_KPIS_SQL + """
+  FROM weekly_sums
+)"""
+
+BUILD_WEEKLY_OPS_SQL = "WITH " + WEEKLY_FACTS_SQL + "\nSELECT * FROM weekly_facts"
+
+CATEGORY_KPIS_SQL = ",\n    ".join([
+    "orders - returns AS net_orders",
+    f"{sql.r(sql.ratio_pct('returns', 'greatest(orders, 1)'), 2)} AS return_rate_pct",
+    f"{sql.r(sql.div('revenue', 'greatest(orders, 1)'), 2)} AS avg_order_value",
+])
+
+PRODUCT_FACTS_SQL = CURRENT_LINES_SQL + """,
+product_sums AS (
+  SELECT week_num, region, category, min(week_start) AS week_start, sum(revenue) AS revenue,
+    CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(returns) AS BIGINT) AS returns
+  FROM current_lines GROUP BY week_num, region, category
+),
+product_facts AS (
+  SELECT *,
+    """ + CATEGORY_KPIS_SQL + """
+  FROM product_sums
+)"""
+
+BUILD_PRODUCT_DATA_SQL = "WITH " + PRODUCT_FACTS_SQL + "\nSELECT * FROM product_facts"

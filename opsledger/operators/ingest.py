@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from opsledger.config import DEFAULT_PLAN, FIRST_WEEK, LAST_WEEK, PlanSettings
 from opsledger.functions.expressions import normalized, r0, r2, ratio, ratio_pct, trunc_long
+from opsledger.functions import sqltext as sql
 
 OPS_MEASURES = ("revenue", "cogs", "opex", "fulfillment_cost", "orders")
 
@@ -183,3 +184,78 @@ def ingest_category_reports(raw: DataFrame) -> DataFrame:
         [F.desc("submitted_at"), F.desc("line_id")],
     )
     return current.select(*CATEGORY_LINE_COLUMNS)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the raw tables stating the same results; see opsledger.functions.sqltext.
+
+FACT_KPIS_SQL = ",\n    ".join([
+    f"{sql.r(sql.div('revenue', 'orders'), 2)} AS avg_order_value",
+    f"{sql.r(sql.div('fulfillment_cost', 'orders'), 2)} AS cost_per_order",
+    f"{sql.r(sql.ratio_pct('gross_profit', 'revenue'), 2)} AS gpm_pct",
+    f"{sql.r(sql.ratio_pct('ebitda', 'revenue'), 2)} AS ebitda_margin_pct",
+    f"{sql.r(sql.ratio_pct('opex', 'revenue'), 2)} AS opex_pct",
+    f"{sql.r(sql.ratio_pct('revenue - budget_revenue', 'budget_revenue'), 2)} AS budget_var_pct",
+    f"{sql.r(sql.div('revenue', 'headcount'), 0)} AS rev_per_headcount",
+])
+
+_GROWTH_SQL = f"(1.0 + (c.week_num - 1) * {sql.d(DEFAULT_PLAN.growth_rate)})"
+
+VALID_REPORTS_SQL = f"""valid_reports AS (
+  SELECT * FROM weekly_ops
+  WHERE week_num BETWEEN {FIRST_WEEK} AND {LAST_WEEK}
+    AND revenue >= 0 AND cogs >= 0 AND opex >= 0 AND fulfillment_cost >= 0 AND orders >= 0
+)"""
+
+CURRENT_REPORTS_SQL = VALID_REPORTS_SQL + """,
+current_reports AS (
+  SELECT * FROM valid_reports
+  QUALIFY row_number() OVER (
+    PARTITION BY unit_id, week_num ORDER BY submitted_at DESC, report_id DESC) = 1
+)"""
+
+CURRENT_FACTS_SQL = CURRENT_REPORTS_SQL + f""",
+current_base AS (
+  SELECT c.unit_id, c.week_num, c.report_id, upper(trim(c.region)) AS region, c.week_start,
+    c.revenue,
+    c.revenue - {sql.r('coalesce(c.discount, 0.0)', 0)} AS net_revenue,
+    {sql.r(f'u.base_rev * {_GROWTH_SQL} * {sql.d(DEFAULT_PLAN.plan_factor)}', 0)} AS budget_revenue,
+    c.cogs, c.revenue - c.cogs AS gross_profit, c.opex, c.marketing_spend, c.fulfillment_cost,
+    c.revenue - c.cogs - c.opex AS ebitda, c.orders,
+    CAST(trunc(u.base_orders * {_GROWTH_SQL} * {sql.d(DEFAULT_PLAN.plan_factor)}) AS BIGINT) AS budget_orders,
+    c.headcount, c.submitted_at
+  FROM current_reports c LEFT JOIN ops_units u ON c.unit_id = u.unit_id
+),
+current_facts AS (
+  SELECT *,
+    {FACT_KPIS_SQL}
+  FROM current_base
+)"""
+
+INGEST_OPS_REPORTS_SQL = "WITH " + CURRENT_FACTS_SQL + "\nSELECT " + ", ".join(CURRENT_FACT_COLUMNS) + " FROM current_facts"
+
+QUARANTINE_OPS_REPORTS_SQL = f"""SELECT DISTINCT report_id, unit_id, week_num, submitted_at,
+  CASE WHEN week_num IS NULL OR week_num NOT BETWEEN {FIRST_WEEK} AND {LAST_WEEK} THEN 'week_out_of_range'
+       WHEN revenue IS NULL OR cogs IS NULL OR opex IS NULL OR fulfillment_cost IS NULL OR orders IS NULL
+         THEN 'missing_measure'
+       WHEN revenue < 0 OR cogs < 0 OR opex < 0 OR fulfillment_cost < 0 OR orders < 0 THEN 'negative_measure'
+  END AS reason
+FROM weekly_ops
+WHERE week_num IS NULL OR week_num NOT BETWEEN {FIRST_WEEK} AND {LAST_WEEK}
+   OR revenue IS NULL OR cogs IS NULL OR opex IS NULL OR fulfillment_cost IS NULL OR orders IS NULL
+   OR revenue < 0 OR cogs < 0 OR opex < 0 OR fulfillment_cost < 0 OR orders < 0"""
+
+CURRENT_LINES_SQL = """valid_lines AS (
+  SELECT line_id, unit_id, upper(trim(region)) AS region, week_num, week_start,
+    upper(trim(category)) AS category, revenue, orders, returns, submitted_at
+  FROM category_ops
+  WHERE category IS NOT NULL AND trim(category) <> '' AND revenue >= 0 AND orders >= 0
+),
+current_lines AS (
+  SELECT unit_id, week_num, category, line_id, region, week_start, revenue, orders, returns
+  FROM valid_lines
+  QUALIFY row_number() OVER (
+    PARTITION BY unit_id, week_num, category ORDER BY submitted_at DESC, line_id DESC) = 1
+)"""
+
+INGEST_CATEGORY_REPORTS_SQL = "WITH " + CURRENT_LINES_SQL + "\nSELECT * FROM current_lines"

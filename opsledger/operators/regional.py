@@ -21,7 +21,9 @@ from opsledger.functions.expressions import (
     strictly_up,
     tier,
 )
+from opsledger.functions import sqltext as sql
 from opsledger.functions.windows import ordered, previous, trailing
+from opsledger.operators.facts import WEEKLY_FACTS_SQL
 from opsledger.operators.weekly import latest_week
 
 BY_REGION = ("region",)
@@ -232,3 +234,96 @@ def ewma_revenue_by_region(facts: DataFrame, alpha: float = 0.3) -> DataFrame:
         lambda acc, x: F.lit(alpha) * x + F.lit(1.0 - alpha) * acc,
     )
     return facts.select("week_num", "region", "revenue", ewma.alias("ewma"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the raw tables stating the same results; see opsledger.functions.sqltext.
+
+_W = "WITH " + WEEKLY_FACTS_SQL + "\n"
+_TRAIL = "OVER (PARTITION BY region ORDER BY week_num ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"
+
+ROLLING_GPM_BY_REGION_SQL = _W + f"""SELECT week_num, region, week_start,
+  {sql.r(sql.pct('gross_profit', 'revenue'), 2)} AS gpm_pct,
+  {sql.r('avg(' + sql.pct('gross_profit', 'revenue') + ') ' + _TRAIL, 2)} AS rolling_4wk_gpm
+FROM weekly_facts"""
+
+REVENUE_PER_HEADCOUNT_SQL = _W + f"""SELECT week_num, region, week_start, revenue, headcount,
+  {sql.r(sql.div('revenue', 'headcount'), 0)} AS rev_per_hc,
+  {sql.r('avg(' + sql.div('revenue', 'headcount') + ') ' + _TRAIL, 0)} AS rolling_rev_per_hc
+FROM weekly_facts"""
+
+REGION_ROLLING_REVENUE_SQL = _W + f"""SELECT week_num, region, revenue,
+  {sql.r('avg(revenue) ' + _TRAIL, 0)} AS rolling_4wk_avg,
+  {sql.r('revenue - avg(revenue) ' + _TRAIL, 0)} AS deviation_from_avg
+FROM weekly_facts"""
+
+COST_PER_ORDER_RANK_SQL = _W + f"""SELECT week_num, region, week_start, orders, fulfillment_cost,
+  {sql.r('x', 2)} AS cost_per_order,
+  CAST(rank() OVER (PARTITION BY week_num ORDER BY x DESC NULLS LAST) AS INTEGER) AS cost_rank,
+  {sql.tier('x', 52.0, 46.0)} AS cost_flag
+FROM (SELECT *, {sql.div('fulfillment_cost', 'orders')} AS x FROM weekly_facts)"""
+
+REGION_SCORECARD_LATEST_SQL = _W + """SELECT region, revenue, gpm_pct, ebitda_margin_pct, orders,
+  cost_per_order, budget_var_pct AS vs_budget_pct,
+  CAST(rank() OVER (ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank,
+  CAST(rank() OVER (ORDER BY gpm_pct DESC NULLS LAST) AS INTEGER) AS profitability_rank
+FROM weekly_facts WHERE week_num = (SELECT max(week_num) FROM weekly_facts)"""
+
+REGION_REVENUE_RANKING_SQL = _W + """SELECT region, revenue,
+  CAST(rank() OVER (ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM (SELECT region, sum(revenue) AS revenue FROM weekly_facts GROUP BY region)"""
+
+REGION_SCORECARD_ALL_PERIOD_SQL = _W + f"""SELECT region, sum(revenue) AS revenue,
+  {sql.r(sql.mean_2dp('gpm_pct'), 2)} AS gpm_pct,
+  {sql.r(sql.mean_2dp('ebitda_margin_pct'), 2)} AS ebitda_pct,
+  CAST(sum(orders) AS BIGINT) AS orders,
+  {sql.r(sql.mean_2dp('cost_per_order'), 2)} AS cost_per_order,
+  {sql.r(sql.mean_2dp('budget_var_pct'), 2)} AS budget_var
+FROM weekly_facts GROUP BY region"""
+
+REGION_BUDGET_VARIANCE_SQL = _W + f"""SELECT week_num, region, revenue AS actual_revenue, budget_revenue,
+  revenue - budget_revenue AS variance_inr,
+  {sql.r(sql.pct('revenue - budget_revenue', 'budget_revenue'), 2)} AS variance_pct,
+  {sql.status(sql.pct('revenue - budget_revenue', 'budget_revenue'))} AS status
+FROM weekly_facts"""
+
+REGION_LATEST_VS_PREVIOUS_SQL = _W + f"""SELECT region, week_num, revenue, prev_revenue,
+  {sql.pct('revenue - prev_revenue', 'prev_revenue')} AS revenue_change_pct,
+  ebitda_margin_pct, prev_ebitda_margin_pct,
+  ebitda_margin_pct - prev_ebitda_margin_pct AS ebitda_change_pts, orders, prev_orders,
+  revenue > prev_revenue AS revenue_up, ebitda_margin_pct > prev_ebitda_margin_pct AS ebitda_up,
+  orders > prev_orders AS orders_up
+FROM (SELECT region, week_num, revenue, lag(revenue) OVER w AS prev_revenue, ebitda_margin_pct,
+        lag(ebitda_margin_pct) OVER w AS prev_ebitda_margin_pct, orders, lag(orders) OVER w AS prev_orders,
+        max(week_num) OVER (PARTITION BY region) AS last_week
+      FROM weekly_facts WINDOW w AS (PARTITION BY region ORDER BY week_num))
+WHERE week_num = last_week"""
+
+YOY_REVENUE_GROWTH_SQL = _W + f"""SELECT c.week_num, c.region, c.revenue, p.revenue AS prior_year_revenue,
+  {sql.r(sql.pct('c.revenue - p.revenue', 'p.revenue'), 2)} AS yoy_pct
+FROM weekly_facts c LEFT JOIN weekly_facts p ON p.region = c.region AND p.week_num = c.week_num - 52
+WHERE c.week_num > 52"""
+
+REGION_CHANGE_CONTRIBUTION_SQL = _W + f"""SELECT region, revenue, prev_revenue, revenue - prev_revenue AS change,
+  {sql.r(sql.pct('revenue - prev_revenue', 'sum(revenue - prev_revenue) OVER ()'), 2)} AS contribution_pct
+FROM (
+  SELECT region,
+    coalesce(sum(CASE WHEN week_num = (SELECT max(week_num) FROM weekly_facts) THEN revenue END), 0.0) AS revenue,
+    coalesce(sum(CASE WHEN week_num = (SELECT max(week_num) FROM weekly_facts
+                                       WHERE week_num < (SELECT max(week_num) FROM weekly_facts))
+                      THEN revenue END), 0.0) AS prev_revenue
+  FROM weekly_facts
+  WHERE week_num >= (SELECT coalesce(max(week_num), -1) FROM weekly_facts
+                     WHERE week_num < (SELECT max(week_num) FROM weekly_facts))
+  GROUP BY region)"""
+
+EWMA_REVENUE_BY_REGION_SQL = "WITH RECURSIVE " + WEEKLY_FACTS_SQL + f""",
+ordered_rows AS (
+  SELECT region, week_num, revenue, row_number() OVER (PARTITION BY region ORDER BY week_num) AS rn
+  FROM weekly_facts),
+smoothed AS (
+  SELECT region, week_num, revenue, rn, revenue AS ewma FROM ordered_rows WHERE rn = 1
+  UNION ALL
+  SELECT o.region, o.week_num, o.revenue, o.rn, {sql.d(0.3)} * o.revenue + {sql.d(1.0 - 0.3)} * s.ewma
+  FROM ordered_rows o JOIN smoothed s ON o.region = s.region AND o.rn = s.rn + 1)
+SELECT week_num, region, revenue, ewma FROM smoothed"""

@@ -21,8 +21,11 @@ from opsledger.functions.expressions import (
     rupees_text,
     tier,
 )
+from opsledger.functions import sqltext as sql
 from opsledger.functions.windows import previous
-from opsledger.operators.weekly import latest_vs_previous, latest_week
+from opsledger.operators.categories import CATEGORY_SUMMARY_SQL
+from opsledger.operators.regional import REGION_SCORECARD_ALL_PERIOD_SQL
+from opsledger.operators.weekly import WEEKLY_REPORT_BASE_SQL, latest_vs_previous, latest_week
 
 
 def _num(x: float) -> str:
@@ -159,3 +162,55 @@ def category_risk_table(
         tier("return_rate_pct", high, medium, ("high", "medium", "low")).alias("risk"),
     )
 
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the raw tables stating the same results; see opsledger.functions.sqltext.
+# DuckDB's format() rounds the binary double correctly with ties to even, like
+# format_number.
+
+
+def _from(source_sql: str, select: str) -> str:
+    """Run ``select`` over the rows of another reference query, named ``src``."""
+    return "WITH src AS (\n" + source_sql + "\n)\n" + select
+
+
+WEEKLY_KPI_TABLE_SQL = _from(WEEKLY_REPORT_BASE_SQL, f"""SELECT week_num,
+  'W' || CAST(week_num AS VARCHAR) || '  ' || strftime(week_start, '%Y-%m-%d') AS week_label,
+  '₹' || format('{{:,.2f}}', revenue / 1e6) || 'M' AS revenue_text,
+  format('{{:+.2f}}', budget_var_pct) || '%' AS budget_var_text,
+  format('{{:.1f}}', gpm_pct) || '%' AS gpm_text,
+  format('{{:.1f}}', ebitda_pct) || '%' AS ebitda_text,
+  '₹' || format('{{:.1f}}', cpo) AS cpo_text,
+  format('{{:,d}}', total_orders) AS orders_text,
+  budget_var_pct >= 0 AS budget_ok, cpo > {sql.d(52.0)} AS cost_breach
+FROM src""")
+
+REVENUE_VS_BUDGET_SERIES_SQL = _from(WEEKLY_REPORT_BASE_SQL, f"""SELECT week_num,
+  'W' || CAST(week_num AS VARCHAR) AS week_label,
+  {sql.r('revenue / 1e6', 2)} AS actual_m, {sql.r('budget / 1e6', 2)} AS budget_m,
+  {sql.r(sql.pct('revenue - lag(revenue) OVER (ORDER BY week_num)', 'lag(revenue) OVER (ORDER BY week_num)'), 2)} AS wow_growth_pct
+FROM src""")
+
+MARGIN_TREND_SERIES_SQL = _from(WEEKLY_REPORT_BASE_SQL, """SELECT week_num,
+  'W' || CAST(week_num AS VARCHAR) AS week_label, gpm_pct, ebitda_pct, opex_pct
+FROM src""")
+
+REGION_SCORECARD_TABLE_SQL = _from(REGION_SCORECARD_ALL_PERIOD_SQL, f"""SELECT region, revenue, gpm_pct,
+  ebitda_pct, orders, cost_per_order, budget_var,
+  '₹' || format('{{:,.1f}}', revenue / 1e6) || 'M' AS revenue_text,
+  format('{{:.1f}}', gpm_pct) || '%' AS gpm_text,
+  format('{{:.1f}}', ebitda_pct) || '%' AS ebitda_text,
+  format('{{:,d}}', orders) AS orders_text,
+  '₹' || format('{{:.1f}}', cost_per_order) AS cpo_text,
+  format('{{:+.1f}}', budget_var) || '%' AS budget_var_text,
+  budget_var >= 0 AS budget_ok, cost_per_order > {sql.d(52.0)} AS cost_breach
+FROM src""")
+
+CATEGORY_RISK_TABLE_SQL = _from(CATEGORY_SUMMARY_SQL, f"""SELECT category, orders, returns,
+  return_rate_pct, revenue,
+  format('{{:,d}}', orders) AS orders_text, format('{{:,d}}', returns) AS returns_text,
+  format('{{:.2f}}', return_rate_pct) || '%' AS return_rate_text,
+  '₹' || format('{{:,.1f}}', revenue / 1e6) || 'M' AS revenue_text,
+  {sql.tier('return_rate_pct', 10.0, 5.0, ('high', 'medium', 'low'))} AS risk
+FROM src""")

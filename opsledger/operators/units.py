@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from opsledger.config import DEFAULT_PLAN, DEFAULT_THRESHOLDS, PlanSettings
 from opsledger.functions.expressions import change_pct, pct_of, r2, ratio, tier
 from opsledger.functions.ranking import count_larger, rank_desc
+from opsledger.functions import sqltext as sql
 from opsledger.functions.windows import ordered, preceding
+from opsledger.operators.ingest import CURRENT_FACTS_SQL
 
 
 def unit_scorecard(current: DataFrame, units: DataFrame) -> DataFrame:
@@ -171,8 +173,9 @@ def top_units_by_revenue(current: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def revenue_concentration(current: DataFrame, top_share: float = 0.1) -> DataFrame:
-    """Share of each region's revenue earned by its top tenth of units (ceil(units/10)).
+def revenue_concentration(current: DataFrame, top_fraction_of: int = 10) -> DataFrame:
+    """Share of each region's revenue earned by its top tenth of units
+    (ceil(units / top_fraction_of)).
 
     For every distinct unit revenue the number of units of the region above it is known,
     so each value contributes min(copies, max(0, top_units - larger)) times. Ties do not
@@ -181,7 +184,7 @@ def revenue_concentration(current: DataFrame, top_share: float = 0.1) -> DataFra
     per_unit = _unit_revenue(current)
     regions = per_unit.groupBy("region").agg(
         F.count(F.lit(1)).alias("units"), F.sum("revenue").alias("revenue")
-    ).withColumn("top_units", F.ceil(F.col("units") * top_share).cast("long"))
+    ).withColumn("top_units", F.ceil(F.col("units") / top_fraction_of).cast("long"))
     larger = count_larger(per_unit, ["region"], "revenue")
     taken = F.least(F.col("n"), F.greatest(F.col("top_units") - F.col("n_larger"), F.lit(0)))
     top = (
@@ -262,3 +265,106 @@ def unit_growth_fit(current: DataFrame) -> DataFrame:
         F.when(fit, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         F.when(fit, pct_of(slope, "_my")).alias("growth_pct"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the raw tables stating the same results; see opsledger.functions.sqltext.
+
+_C = "WITH " + CURRENT_FACTS_SQL + "\n"
+
+UNIT_SCORECARD_SQL = _C + f"""SELECT a.unit_id, trim(u.unit_name) AS unit_name, u.unit_type, a.region,
+  a.weeks_reported, a.revenue, a.orders,
+  {sql.r(sql.pct('a.gp', 'a.revenue'), 2)} AS gpm_pct,
+  {sql.r(sql.pct('a.ebitda', 'a.revenue'), 2)} AS ebitda_margin_pct,
+  {sql.r(sql.div('a.fc', 'a.orders'), 2)} AS cost_per_order,
+  {sql.r(sql.pct('a.revenue - a.budget', 'a.budget'), 2)} AS budget_var_pct
+FROM (SELECT unit_id, min(region) AS region, count(*) AS weeks_reported, sum(revenue) AS revenue,
+        CAST(sum(orders) AS BIGINT) AS orders, sum(gross_profit) AS gp, sum(ebitda) AS ebitda,
+        sum(fulfillment_cost) AS fc, sum(budget_revenue) AS budget
+      FROM current_facts GROUP BY unit_id) a
+LEFT JOIN ops_units u ON a.unit_id = u.unit_id"""
+
+UNIT_COST_RANK_IN_REGION_SQL = _C + f"""SELECT unit_id, week_num, region, {sql.r('x', 2)} AS cost_per_order,
+  CAST(rank() OVER (PARTITION BY region, week_num ORDER BY x DESC NULLS LAST) AS INTEGER) AS cost_rank,
+  {sql.tier('x', 52.0, 46.0)} AS cost_flag
+FROM (SELECT *, {sql.div('fulfillment_cost', 'orders')} AS x FROM current_facts)"""
+
+_MISS = f"{sql.pct('revenue - budget_revenue', 'budget_revenue')} < {sql.d(-2.0)}"
+
+BUDGET_MISS_STREAKS_SQL = _C + f"""SELECT u.unit_id, coalesce(b.len, 0) AS longest_streak,
+  b.start_week AS streak_start_week, b.end_week AS streak_end_week
+FROM (SELECT DISTINCT unit_id FROM current_facts) u
+LEFT JOIN (
+  SELECT unit_id, len, start_week, end_week FROM (
+    SELECT unit_id, count(*) AS len, min(week_num) AS start_week, max(week_num) AS end_week
+    FROM (SELECT unit_id, week_num,
+            week_num - row_number() OVER (PARTITION BY unit_id ORDER BY week_num) AS grp
+          FROM current_facts WHERE {_MISS})
+    GROUP BY unit_id, grp)
+  QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY len DESC, start_week) = 1) b
+ON u.unit_id = b.unit_id"""
+
+COST_BREACH_STREAKS_SQL = _C + f"""SELECT unit_id, min(week_num) AS start_week, max(week_num) AS end_week,
+  count(*) AS weeks, max(cost_per_order) AS max_cost_per_order
+FROM (SELECT f.unit_id, f.week_num, f.cost_per_order,
+        f.week_num - row_number() OVER (PARTITION BY f.unit_id ORDER BY f.week_num) AS grp
+      FROM current_facts f JOIN ops_units u ON f.unit_id = u.unit_id
+      WHERE f.cost_per_order > {sql.r('u.cost_factor * ' + sql.d(48.0), 2)})
+GROUP BY unit_id, grp HAVING count(*) >= 3"""
+
+TARGETS_VS_ACTUALS_SQL = _C + f""",
+targets AS (
+  SELECT u.unit_id, w.week_num,
+    {sql.r(f'u.base_rev * (1.0 + (w.week_num - 1) * {sql.d(0.007)}) * {sql.d(0.98)}', 0)} AS revenue_target,
+    CAST(trunc(u.base_orders * (1.0 + (w.week_num - 1) * {sql.d(0.007)}) * {sql.d(0.98)}) AS BIGINT) AS orders_target,
+    {sql.d(38.5)} AS gpm_target_pct, {sql.r(sql.d(48.0) + ' * u.cost_factor', 2)} AS cpo_target,
+    {sql.d(15.0)} AS ebitda_target_pct
+  FROM ops_units u JOIN (SELECT range AS week_num FROM range(1, 105)) w ON TRUE)
+SELECT f.unit_id, f.week_num,
+  {sql.r(sql.pct('f.revenue - t.revenue_target', 't.revenue_target'), 2)} AS revenue_gap_pct,
+  {sql.r(sql.pct('f.orders - t.orders_target', 't.orders_target'), 2)} AS orders_gap_pct,
+  {sql.r('f.gpm_pct - t.gpm_target_pct', 2)} AS gpm_gap_pts,
+  {sql.r('f.cost_per_order - t.cpo_target', 2)} AS cpo_gap,
+  {sql.r('f.ebitda_margin_pct - t.ebitda_target_pct', 2)} AS ebitda_gap_pts,
+  coalesce(f.revenue >= t.revenue_target AND f.gpm_pct >= t.gpm_target_pct
+    AND f.cost_per_order <= t.cpo_target AND f.ebitda_margin_pct >= t.ebitda_target_pct, FALSE) AS meets_all
+FROM current_facts f JOIN targets t ON f.unit_id = t.unit_id AND f.week_num = t.week_num""".replace(
+    "WITH " + CURRENT_FACTS_SQL + "\n,", "WITH " + CURRENT_FACTS_SQL + ",", 1)
+
+_UNIT_REVENUE = "(SELECT unit_id, min(region) AS region, sum(revenue) AS revenue FROM current_facts GROUP BY unit_id)"
+
+TOP_UNITS_BY_REVENUE_SQL = _C + f"""SELECT region, unit_id, revenue, revenue_rank FROM (
+  SELECT region, unit_id, revenue,
+    CAST(rank() OVER (PARTITION BY region ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
+  FROM {_UNIT_REVENUE}) WHERE revenue_rank <= 10"""
+
+REVENUE_CONCENTRATION_SQL = _C + f"""SELECT region, count(*) AS units, sum(revenue) AS revenue,
+  CAST(ceil(count(*) / 10.0) AS BIGINT) AS top_units,
+  {sql.r(sql.pct('sum(CASE WHEN pos <= ceil(n / 10.0) THEN revenue ELSE 0.0 END)', 'sum(revenue)'), 2)} AS top_share_pct
+FROM (SELECT region, revenue, row_number() OVER (PARTITION BY region ORDER BY revenue DESC) AS pos,
+        count(*) OVER (PARTITION BY region) AS n FROM {_UNIT_REVENUE})
+GROUP BY region"""
+
+KPI_ROLLUP_BY_UNIT_TYPE_SQL = _C + f"""SELECT
+  CASE WHEN grouping(f.region) = 1 THEN 'ALL' ELSE f.region END AS region,
+  CASE WHEN grouping(u.unit_type) = 1 THEN 'ALL' ELSE u.unit_type END AS unit_type,
+  sum(f.revenue) AS revenue, sum(f.ebitda) AS ebitda,
+  {sql.r(sql.pct('sum(f.ebitda)', 'sum(f.revenue)'), 2)} AS ebitda_margin_pct,
+  CAST(sum(f.orders) AS BIGINT) AS orders,
+  {sql.r(sql.div('sum(f.fulfillment_cost)', 'sum(f.orders)'), 2)} AS cost_per_order
+FROM current_facts f LEFT JOIN ops_units u ON f.unit_id = u.unit_id
+GROUP BY ROLLUP (f.region, u.unit_type)"""
+
+UNIT_REVENUE_ANOMALIES_SQL = _C + """SELECT unit_id, week_num, revenue, baseline_mean, baseline_std,
+  (revenue - baseline_mean) / baseline_std AS z_score
+FROM (SELECT unit_id, week_num, revenue,
+        count(revenue) OVER w AS n, avg(revenue) OVER w AS baseline_mean, stddev_samp(revenue) OVER w AS baseline_std
+      FROM current_facts
+      WINDOW w AS (PARTITION BY unit_id ORDER BY week_num ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
+WHERE n = 8 AND baseline_std > 0 AND abs((revenue - baseline_mean) / baseline_std) > 3"""
+
+UNIT_GROWTH_FIT_SQL = _C + """SELECT unit_id, count(*) AS weeks,
+  CASE WHEN count(DISTINCT week_num) >= 2 THEN regr_slope(revenue, week_num) END AS slope,
+  CASE WHEN count(DISTINCT week_num) >= 2 THEN regr_intercept(revenue, week_num) END AS intercept,
+  CASE WHEN count(DISTINCT week_num) >= 2 THEN regr_slope(revenue, week_num) * 100.0 / avg(revenue) END AS growth_pct
+FROM current_facts GROUP BY unit_id"""

@@ -27,7 +27,9 @@ from opsledger.functions.expressions import (
     ratio_pct,
     strictly_up,
 )
+from opsledger.functions import sqltext as sql
 from opsledger.functions.windows import previous, trailing
+from opsledger.operators.facts import WEEKLY_FACTS_SQL
 
 
 def latest_week(df: DataFrame):
@@ -274,3 +276,115 @@ def ops_profile(facts: DataFrame) -> DataFrame:
         F.col("latest.cost_per_order").alias("latest_cost_per_order"),
         F.col("latest.budget_var_pct").alias("latest_budget_var_pct"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the raw tables stating the same results; see opsledger.functions.sqltext.
+
+_W = "WITH " + WEEKLY_FACTS_SQL
+
+
+def _with(select: str, *ctes: str) -> str:
+    return _W + "".join(",\n" + c for c in ctes) + "\n" + select
+
+
+BUDGET_VARIANCE_SQL = _with(f"""SELECT week_num, week_start, actual_revenue, budget_revenue,
+  actual_revenue - budget_revenue AS variance_inr,
+  {sql.r(sql.pct('actual_revenue - budget_revenue', 'budget_revenue'), 2)} AS variance_pct,
+  {sql.status(sql.pct('actual_revenue - budget_revenue', 'budget_revenue'))} AS status
+FROM bv""", """bv AS (
+  SELECT week_num, min(week_start) AS week_start, sum(revenue) AS actual_revenue,
+    sum(budget_revenue) AS budget_revenue
+  FROM weekly_facts GROUP BY week_num)""")
+
+_MASTER_CTE = """m AS (
+  SELECT week_num, min(week_start) AS week_start, sum(revenue) AS revenue,
+    sum(budget_revenue) AS budget, sum(gross_profit) AS gross_profit, sum(ebitda) AS ebitda,
+    sum(opex) AS opex, CAST(sum(orders) AS BIGINT) AS total_orders,
+    sum(fulfillment_cost) AS fulfillment_cost, avg(headcount) AS avg_headcount
+  FROM weekly_facts GROUP BY week_num)"""
+
+WEEKLY_KPI_MASTER_SQL = _with(f"""SELECT week_num, week_start, revenue, budget,
+  {sql.r(sql.pct('revenue - budget', 'budget'), 2)} AS budget_var_pct,
+  gross_profit, {sql.r(sql.pct('gross_profit', 'revenue'), 2)} AS gpm_pct,
+  ebitda, {sql.r(sql.pct('ebitda', 'revenue'), 2)} AS ebitda_margin_pct,
+  {sql.r(sql.pct('opex', 'revenue'), 2)} AS opex_pct, total_orders,
+  {sql.r(sql.div('fulfillment_cost', 'total_orders'), 2)} AS cost_per_order,
+  {sql.r(sql.div('revenue', 'avg_headcount'), 0)} AS rev_per_headcount,
+  {sql.r(sql.div('revenue', 'total_orders'), 2)} AS avg_order_value
+FROM m""", _MASTER_CTE)
+
+_SUMMARY_SELECT = f"""SELECT week_num, week_start, revenue AS total_revenue, budget AS total_budget,
+  gross_profit AS total_gross_profit, ebitda AS total_ebitda, total_orders,
+  {sql.r(sql.pct('gross_profit', 'revenue'), 2)} AS gpm_pct,
+  {sql.r(sql.pct('ebitda', 'revenue'), 2)} AS ebitda_margin_pct,
+  {sql.r(sql.div('fulfillment_cost', 'total_orders'), 2)} AS avg_cost_per_order,
+  {sql.r(sql.pct('revenue - budget', 'budget'), 2)} AS budget_var_pct
+FROM m"""
+
+WEEKLY_SUMMARY_SQL = _with(_SUMMARY_SELECT, _MASTER_CTE)
+WEEKLY_SUMMARY_HEAD_SQL = _with(_SUMMARY_SELECT + "\nORDER BY week_num LIMIT 4", _MASTER_CTE)
+
+REPORT_BASE_CTE = _MASTER_CTE.replace("m AS (", "m_base AS (", 1) + f""",
+report_base AS (
+  SELECT week_num, week_start, revenue, budget, gross_profit, ebitda, opex, total_orders,
+    fulfillment_cost, avg_headcount,
+    {sql.r(sql.ratio_pct('gross_profit', 'revenue'), 2)} AS gpm_pct,
+    {sql.r(sql.ratio_pct('ebitda', 'revenue'), 2)} AS ebitda_pct,
+    {sql.r(sql.ratio_pct('opex', 'revenue'), 2)} AS opex_pct,
+    {sql.r(sql.ratio_pct('revenue - budget', 'budget'), 2)} AS budget_var_pct,
+    {sql.r(sql.div('fulfillment_cost', 'total_orders'), 2)} AS cpo,
+    {sql.r(sql.div('revenue', 'avg_headcount'), 0)} AS rev_per_hc
+  FROM m_base)"""
+
+WEEKLY_REPORT_BASE_SQL = _with("SELECT * FROM report_base", REPORT_BASE_CTE)
+
+LATEST_PERIOD_SQL = _with("""SELECT week_num, region, revenue, orders, gpm_pct, cost_per_order, budget_var_pct
+FROM weekly_facts WHERE week_num = (SELECT max(week_num) FROM weekly_facts)""")
+
+_REV_CTE = """wr AS (SELECT week_num, min(week_start) AS week_start, sum(revenue) AS revenue
+  FROM weekly_facts GROUP BY week_num)"""
+
+WOW_REVENUE_GROWTH_SQL = _with(f"""SELECT week_num, week_start, revenue AS total_rev, prev AS prev_week_rev,
+  revenue - prev AS wow_change, {sql.r(sql.pct('revenue - prev', 'prev'), 2)} AS wow_growth_pct
+FROM (SELECT *, lag(revenue) OVER (ORDER BY week_num) AS prev FROM wr)""", _REV_CTE)
+
+ROLLING_REVENUE_SQL = _with(f"""SELECT week_num, week_start, revenue AS actual_revenue,
+  {sql.r('mean4', 0)} AS rolling_4wk_avg, {sql.r('revenue - mean4', 0)} AS deviation_from_avg
+FROM (SELECT *, avg(revenue) OVER (ORDER BY week_num ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS mean4
+      FROM wr)""", _REV_CTE)
+
+EBITDA_MARGIN_TREND_SQL = _with(f"""SELECT week_num, week_start, revenue, ebitda,
+  {sql.r(sql.pct('ebitda', 'revenue'), 2)} AS ebitda_margin_pct,
+  {sql.r('avg(' + sql.div('ebitda', 'revenue') + ') OVER (ORDER BY week_num ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) * 100.0', 2)} AS rolling_ebitda_margin
+FROM (SELECT week_num, min(week_start) AS week_start, sum(revenue) AS revenue, sum(ebitda) AS ebitda
+      FROM weekly_facts GROUP BY week_num)""")
+
+LATEST_VS_PREVIOUS_SQL = _with(f"""SELECT week_num, revenue, prev_revenue,
+  {sql.pct('revenue - prev_revenue', 'prev_revenue')} AS revenue_change_pct,
+  ebitda_pct, prev_ebitda_pct, ebitda_pct - prev_ebitda_pct AS ebitda_change_pts,
+  total_orders, prev_total_orders,
+  revenue > prev_revenue AS revenue_up, ebitda_pct > prev_ebitda_pct AS ebitda_up,
+  total_orders > prev_total_orders AS orders_up
+FROM (SELECT week_num, revenue, lag(revenue) OVER w AS prev_revenue, ebitda_pct,
+        lag(ebitda_pct) OVER w AS prev_ebitda_pct, total_orders, lag(total_orders) OVER w AS prev_total_orders
+      FROM report_base WINDOW w AS (ORDER BY week_num))
+WHERE week_num = (SELECT max(week_num) FROM report_base)""", REPORT_BASE_CTE)
+
+OPS_PROFILE_SQL = _with("""SELECT
+  (SELECT count(DISTINCT week_num) FROM weekly_facts) AS n_weeks,
+  (SELECT string_agg(region, ', ' ORDER BY region) FROM (SELECT DISTINCT region FROM weekly_facts)) AS regions,
+  (SELECT count(*) FROM weekly_facts) AS n_rows,
+  (SELECT min(week_start) FROM weekly_facts) AS first_week,
+  (SELECT max(week_start) FROM weekly_facts) AS last_week,
+  (SELECT avg(rev) FROM pw) AS avg_weekly_revenue,
+  (SELECT avg(ord) FROM pw) AS avg_weekly_orders,
+  (SELECT avg(gpm) FROM pw) AS avg_gpm_pct,
+  (SELECT sum(ebitda) FROM weekly_facts) AS total_ebitda,
+  (SELECT sum(revenue) FROM latest) AS latest_revenue,
+  (SELECT avg(gpm_pct) FROM latest) AS latest_gpm_pct,
+  (SELECT avg(cost_per_order) FROM latest) AS latest_cost_per_order,
+  (SELECT avg(budget_var_pct) FROM latest) AS latest_budget_var_pct""",
+    """pw AS (SELECT week_num, sum(revenue) AS rev, sum(orders) AS ord, avg(gpm_pct) AS gpm
+  FROM weekly_facts GROUP BY week_num)""",
+    """latest AS (SELECT * FROM weekly_facts WHERE week_num = (SELECT max(week_num) FROM weekly_facts))""")

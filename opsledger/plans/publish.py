@@ -22,6 +22,7 @@ from opsledger.operators import report as rep
 from opsledger.operators.facts import build_product_data as product_rollup
 from opsledger.operators.facts import build_weekly_ops as weekly_rollup
 from opsledger.operators.ingest import (
+    CURRENT_FACTS_SQL,
     CATEGORY_LINE_COLUMNS,
     CURRENT_FACT_COLUMNS,
     ingest_category_reports as category_ingest,
@@ -31,9 +32,17 @@ from opsledger.operators.ingest import (
 )
 from opsledger.operators.plan import unit_targets
 from opsledger.operators.regional import region_scorecard_all_period
+from opsledger.operators.facts import PRODUCT_FACTS_SQL, WEEKLY_FACTS_SQL
 from opsledger.operators.weekly import weekly_report_base, weekly_summary
 from opsledger.plans.common import inputs
-from opsledger.sources.sinks import register_views, replace_table, save_named_table, shared_dir, write_csv
+from opsledger.sources.sinks import (
+    ensure_checkpoint_dir,
+    register_views,
+    replace_table,
+    save_named_table,
+    shared_dir,
+    write_csv,
+)
 from opsledger.sources.upsert import read_partitioned, upsert_latest
 
 # Default cutoff of the late-report merge, in UTC.
@@ -171,6 +180,7 @@ def publish_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     t = inputs(spark, data_dir)
     root = f"{output_root(spark, out_dir)}/report"
+    ensure_checkpoint_dir(spark)
     weekly = weekly_rollup(ops_ingest(t.weekly_ops, t.ops_units)).checkpoint(eager=True)
     product = product_rollup(category_ingest(t.category_ops)).checkpoint(eager=True)
     written = {
@@ -222,3 +232,44 @@ def merge_late_reports(
     row = (cutoff, batch.count(), result.inserted, result.updated, before_keys - result.updated)
     return spark.createDataFrame([row], MERGE_SUMMARY)
 
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the raw tables stating the summaries the jobs return.
+
+SAVE_KPI_DATABASE_SQL = "WITH " + WEEKLY_FACTS_SQL + ",\n" + PRODUCT_FACTS_SQL + """
+SELECT 'weekly_facts' AS dataset, count(*) AS row_count FROM weekly_facts
+UNION ALL SELECT 'product_facts', count(*) FROM product_facts
+UNION ALL SELECT 'unit_targets', count(*) * 104 FROM ops_units
+UNION ALL SELECT 'weekly_summary', count(DISTINCT week_num) FROM weekly_facts"""
+
+PUBLISH_REPORT_SQL = "WITH " + WEEKLY_FACTS_SQL + ",\n" + PRODUCT_FACTS_SQL + """
+SELECT 'cards' AS section, CAST(6 * least(count(DISTINCT week_num), 1) AS BIGINT) AS row_count FROM weekly_facts
+UNION ALL SELECT 'weekly_kpis', count(DISTINCT week_num) FROM weekly_facts
+UNION ALL SELECT 'revenue_vs_budget', count(DISTINCT week_num) FROM weekly_facts
+UNION ALL SELECT 'margin_trend', count(DISTINCT week_num) FROM weekly_facts
+UNION ALL SELECT 'region_scorecard', count(DISTINCT region) FROM weekly_facts
+UNION ALL SELECT 'category_risk', count(DISTINCT category) FROM product_facts
+UNION ALL SELECT 'commentary', CAST(4 * least(count(DISTINCT f.week_num), 1)
+                                    + least((SELECT count(*) FROM product_facts), 1) AS BIGINT)
+  FROM weekly_facts f"""
+
+
+def _facts_upto(cond: str) -> str:
+    """The current-facts CTEs over raw rows meeting ``cond``, with prefixed names."""
+    return CURRENT_FACTS_SQL.replace("valid_reports", "b_valid").replace(
+        "current_reports", "b_reports").replace("current_base", "b_base").replace(
+        "current_facts", "before_facts").replace(
+        "SELECT * FROM weekly_ops\n", f"SELECT * FROM weekly_ops WHERE {cond}\n", 1).replace(
+        "  WHERE week_num BETWEEN", "  AND week_num BETWEEN", 1)
+
+
+MERGE_LATE_REPORTS_SQL = "WITH " + CURRENT_FACTS_SQL + ",\n" + _facts_upto(
+    "submitted_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'") + """
+SELECT TIMESTAMPTZ '2025-07-01 00:00:00+00' AS cutoff,
+  (SELECT count(*) FROM weekly_ops WHERE NOT (submitted_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00')) AS batch_rows,
+  (SELECT count(*) FROM current_facts a ANTI JOIN before_facts b USING (unit_id, week_num)) AS inserted,
+  (SELECT count(*) FROM current_facts a JOIN before_facts b USING (unit_id, week_num)
+   WHERE a.report_id <> b.report_id) AS updated,
+  (SELECT count(*) FROM current_facts a JOIN before_facts b USING (unit_id, week_num)
+   WHERE a.report_id = b.report_id) AS unchanged"""

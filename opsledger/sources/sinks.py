@@ -91,8 +91,10 @@ def register_views(tables: Mapping[str, DataFrame]) -> list[str]:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+    """The shared folder the cluster names for job data.
 
+    ``spark.checkpoint.dir`` (or a checkpoint folder set on the context) when present,
+    otherwise the session's warehouse folder, where Spark keeps its managed tables.
     Published datasets and stream checkpoints live under it unless a job is given its own
     output folder.
     """
@@ -102,12 +104,21 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir or pass an output folder explicitly"
-        )
+        configured = spark.conf.get("spark.sql.warehouse.dir")
     return configured.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's reliable checkpoint folder; set under the shared folder only when the
+    session has none."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    target = spark.conf.get("spark.checkpoint.dir", None) or f"{shared_dir(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(target)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def new_run_dir(base: str, prefix: str) -> str:
     """A fresh folder name under ``base`` for one run's scratch data."""
     return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.sources.sinks import _check_replaceable, path_exists
+from opsledger.sources.sinks import _check_replaceable, ensure_checkpoint_dir, path_exists
 
 
 @dataclass
@@ -47,6 +47,7 @@ def upsert_latest(
     """Merge ``updates`` (at most one row per key) into the table at ``path``."""
     keys, order = list(keys), list(order)
     schema = updates.schema
+    ensure_checkpoint_dir(spark)
     if not path_exists(spark, path):
         changed = updates.withColumn("_is_update", F.lit(False)).checkpoint(eager=True)
         n = changed.count()

@@ -53,8 +53,17 @@ def ops_rejection_reason() -> Column:
     )
 
 
+def ops_report_is_valid() -> Column:
+    """The validation rules as one conjunction of simple comparisons, which Spark pushes
+    down to the Parquet scan. NULL measures fail because ``NULL >= 0`` is not true."""
+    cond = F.col("week_num").between(FIRST_WEEK, LAST_WEEK)
+    for m in OPS_MEASURES:
+        cond = cond & (F.col(m) >= 0)
+    return cond
+
+
 def valid_ops_reports(raw: DataFrame) -> DataFrame:
-    return raw.where(ops_rejection_reason().isNull())
+    return raw.where(ops_report_is_valid())
 
 
 def quarantine_ops_reports(raw: DataFrame) -> DataFrame:
@@ -175,7 +184,13 @@ def quarantine_category_lines(raw: DataFrame) -> DataFrame:
 def ingest_category_reports(raw: DataFrame) -> DataFrame:
     """Current category lines: the latest valid line per (unit, week, category), with
     category and region trimmed and upper-cased. Unknown categories are kept."""
-    valid = raw.where(category_rejection_reason().isNull()).withColumns(
+    is_valid = (
+        F.col("category").isNotNull()
+        & (F.trim(F.col("category")) != "")
+        & (F.col("revenue") >= 0)
+        & (F.col("orders") >= 0)
+    )
+    valid = raw.where(is_valid).withColumns(
         {"category": normalized("category"), "region": normalized("region")}
     )
     current = latest_per_key(

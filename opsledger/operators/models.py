@@ -24,6 +24,7 @@ from opsledger.config import DEFAULT_THRESHOLDS
 from opsledger.functions.expressions import change_pct, pct_of, ratio
 from opsledger.functions.windows import ordered, preceding, previous
 from opsledger.operators.units import below_plan, unit_growth_fit
+from opsledger.sources.sinks import ensure_checkpoint_dir
 
 YEAR_WEEKS = 52
 
@@ -121,9 +122,12 @@ def budget_miss_classifier(
     The model is fitted on unit-weeks before ``score_from`` and every feature of a row
     comes from the unit's earlier rows, the calendar and ``ops_units``.
     """
-    feats = miss_features(current, units)
+    # Features feed both the fit and the scoring; a reliable checkpoint computes them once
+    # and cuts their lineage.
+    ensure_checkpoint_dir(current.sparkSession)
+    feats = miss_features(current, units).checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=list(MISS_FEATURES), outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
     train = feats.where((F.col("week_num") < score_from) & F.col("label").isNotNull())
     model = Pipeline(stages=[assembler, lr]).fit(train)
     scored = model.transform(feats.where(F.col("week_num").between(score_from, score_to)))
@@ -170,6 +174,8 @@ def unit_kpi_clusters(current: DataFrame, units: DataFrame, k: int = 5, seed: in
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed),
     ])
+    ensure_checkpoint_dir(current.sparkSession)
+    filled = filled.checkpoint(eager=True)
     model = pipeline.fit(filled)
     return model.transform(filled).select(
         "unit_id", "region", "unit_type", "weeks", "gpm_pct", "cost_per_order", "growth_pct",

@@ -87,12 +87,12 @@ def ingest_ops_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def ingest_category_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw category lines, quarantine the invalid ones and publish the current
-    lines, partitioned by week."""
+    lines."""
     t = inputs(spark, data_dir)
     root = output_root(spark, out_dir)
     _publish(quarantine_category_lines(t.category_ops), f"{root}/category_quarantine")
     lines = category_ingest(t.category_ops)
-    return _publish(lines, f"{root}/current_category_lines", ["week_num"]).select(*CATEGORY_LINE_COLUMNS)
+    return _publish(lines, f"{root}/current_category_lines").select(*CATEGORY_LINE_COLUMNS)
 
 
 # ---------------------------------------------------------------- fact tables

@@ -31,10 +31,15 @@ def test_latest_report_is_limited_before_the_shuffle(spark, sf0001):
 
 
 def test_as_of_filter_and_columns_reach_the_scan(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     df = analytics.revenue_as_of(spark, sf0001)
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(submitted_at), LessThanOrEqual(submitted_at" in text
-    assert "remarks" not in text and "source" not in text.replace("DataSource", "")
+    pushed = text[text.index("PushedFilters: ["):].split("]", 1)[0]
+    for f in ("LessThanOrEqual(submitted_at", "GreaterThanOrEqual(week_num,1)", "LessThanOrEqual(week_num,104)",
+              "GreaterThanOrEqual(revenue,0.0)"):
+        assert f in pushed
+    read_schema = text[text.index("ReadSchema: "):].split("\n", 1)[0]
+    assert "remarks" not in read_schema and "source" not in read_schema
 
 
 def test_week_windows_run_after_reduction(spark, sf0001):

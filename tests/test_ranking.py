@@ -28,10 +28,11 @@ def sample_rows(n=5000, seed=3):
 
 def test_rank_desc_matches_window_rank(spark):
     df = spark.createDataFrame(sample_rows(), "id bigint, g string, v double")
-    ours = {r.id: r.rank for r in rank_desc(df, ["g"], "v", ranges=16).collect()}
+    ours = {r.id: r.rank for r in rank_desc(df, ["g"], "v", ranges=16, max_group_rows=0).collect()}
+    small = {r.id: r.rank for r in rank_desc(df, ["g"], "v").collect()}
     w = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
     plain = {r.id: r.rank for r in df.withColumn("rank", F.rank().over(w)).collect()}
-    assert ours == plain
+    assert ours == plain == small
 
 
 def test_count_larger_is_exact_on_a_single_value_group(spark):
@@ -48,7 +49,8 @@ def test_concentration_matches_brute_force(spark):
         for week in range(1, 4):
             rows.append((unit, week, region, float(rnd.choice([100, 200, 300, rnd.randint(1, 1000)]))))
     current = spark.createDataFrame(rows, "unit_id bigint, week_num bigint, region string, revenue double")
-    got = {r.region: r for r in revenue_concentration(current).collect()}
+    got = {r.region: r for r in revenue_concentration(current, max_group_rows=0).collect()}
+    assert sorted(got.values()) == sorted(revenue_concentration(current).collect())
     per_unit = {}
     for unit, _, region, rev in rows:
         per_unit.setdefault(region, {}).setdefault(unit, 0.0)

@@ -7,16 +7,13 @@ in fixed decimals; actions follow the branch the rule took.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.config import DEFAULT_THRESHOLDS, Thresholds
 from opsledger.functions.expressions import fixed, grouped
 from opsledger.operators.categories import worst_return_category
-from opsledger.operators.weekly import latest_week
-
-COMMENT_COLUMNS = ("week_num", "kpi", "value", "observation", "action", "is_good")
-
+from opsledger.operators.weekly import keep_latest_week
 
 def _m(c: str, decimals: int = 2) -> Column:
     """Rupees in millions for a sentence: ₹12.34M."""
@@ -27,7 +24,7 @@ def _num(x: float) -> str:
     return f"{x:g}"
 
 
-def commentary_budget(base: DataFrame) -> DataFrame:
+def budget_comment() -> Column:
     """Revenue against budget: beat or missed, by how much, actual and plan."""
     value = F.col("budget_var_pct")
     good = F.coalesce(value >= 0, F.lit(False))
@@ -40,22 +37,23 @@ def commentary_budget(base: DataFrame) -> DataFrame:
     action = F.when(
         good, F.lit("Keep the current course; the plan is being met.")
     ).otherwise(F.lit("Investigate the demand shortfall and review the promotion calendar."))
-    return base.select(
-        "week_num", F.lit("Revenue vs Budget").alias("kpi"), value.alias("value"),
-        observation.alias("observation"), action.alias("action"), good.alias("is_good"),
-    )
+    return _comment("Revenue vs Budget", value, observation, action, good)
 
 
-def commentary_margin(base: DataFrame, low: float = DEFAULT_THRESHOLDS.margin_low,
-                      high: float = DEFAULT_THRESHOLDS.margin_high) -> DataFrame:
-    """Gross margin against the target band (bounds inclusive)."""
+def margin_band(low: float, high: float) -> Column:
     value = F.col("gpm_pct")
-    band = (
+    return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(value < low, F.lit("below"))
         .when(value > high, F.lit("above"))
         .otherwise(F.lit("within"))
     )
+
+
+def margin_comment(low: float = DEFAULT_THRESHOLDS.margin_low, high: float = DEFAULT_THRESHOLDS.margin_high) -> Column:
+    """Gross margin against the target band (bounds inclusive)."""
+    value = F.col("gpm_pct")
+    band = margin_band(low, high)
     good = F.coalesce(band == "within", F.lit(False))
     observation = F.concat(
         F.lit("Gross margin is "), fixed(value, 1), F.lit("%, "), band,
@@ -66,14 +64,10 @@ def commentary_margin(base: DataFrame, low: float = DEFAULT_THRESHOLDS.margin_lo
         .when(band == "below", F.lit("Review input costs and supplier terms."))
         .otherwise(F.lit("Check pricing competitiveness and whether the business is underinvesting."))
     )
-    return base.select(
-        "week_num", F.lit("Gross Profit Margin").alias("kpi"), value.alias("value"),
-        observation.alias("observation"), action.alias("action"), good.alias("is_good"),
-        band.alias("band"),
-    )
+    return _comment("Gross Profit Margin", value, observation, action, good)
 
 
-def commentary_cost(base: DataFrame, limit: float = DEFAULT_THRESHOLDS.cost_limit) -> DataFrame:
+def cost_comment(limit: float = DEFAULT_THRESHOLDS.cost_limit) -> Column:
     """Cost per order (2-decimal value) against the limit."""
     value = F.col("cpo")
     good = F.coalesce(value <= limit, F.lit(False))
@@ -84,13 +78,10 @@ def commentary_cost(base: DataFrame, limit: float = DEFAULT_THRESHOLDS.cost_limi
     action = F.when(good, F.lit("Keep watching the carrier mix.")).otherwise(
         F.lit("Escalate to the logistics team to bring fulfilment cost back under the limit.")
     )
-    return base.select(
-        "week_num", F.lit("Cost per Order").alias("kpi"), value.alias("value"),
-        observation.alias("observation"), action.alias("action"), good.alias("is_good"),
-    )
+    return _comment("Cost per Order", value, observation, action, good)
 
 
-def commentary_ebitda(base: DataFrame, floor: float = DEFAULT_THRESHOLDS.ebitda_floor) -> DataFrame:
+def ebitda_comment(floor: float = DEFAULT_THRESHOLDS.ebitda_floor) -> Column:
     """EBITDA margin against the floor."""
     value = F.col("ebitda_pct")
     good = F.coalesce(value >= floor, F.lit(False))
@@ -101,12 +92,45 @@ def commentary_ebitda(base: DataFrame, floor: float = DEFAULT_THRESHOLDS.ebitda_
     action = F.when(good, F.lit("Consider reinvesting part of the margin in growth.")).otherwise(
         F.lit("Cut non-essential opex to restore the margin.")
     )
-    return base.select(
-        "week_num", F.lit("EBITDA Margin").alias("kpi"), value.alias("value"),
-        observation.alias("observation"), action.alias("action"), good.alias("is_good"),
+    return _comment("EBITDA Margin", value, observation, action, good)
+
+
+def _comment(kpi: str, value: Column, observation: Column, action: Column, good: Column) -> Column:
+    return F.struct(
+        F.lit(kpi).alias("kpi"), value.alias("value"), observation.alias("observation"),
+        action.alias("action"), good.alias("is_good"),
     )
 
 
+def _per_week(base: DataFrame, comment: Column) -> DataFrame:
+    return base.select("week_num", comment.alias("_c")).select(
+        "week_num", "_c.kpi", "_c.value", "_c.observation", "_c.action", "_c.is_good"
+    )
+
+
+def commentary_budget(base: DataFrame) -> DataFrame:
+    """Rule-based comment per week on revenue against budget."""
+    return _per_week(base, budget_comment())
+
+
+def commentary_margin(base: DataFrame, low: float = DEFAULT_THRESHOLDS.margin_low,
+                      high: float = DEFAULT_THRESHOLDS.margin_high) -> DataFrame:
+    """Rule-based comment per week on gross margin against the band, with the band."""
+    return base.select(
+        "week_num", margin_comment(low, high).alias("_c"), margin_band(low, high).alias("band")
+    ).select("week_num", "_c.kpi", "_c.value", "_c.observation", "_c.action", "_c.is_good", "band")
+
+
+def commentary_cost(base: DataFrame, limit: float = DEFAULT_THRESHOLDS.cost_limit) -> DataFrame:
+    """Rule-based comment per week on cost per order against the limit."""
+    return _per_week(base, cost_comment(limit))
+
+
+def commentary_ebitda(base: DataFrame, floor: float = DEFAULT_THRESHOLDS.ebitda_floor) -> DataFrame:
+    """Rule-based comment per week on EBITDA margin against the floor."""
+    return _per_week(base, ebitda_comment(floor))
+
+
 def commentary_returns(product: DataFrame, limit: float = DEFAULT_THRESHOLDS.returns_limit) -> DataFrame:
     """The worst return category over all weeks against the return-rate limit."""
     worst = worst_return_category(product, 1)
@@ -127,25 +151,33 @@ def commentary_returns(product: DataFrame, limit: float = DEFAULT_THRESHOLDS.ret
 
 def management_commentary(base: DataFrame, product: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Budget, margin, cost and EBITDA comments for the latest week, then the returns
-    comment, all stamped with the latest week."""
-    last = latest_week(base)
-    latest = base.where(F.col("week_num") == last)
-    week_start = latest.select(F.min("week_start")).scalar()
-    parts = [
-        commentary_budget(latest),
-        commentary_margin(latest, th.margin_low, th.margin_high).drop("band"),
-        commentary_cost(latest, th.cost_limit),
-        commentary_ebitda(latest, th.ebitda_floor),
+    comment, all stamped with the latest week.
+
+    The four weekly comments come from one pass over the latest base row; the returns row
+    is stamped by an unpartitioned window over the five result rows.
+    """
+    comments = [
+        budget_comment(),
+        margin_comment(th.margin_low, th.margin_high),
+        cost_comment(th.cost_limit),
+        ebitda_comment(th.ebitda_floor),
     ]
-    rows = None
-    for pos, part in enumerate(parts, start=1):
-        p = part.select(F.lit(pos).alias("position"), "kpi", "observation", "action", "is_good")
-        rows = p if rows is None else rows.unionByName(p)
+    rows = F.array(*[
+        F.struct(F.lit(pos).alias("position"), c.kpi.alias("kpi"), c.observation.alias("observation"),
+                 c.action.alias("action"), c.is_good.alias("is_good"))
+        for pos, c in enumerate(comments, start=1)
+    ])
+    weekly_rows = keep_latest_week(base).select("week_num", "week_start", F.inline(rows))
     returns = commentary_returns(product, th.returns_limit).select(
-        F.lit(5).alias("position"), "kpi", "observation", "action", "is_good"
+        F.lit(None).cast("long").alias("week_num"),
+        F.lit(None).cast("date").alias("week_start"),
+        F.lit(5).alias("position"),
+        "kpi", "observation", "action", "is_good",
     )
-    rows = rows.unionByName(returns)
-    return rows.select(
-        "position", last.alias("week_num"), week_start.alias("week_start"),
+    everything = Window.partitionBy()
+    return weekly_rows.unionByName(returns).select(
+        "position",
+        F.max("week_num").over(everything).alias("week_num"),
+        F.max("week_start").over(everything).alias("week_start"),
         "kpi", "observation", "action", "is_good",
     )

@@ -24,7 +24,7 @@ from opsledger.functions.expressions import (
 from opsledger.functions import sqltext as sql
 from opsledger.functions.windows import ordered, previous, trailing
 from opsledger.operators.facts import WEEKLY_FACTS_SQL
-from opsledger.operators.weekly import latest_week
+from opsledger.operators.weekly import keep_latest_week
 
 BY_REGION = ("region",)
 
@@ -93,7 +93,7 @@ def cost_per_order_rank(
 
 def region_scorecard_latest(facts: DataFrame) -> DataFrame:
     """The latest week's regional snapshot, ranked by revenue and by stored gross margin."""
-    latest = facts.where(F.col("week_num") == latest_week(facts))
+    latest = keep_latest_week(facts)
     by_rev = Window.orderBy(F.desc_nulls_last("revenue"))
     by_gpm = Window.orderBy(F.desc_nulls_last("gpm_pct"))
     return latest.select(
@@ -201,10 +201,10 @@ def yoy_revenue_growth(facts: DataFrame, year_weeks: int = 52) -> DataFrame:
 
 def region_change_contribution(facts: DataFrame) -> DataFrame:
     """Each region's share of the latest week-over-week change in company revenue."""
-    weeks = facts.select("week_num").distinct()
-    last_two = weeks.withColumn("_pos", F.row_number().over(Window.orderBy(F.desc("week_num"))))
-    last_two = last_two.where(F.col("_pos") <= 2)
-    pair = facts.join(last_two, "week_num")
+    # Week-by-region rows are few (weeks x regions), so one unpartitioned window numbers
+    # the weeks from the latest down without computing the facts twice.
+    pos = F.dense_rank().over(Window.orderBy(F.desc("week_num")))
+    pair = facts.withColumn("_pos", pos).where(F.col("_pos") <= 2)
     by_region = pair.groupBy("region").agg(
         F.coalesce(F.sum(F.when(F.col("_pos") == 1, F.col("revenue"))), F.lit(0.0)).alias("revenue"),
         F.coalesce(F.sum(F.when(F.col("_pos") == 2, F.col("revenue"))), F.lit(0.0)).alias("prev_revenue"),

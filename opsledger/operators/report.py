@@ -25,7 +25,7 @@ from opsledger.functions import sqltext as sql
 from opsledger.functions.windows import previous
 from opsledger.operators.categories import CATEGORY_SUMMARY_SQL
 from opsledger.operators.regional import REGION_SCORECARD_ALL_PERIOD_SQL
-from opsledger.operators.weekly import WEEKLY_REPORT_BASE_SQL, latest_vs_previous, latest_week
+from opsledger.operators.weekly import WEEKLY_REPORT_BASE_SQL, latest_vs_previous
 
 
 def _num(x: float) -> str:
@@ -49,8 +49,7 @@ def kpi_cards(base: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame
     Revenue, EBITDA margin and orders are judged against the previous week present; with a
     single week their tone is NULL.
     """
-    lv = latest_vs_previous(base).drop("revenue", "ebitda_pct", "total_orders")
-    latest = base.where(F.col("week_num") == latest_week(base)).join(lv, "week_num", "left")
+    latest = latest_vs_previous(base, keep=("gpm_pct", "budget_var_pct", "cpo"))
     no_prev = F.lit("No previous week")
     rev_note = F.coalesce(
         F.concat(_direction(F.col("revenue_up")), F.lit(" "),

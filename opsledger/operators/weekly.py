@@ -12,7 +12,7 @@ Several tables look alike and differ on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.config import DEFAULT_THRESHOLDS
@@ -37,9 +37,20 @@ def latest_week(df: DataFrame):
     return df.select(F.max("week_num")).scalar()
 
 
+def keep_latest_week(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` in its highest week.
+
+    Used on week-by-region or weekly rows (at most 104 weeks times the regions), so an
+    unpartitioned window is small; unlike a scalar subquery it does not compute ``df``
+    a second time.
+    """
+    last = F.max("week_num").over(Window.partitionBy())
+    return df.withColumn("_last_week", last).where(F.col("week_num") == F.col("_last_week")).drop("_last_week")
+
+
 def latest_period(facts: DataFrame) -> DataFrame:
     """Fact rows of the highest week over all rows; a region without a row then is absent."""
-    return facts.where(F.col("week_num") == latest_week(facts)).select(
+    return keep_latest_week(facts).select(
         "week_num", "region", "revenue", "orders", "gpm_pct", "cost_per_order", "budget_var_pct"
     )
 
@@ -202,13 +213,15 @@ def ebitda_margin_trend(facts: DataFrame, n: int = 4) -> DataFrame:
     )
 
 
-def latest_vs_previous(base: DataFrame) -> DataFrame:
+def latest_vs_previous(base: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The highest week of the report base against the nearest earlier week present.
 
     Directions use strict >, so an unchanged figure counts as down. With a single week the
-    previous values, changes and directions are NULL.
+    previous values, changes and directions are NULL. ``keep`` carries more base columns
+    of the latest week along.
     """
     w = base.select(
+        *keep,
         "week_num",
         "revenue",
         previous("revenue").alias("prev_revenue"),
@@ -217,7 +230,8 @@ def latest_vs_previous(base: DataFrame) -> DataFrame:
         "total_orders",
         previous("total_orders").alias("prev_total_orders"),
     )
-    return w.where(F.col("week_num") == latest_week(base)).select(
+    return keep_latest_week(w).select(
+        *keep,
         "week_num",
         "revenue",
         "prev_revenue",

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsledger.operators import approx, plan, quality, units
+from opsledger.operators import approx, ingest, plan, quality, units
 from opsledger.plans.common import current_facts, inputs
 
 # Default moments of the point-in-time jobs, in UTC.
@@ -76,12 +76,15 @@ def unit_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.unit_targets(inputs(spark, data_dir).ops_units)
 
 
+def region_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    units = inputs(spark, data_dir).ops_units
+    return plan.region_targets(plan.unit_targets(units), units)
+
+
 # ---------------------------------------------------------------- feed quality
 
 def quarantine_ops_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    from opsledger.operators.ingest import quarantine_ops_reports as quarantine
-
-    return quarantine(inputs(spark, data_dir).weekly_ops)
+    return ingest.quarantine_ops_reports(inputs(spark, data_dir).weekly_ops)
 
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,9 +140,10 @@ def percent_text(c: ColumnLike, decimals: int, sign: bool = False) -> Column:
     return F.concat(body, F.lit("%"))
 
 
-def millions_text(c: ColumnLike, decimals: int) -> Column:
-    """Rupees in millions: ₹1,234.5M."""
-    return F.concat(F.lit("₹"), grouped(_plain(c) / 1e6, decimals), F.lit("M"))
+def millions_text(c: ColumnLike, decimals: int, thousands: bool = False) -> Column:
+    """Rupees in millions: ₹1234.5M, or ₹1,234.5M with ``thousands``."""
+    body = grouped if thousands else fixed
+    return F.concat(F.lit("₹"), body(_plain(c) / 1e6, decimals), F.lit("M"))
 
 
 def rupees_text(c: ColumnLike, decimals: int) -> Column:

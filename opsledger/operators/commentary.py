@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.config import DEFAULT_THRESHOLDS, Thresholds
-from opsledger.functions.expressions import fixed, grouped
+from opsledger.functions.expressions import fixed
 from opsledger.operators.categories import worst_return_category
 from opsledger.operators.weekly import keep_latest_week
 
 def _m(c: str, decimals: int = 2) -> Column:
     """Rupees in millions for a sentence: ₹12.34M."""
-    return F.concat(F.lit("₹"), grouped(F.col(c) / 1e6, decimals), F.lit("M"))
+    return F.concat(F.lit("₹"), fixed(F.col(c) / 1e6, decimals), F.lit("M"))
 
 
 def _num(x: float) -> str:

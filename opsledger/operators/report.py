@@ -13,7 +13,6 @@ from opsledger.config import DEFAULT_THRESHOLDS, Thresholds
 from opsledger.functions.expressions import (
     count_text,
     fixed,
-    grouped,
     millions_text,
     pct_of,
     percent_text,
@@ -103,7 +102,7 @@ def weekly_kpi_table(base: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Da
     return base.select(
         "week_num",
         week_label(with_date=True).alias("week_label"),
-        F.concat(F.lit("₹"), grouped(F.col("revenue") / 1e6, 2), F.lit("M")).alias("revenue_text"),
+        millions_text("revenue", 2).alias("revenue_text"),
         percent_text("budget_var_pct", 2, sign=True).alias("budget_var_text"),
         percent_text("gpm_pct", 1).alias("gpm_text"),
         percent_text("ebitda_pct", 1).alias("ebitda_text"),
@@ -157,7 +156,7 @@ def category_risk_table(
         count_text("orders").alias("orders_text"),
         count_text("returns").alias("returns_text"),
         percent_text("return_rate_pct", 2).alias("return_rate_text"),
-        millions_text("revenue", 1).alias("revenue_text"),
+        millions_text("revenue", 1, thousands=True).alias("revenue_text"),
         tier("return_rate_pct", high, medium, ("high", "medium", "low")).alias("risk"),
     )
 
@@ -176,7 +175,7 @@ def _from(source_sql: str, select: str) -> str:
 
 WEEKLY_KPI_TABLE_SQL = _from(WEEKLY_REPORT_BASE_SQL, f"""SELECT week_num,
   'W' || CAST(week_num AS VARCHAR) || '  ' || strftime(week_start, '%Y-%m-%d') AS week_label,
-  '₹' || format('{{:,.2f}}', revenue / 1e6) || 'M' AS revenue_text,
+  '₹' || format('{{:.2f}}', revenue / 1e6) || 'M' AS revenue_text,
   format('{{:+.2f}}', budget_var_pct) || '%' AS budget_var_text,
   format('{{:.1f}}', gpm_pct) || '%' AS gpm_text,
   format('{{:.1f}}', ebitda_pct) || '%' AS ebitda_text,
@@ -197,7 +196,7 @@ FROM src""")
 
 REGION_SCORECARD_TABLE_SQL = _from(REGION_SCORECARD_ALL_PERIOD_SQL, f"""SELECT region, revenue, gpm_pct,
   ebitda_pct, orders, cost_per_order, budget_var,
-  '₹' || format('{{:,.1f}}', revenue / 1e6) || 'M' AS revenue_text,
+  '₹' || format('{{:.1f}}', revenue / 1e6) || 'M' AS revenue_text,
   format('{{:.1f}}', gpm_pct) || '%' AS gpm_text,
   format('{{:.1f}}', ebitda_pct) || '%' AS ebitda_text,
   format('{{:,d}}', orders) AS orders_text,

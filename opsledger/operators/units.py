@@ -16,6 +16,7 @@ from opsledger.functions.ranking import MAX_GROUP_ROWS, count_larger, largest_gr
 from opsledger.functions import sqltext as sql
 from opsledger.functions.windows import ordered, preceding
 from opsledger.operators.ingest import CURRENT_FACTS_SQL
+from opsledger.operators.plan import target_columns
 
 
 def unit_scorecard(current: DataFrame, units: DataFrame) -> DataFrame:
@@ -134,9 +135,15 @@ def cost_breach_streaks(
     )
 
 
-def targets_vs_actuals(current: DataFrame, targets: DataFrame) -> DataFrame:
-    """Every unit-week against its plan targets."""
-    j = current.join(targets.drop("region", "week_start"), ["unit_id", "week_num"])
+def targets_vs_actuals(current: DataFrame, units: DataFrame, plan: PlanSettings = DEFAULT_PLAN) -> DataFrame:
+    """Every unit-week against its plan targets.
+
+    The targets are a function of the unit's parameters and the week, so they are computed
+    on the joined row (units are the small side) instead of joining a unit-by-week target
+    table; unit-weeks of units without parameters have no targets and are left out.
+    """
+    params = units.select("unit_id", "base_rev", "base_orders", "cost_factor")
+    j = current.join(params, "unit_id").withColumns(target_columns(plan))
     meets = (
         (F.col("revenue") >= F.col("revenue_target"))
         & (F.col("gpm_pct") >= F.col("gpm_target_pct"))

@@ -38,7 +38,7 @@ def cost_breach_streaks(spark: SparkSession, data_dir: str, min_weeks: int = 3)
 
 def targets_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
-    return units.targets_vs_actuals(current_facts(t), plan.unit_targets(t.ops_units))
+    return units.targets_vs_actuals(current_facts(t), t.ops_units)
 
 
 def top_units_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -57,8 +57,13 @@ def upsert_latest(
         return UpsertResult(n, 0, changed if n else None)
 
     _check_replaceable(spark, path)
-    stored = read_partitioned(spark, path, schema).select(
-        *keys, F.struct(*order).alias("_stored_order")
+    # Only the weeks present in the batch can hold a key of the batch: the semi-join on the
+    # partition column (at most one row per week, broadcast) lets Spark prune the others.
+    batch_weeks = F.broadcast(updates.select(partition_col).distinct())
+    stored = (
+        read_partitioned(spark, path, schema)
+        .join(batch_weeks, partition_col, "left_semi")
+        .select(*keys, F.struct(*order).alias("_stored_order"))
     )
     joined = updates.join(stored, keys, "left")
     wins = joined.where(
@@ -74,7 +79,7 @@ def upsert_latest(
         return UpsertResult(0, 0, None)
 
     winners = changed.drop("_is_update")
-    touched = winners.select(partition_col).distinct()
+    touched = F.broadcast(winners.select(partition_col).distinct())
     untouched_rows = (
         read_partitioned(spark, path, schema)
         .join(touched, partition_col, "left_semi")

@@ -167,10 +167,11 @@ def test_display_text_rounding_and_signs(spark):
     row = df.select(
         percent_text("a", 1).alias("a"), percent_text("b", 1, sign=True).alias("b"),
         count_text("c").alias("c"), percent_text("d", 1, sign=True).alias("d"),
-        millions_text("e", 1).alias("e"), rupees_text("c", 1).alias("f"),
+        millions_text("e", 1, thousands=True).alias("e"), rupees_text("c", 1).alias("f"),
+        millions_text("e", 2).alias("g"),
     ).first()
-    assert (row.a, row.b, row.c, row.d, row.e, row.f) == (
-        "0.2%", "-3.2%", "1,234,567", "-0.0%", "₹1,234.6M", "₹1234567.0")
+    assert (row.a, row.b, row.c, row.d, row.e, row.f, row.g) == (
+        "0.2%", "-3.2%", "1,234,567", "-0.0%", "₹1,234.6M", "₹1234567.0", "₹1234.57M")
 
 
 def test_category_risk_tiers_and_worst_ties(spark):

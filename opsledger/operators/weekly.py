@@ -1,7 +1,9 @@
 """Company-level weekly KPIs over the week-by-region facts.
 
 Every operator first aggregates to one row per week (at most 104 rows), so the windows that
-follow have no partition key and still run on a tiny input.
+follow have no partition key and still run on a tiny input. With ``by`` columns (a region,
+a unit type, any grouping carried by the facts) the same tables are produced per group:
+the weekly aggregate keeps the group, and windows and "latest" work within it.
 
 Several tables look alike and differ on purpose:
 
@@ -12,6 +14,8 @@ Several tables look alike and differ on purpose:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,14 +41,14 @@ def latest_week(df: DataFrame):
     return df.select(F.max("week_num")).scalar()
 
 
-def keep_latest_week(df: DataFrame) -> DataFrame:
-    """Rows of ``df`` in its highest week.
+def keep_latest_week(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``df`` in its highest week (per ``by`` group).
 
     Used on week-by-region or weekly rows (at most 104 weeks times the regions), so an
     unpartitioned window is small; unlike a scalar subquery it does not compute ``df``
     a second time.
     """
-    last = F.max("week_num").over(Window.partitionBy())
+    last = F.max("week_num").over(Window.partitionBy(*by))
     return df.withColumn("_last_week", last).where(F.col("week_num") == F.col("_last_week")).drop("_last_week")
 
 
@@ -55,9 +59,13 @@ def latest_period(facts: DataFrame) -> DataFrame:
     )
 
 
-def budget_variance(facts: DataFrame, tolerance: float = DEFAULT_THRESHOLDS.budget_tolerance_pct) -> DataFrame:
+def budget_variance(
+    facts: DataFrame,
+    tolerance: float = DEFAULT_THRESHOLDS.budget_tolerance_pct,
+    by: Sequence[str] = (),
+) -> DataFrame:
     """Weekly company revenue against budget with a three-way plan status."""
-    weekly = facts.groupBy("week_num").agg(
+    weekly = facts.groupBy("week_num", *by).agg(
         F.min("week_start").alias("week_start"),
         F.sum("revenue").alias("actual_revenue"),
         F.sum("budget_revenue").alias("budget_revenue"),
@@ -66,6 +74,7 @@ def budget_variance(facts: DataFrame, tolerance: float = DEFAULT_THRESHOLDS.budg
     pct = pct_of(variance, "budget_revenue")
     return weekly.select(
         "week_num",
+        *by,
         "week_start",
         "actual_revenue",
         "budget_revenue",
@@ -75,9 +84,9 @@ def budget_variance(facts: DataFrame, tolerance: float = DEFAULT_THRESHOLDS.budg
     )
 
 
-def weekly_kpi_master(facts: DataFrame) -> DataFrame:
+def weekly_kpi_master(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Master weekly KPIs: sums, ratios of sums, revenue per mean regional head."""
-    w = facts.groupBy("week_num").agg(
+    w = facts.groupBy("week_num", *by).agg(
         F.min("week_start").alias("week_start"),
         F.sum("revenue").alias("revenue"),
         F.sum("budget_revenue").alias("budget"),
@@ -90,6 +99,7 @@ def weekly_kpi_master(facts: DataFrame) -> DataFrame:
     )
     return w.select(
         "week_num",
+        *by,
         "week_start",
         "revenue",
         "budget",
@@ -106,9 +116,9 @@ def weekly_kpi_master(facts: DataFrame) -> DataFrame:
     )
 
 
-def weekly_summary(facts: DataFrame) -> DataFrame:
+def weekly_summary(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The weekly summary view: company totals and four ratio KPIs."""
-    w = facts.groupBy("week_num").agg(
+    w = facts.groupBy("week_num", *by).agg(
         F.min("week_start").alias("week_start"),
         F.sum("revenue").alias("total_revenue"),
         F.sum("budget_revenue").alias("total_budget"),
@@ -119,6 +129,7 @@ def weekly_summary(facts: DataFrame) -> DataFrame:
     )
     return w.select(
         "week_num",
+        *by,
         "week_start",
         "total_revenue",
         "total_budget",
@@ -137,10 +148,10 @@ def weekly_summary_head(facts: DataFrame, n: int = 4) -> DataFrame:
     return weekly_summary(facts).orderBy("week_num").limit(n)
 
 
-def weekly_report_base(facts: DataFrame) -> DataFrame:
+def weekly_report_base(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Weekly base figures of the management report: seven sums, mean regional headcount
     and six ratios (divide first)."""
-    w = facts.groupBy("week_num").agg(
+    w = facts.groupBy("week_num", *by).agg(
         F.min("week_start").alias("week_start"),
         F.sum("revenue").alias("revenue"),
         F.sum("budget_revenue").alias("budget"),
@@ -152,7 +163,8 @@ def weekly_report_base(facts: DataFrame) -> DataFrame:
         F.avg("headcount").alias("avg_headcount"),
     )
     return w.select(
-        "week_num", "week_start", "revenue", "budget", "gross_profit", "ebitda", "opex",
+        "week_num",
+        *by, "week_start", "revenue", "budget", "gross_profit", "ebitda", "opex",
         "total_orders", "fulfillment_cost", "avg_headcount",
         r2(ratio_pct("gross_profit", "revenue")).alias("gpm_pct"),
         r2(ratio_pct("ebitda", "revenue")).alias("ebitda_pct"),
@@ -163,18 +175,19 @@ def weekly_report_base(facts: DataFrame) -> DataFrame:
     )
 
 
-def _weekly_revenue(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("week_num").agg(
+def _weekly_revenue(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return facts.groupBy("week_num", *by).agg(
         F.min("week_start").alias("week_start"), F.sum("revenue").alias("revenue")
     )
 
 
-def wow_revenue_growth(facts: DataFrame) -> DataFrame:
+def wow_revenue_growth(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Week-over-week change in company revenue against the nearest earlier week present."""
-    w = _weekly_revenue(facts).withColumn("prev_week_rev", previous("revenue"))
+    w = _weekly_revenue(facts, by).withColumn("prev_week_rev", previous("revenue", by=by))
     change = F.col("revenue") - F.col("prev_week_rev")
     return w.select(
         "week_num",
+        *by,
         "week_start",
         F.col("revenue").alias("total_rev"),
         "prev_week_rev",
@@ -183,11 +196,12 @@ def wow_revenue_growth(facts: DataFrame) -> DataFrame:
     )
 
 
-def rolling_revenue(facts: DataFrame, n: int = 4) -> DataFrame:
+def rolling_revenue(facts: DataFrame, n: int = 4, by: Sequence[str] = ()) -> DataFrame:
     """Weekly company revenue with its trailing n-row mean and the deviation from it."""
-    w = _weekly_revenue(facts).withColumn("_mean", F.avg("revenue").over(trailing(n)))
+    w = _weekly_revenue(facts, by).withColumn("_mean", F.avg("revenue").over(trailing(n, by=by)))
     return w.select(
         "week_num",
+        *by,
         "week_start",
         F.col("revenue").alias("actual_revenue"),
         r0("_mean").alias("rolling_4wk_avg"),
@@ -195,9 +209,9 @@ def rolling_revenue(facts: DataFrame, n: int = 4) -> DataFrame:
     )
 
 
-def ebitda_margin_trend(facts: DataFrame, n: int = 4) -> DataFrame:
+def ebitda_margin_trend(facts: DataFrame, n: int = 4, by: Sequence[str] = ()) -> DataFrame:
     """Weekly EBITDA margin and the trailing mean of the unrounded weekly fractions."""
-    w = facts.groupBy("week_num").agg(
+    w = facts.groupBy("week_num", *by).agg(
         F.min("week_start").alias("week_start"),
         F.sum("revenue").alias("revenue"),
         F.sum("ebitda").alias("ebitda"),
@@ -205,15 +219,18 @@ def ebitda_margin_trend(facts: DataFrame, n: int = 4) -> DataFrame:
     frac = ratio("ebitda", "revenue")
     return w.select(
         "week_num",
+        *by,
         "week_start",
         "revenue",
         "ebitda",
         r2(pct_of("ebitda", "revenue")).alias("ebitda_margin_pct"),
-        r2(F.avg(frac).over(trailing(n)) * 100.0).alias("rolling_ebitda_margin"),
+        r2(F.avg(frac).over(trailing(n, by=by)) * 100.0).alias("rolling_ebitda_margin"),
     )
 
 
-def latest_vs_previous(base: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def latest_vs_previous(
+    base: DataFrame, keep: tuple[str, ...] = (), by: Sequence[str] = ()
+) -> DataFrame:
     """The highest week of the report base against the nearest earlier week present.
 
     Directions use strict >, so an unchanged figure counts as down. With a single week the
@@ -222,16 +239,18 @@ def latest_vs_previous(base: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """
     w = base.select(
         *keep,
+        *by,
         "week_num",
         "revenue",
-        previous("revenue").alias("prev_revenue"),
+        previous("revenue", by=by).alias("prev_revenue"),
         "ebitda_pct",
-        previous("ebitda_pct").alias("prev_ebitda_pct"),
+        previous("ebitda_pct", by=by).alias("prev_ebitda_pct"),
         "total_orders",
-        previous("total_orders").alias("prev_total_orders"),
+        previous("total_orders", by=by).alias("prev_total_orders"),
     )
-    return keep_latest_week(w).select(
+    return keep_latest_week(w, by).select(
         *keep,
+        *by,
         "week_num",
         "revenue",
         "prev_revenue",

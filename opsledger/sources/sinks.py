@@ -7,7 +7,6 @@ wiping unrelated data.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,15 +116,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = spark.conf.get("spark.checkpoint.dir", None) or f"{shared_dir(spark)}/checkpoints"
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir()
-
-
-def new_run_dir(base: str, prefix: str) -> str:
-    """A fresh folder name under ``base`` for one run's scratch data."""
-    return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
-
-
-def delete_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the calling job created in this run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.config import DEFAULT_THRESHOLDS, Thresholds
+from opsledger.functions import sqltext as sql
 from opsledger.functions.expressions import fixed
-from opsledger.operators.categories import worst_return_category
-from opsledger.operators.weekly import keep_latest_week
+from opsledger.operators.categories import WORST_RETURN_CATEGORY_SQL, worst_return_category
+from opsledger.operators.weekly import WEEKLY_REPORT_BASE_SQL, keep_latest_week
 
 def _m(c: str, decimals: int = 2) -> Column:
     """Rupees in millions for a sentence: ₹12.34M."""
@@ -181,3 +182,81 @@ def management_commentary(base: DataFrame, product: DataFrame, th: Thresholds =
         F.max("week_start").over(everything).alias("week_start"),
         "kpi", "observation", "action", "is_good",
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the raw tables stating the same results, sentences included.
+
+def _sql_m(c: str) -> str:
+    return f"'₹' || format('{{:.2f}}', {c} / 1e6) || 'M'"
+
+
+_BAND_SQL = "CASE WHEN gpm_pct IS NULL THEN NULL WHEN gpm_pct < 38.0 THEN 'below' WHEN gpm_pct > 42.0 THEN 'above' ELSE 'within' END"
+
+_BUDGET_SQL = f"""SELECT week_num, 'Revenue vs Budget' AS kpi, budget_var_pct AS value,
+  'Revenue ' || CASE WHEN coalesce(budget_var_pct >= 0, FALSE) THEN 'beat' ELSE 'missed' END
+    || ' budget by ' || format('{{:.1f}}', abs(budget_var_pct)) || '%: actual ' || {_sql_m('revenue')}
+    || ' against a plan of ' || {_sql_m('budget')} || '.' AS observation,
+  CASE WHEN coalesce(budget_var_pct >= 0, FALSE) THEN 'Keep the current course; the plan is being met.'
+       ELSE 'Investigate the demand shortfall and review the promotion calendar.' END AS action,
+  coalesce(budget_var_pct >= 0, FALSE) AS is_good
+FROM src"""
+
+_MARGIN_SQL = f"""SELECT week_num, 'Gross Profit Margin' AS kpi, gpm_pct AS value,
+  'Gross margin is ' || format('{{:.1f}}', gpm_pct) || '%, ' || ({_BAND_SQL})
+    || ' the 38–42% band, on gross profit of ' || {_sql_m('gross_profit')} || '.' AS observation,
+  CASE ({_BAND_SQL}) WHEN 'within' THEN 'Hold current pricing.'
+       WHEN 'below' THEN 'Review input costs and supplier terms.'
+       ELSE 'Check pricing competitiveness and whether the business is underinvesting.' END AS action,
+  coalesce(({_BAND_SQL}) = 'within', FALSE) AS is_good,
+  ({_BAND_SQL}) AS band
+FROM src"""
+
+_COST_SQL = f"""SELECT week_num, 'Cost per Order' AS kpi, cpo AS value,
+  'Cost per order is ₹' || format('{{:.1f}}', cpo) || ' against the ₹52 limit, on fulfilment spend of '
+    || {_sql_m('fulfillment_cost')} || '.' AS observation,
+  CASE WHEN coalesce(cpo <= 52.0, FALSE) THEN 'Keep watching the carrier mix.'
+       ELSE 'Escalate to the logistics team to bring fulfilment cost back under the limit.' END AS action,
+  coalesce(cpo <= 52.0, FALSE) AS is_good
+FROM src"""
+
+_EBITDA_SQL = f"""SELECT week_num, 'EBITDA Margin' AS kpi, ebitda_pct AS value,
+  'EBITDA margin is ' || format('{{:.1f}}', ebitda_pct) || '% on EBITDA of ' || {_sql_m('ebitda')}
+    || ', with opex at ' || format('{{:.1f}}', opex_pct) || '% of revenue.' AS observation,
+  CASE WHEN coalesce(ebitda_pct >= 15.0, FALSE) THEN 'Consider reinvesting part of the margin in growth.'
+       ELSE 'Cut non-essential opex to restore the margin.' END AS action,
+  coalesce(ebitda_pct >= 15.0, FALSE) AS is_good
+FROM src"""
+
+
+def _over_base(select: str) -> str:
+    return "WITH src AS (\n" + WEEKLY_REPORT_BASE_SQL + "\n)\n" + select
+
+
+COMMENTARY_BUDGET_SQL = _over_base(_BUDGET_SQL)
+COMMENTARY_MARGIN_SQL = _over_base(_MARGIN_SQL)
+COMMENTARY_COST_SQL = _over_base(_COST_SQL)
+COMMENTARY_EBITDA_SQL = _over_base(_EBITDA_SQL)
+
+_RETURNS_SQL = """SELECT 'Category Returns' AS kpi, category, return_rate_pct,
+  category || ' has the highest return rate at ' || format('{:.1f}', return_rate_pct) || '%.' AS observation,
+  'Ask the ' || category || ' team to review product quality.' AS action,
+  coalesce(return_rate_pct <= 10.0, FALSE) AS is_good
+FROM worst"""
+
+COMMENTARY_RETURNS_SQL = "WITH worst AS (\n" + WORST_RETURN_CATEGORY_SQL + "\n)\n" + _RETURNS_SQL
+
+MANAGEMENT_COMMENTARY_SQL = (
+    "WITH base AS (\n" + WEEKLY_REPORT_BASE_SQL + "\n),\n"
+    "src AS (SELECT * FROM base WHERE week_num = (SELECT max(week_num) FROM base)),\n"
+    "worst AS (\n" + WORST_RETURN_CATEGORY_SQL + "\n),\n"
+    "comments AS (\n"
+    "  SELECT 1 AS position, kpi, observation, action, is_good FROM (" + _BUDGET_SQL + ")\n"
+    "  UNION ALL SELECT 2, kpi, observation, action, is_good FROM (" + _MARGIN_SQL + ")\n"
+    "  UNION ALL SELECT 3, kpi, observation, action, is_good FROM (" + _COST_SQL + ")\n"
+    "  UNION ALL SELECT 4, kpi, observation, action, is_good FROM (" + _EBITDA_SQL + ")\n"
+    "  UNION ALL SELECT 5, kpi, observation, action, is_good FROM (" + _RETURNS_SQL + "))\n"
+    "SELECT CAST(c.position AS INTEGER) AS position, s.week_num, s.week_start, c.kpi, c.observation,\n"
+    "  c.action, c.is_good\n"
+    "FROM comments c CROSS JOIN (SELECT week_num, week_start FROM src) s"
+)

@@ -212,3 +212,37 @@ CATEGORY_RISK_TABLE_SQL = _from(CATEGORY_SUMMARY_SQL, f"""SELECT category, order
   '₹' || format('{{:,.1f}}', revenue / 1e6) || 'M' AS revenue_text,
   {sql.tier('return_rate_pct', 10.0, 5.0, ('high', 'medium', 'low'))} AS risk
 FROM src""")
+
+
+def _direction_sql(up: str) -> str:
+    return f"CASE WHEN {up} THEN 'Up' WHEN NOT {up} THEN 'Down' END"
+
+
+KPI_CARDS_SQL = "WITH base AS (\n" + WEEKLY_REPORT_BASE_SQL + "\n),\n" + f"""lv AS (
+  SELECT *, lag(revenue) OVER w AS prev_revenue, lag(ebitda_pct) OVER w AS prev_ebitda_pct,
+    lag(total_orders) OVER w AS prev_total_orders
+  FROM base WINDOW w AS (ORDER BY week_num)),
+c AS (
+  SELECT *, revenue > prev_revenue AS revenue_up, ebitda_pct > prev_ebitda_pct AS ebitda_up,
+    total_orders > prev_total_orders AS orders_up,
+    {sql.pct('revenue - prev_revenue', 'prev_revenue')} AS revenue_change_pct,
+    ebitda_pct - prev_ebitda_pct AS ebitda_change_pts
+  FROM lv WHERE week_num = (SELECT max(week_num) FROM base))
+SELECT 1 AS position, 'Revenue' AS kpi, CAST(revenue AS DOUBLE) AS value,
+  '₹' || format('{{:.1f}}', revenue / 1e6) || 'M' AS value_text,
+  coalesce({_direction_sql('revenue_up')} || ' ' || format('{{:.1f}}', abs(revenue_change_pct)) || '% vs previous week',
+           'No previous week') AS note,
+  revenue_up AS is_good FROM c
+UNION ALL SELECT 2, 'Gross margin', gpm_pct, format('{{:.1f}}', gpm_pct) || '%',
+  CASE WHEN gpm_pct BETWEEN 38.0 AND 42.0 THEN 'Within' ELSE 'Outside' END || ' target band 38–42%',
+  gpm_pct BETWEEN 38.0 AND 42.0 FROM c
+UNION ALL SELECT 3, 'EBITDA margin', ebitda_pct, format('{{:.1f}}', ebitda_pct) || '%',
+  coalesce({_direction_sql('ebitda_up')} || ' ' || format('{{:.1f}}', abs(ebitda_change_pts)) || ' pts vs previous week',
+           'No previous week'),
+  ebitda_up FROM c
+UNION ALL SELECT 4, 'Versus budget', budget_var_pct, format('{{:+.1f}}', budget_var_pct) || '%',
+  CASE WHEN budget_var_pct >= 0 THEN 'Above plan' ELSE 'Below plan' END, budget_var_pct >= 0 FROM c
+UNION ALL SELECT 5, 'Cost per order', cpo, '₹' || format('{{:.1f}}', cpo),
+  CASE WHEN cpo <= 52.0 THEN 'Within' ELSE 'Above' END || ' ₹52 limit', cpo <= 52.0 FROM c
+UNION ALL SELECT 6, 'Orders', CAST(total_orders AS DOUBLE), format('{{:,d}}', total_orders),
+  coalesce({_direction_sql('orders_up')} || ' vs previous week', 'No previous week'), orders_up FROM c"""

@@ -77,7 +77,7 @@ def test_rolling_frames_count_rows_not_weeks(spark):
 
 
 def test_worked_example_weeks_one_to_five(spark):
-    """Company totals of the first five weeks of the original report's sample data."""
+    """Company totals of five consecutive weeks, worked out by hand."""
     data = [(1, 20692220, 20776000), (2, 20566912, 20921432), (3, 21037503, 21066864),
             (4, 20749139, 21212296), (5, 22562494, 21357728)]
     df = facts(spark, [{"week_num": w, "revenue": float(r), "budget_revenue": float(b)} for w, r, b in data])
@@ -95,7 +95,7 @@ def test_worked_example_weeks_one_to_five(spark):
 def test_regional_rolling_worked_example(spark):
     rows = [(1, 5354975, 1974703, 148), (2, 4904084, 1881183, 142), (3, 5646025, 2119354, 142),
             (4, 5204823, 2105103, 147), (5, 5965852, 2147199, 146)]
-    df = facts(spark, [{"week_num": w, "region": "MUMBAI", "revenue": float(r), "gross_profit": float(g),
+    df = facts(spark, [{"week_num": w, "region": "WEST", "revenue": float(r), "gross_profit": float(g),
                         "headcount": h} for w, r, g, h in rows])
     gpm = by_key(regional.rolling_gpm_by_region(df).collect())
     assert [gpm[w]["rolling_4wk_gpm"] for w in range(1, 6)] == [36.88, 37.62, 37.59, 38.30, 38.08]
@@ -210,7 +210,7 @@ def test_period_factors_and_targets(spark):
     assert [out[w]["season"] for w in (12, 13, 16, 17, 24, 26)] == pytest.approx([1, 1.12, 1.12, 1, 1.08, 1.08])
     assert [w for w in out if out[w]["is_peak"]] == [13, 16]
     units = spark.createDataFrame(
-        [(1, "Delhi", 4800000.0, 20500, 1.02), (2, "Mumbai", 5200000.0, 22000, 1.05)],
+        [(1, "North", 4800000.0, 20500, 1.02), (2, "West", 5200000.0, 22000, 1.05)],
         "unit_id bigint, region string, base_rev double, base_orders bigint, cost_factor double")
     t = {(r.unit_id, r.week_num): r for r in plan.unit_targets(units).collect()}
     assert len(t) == 208

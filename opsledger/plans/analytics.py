@@ -92,6 +92,16 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.data_quality_profile(t.weekly_ops, t.ops_units)
 
 
+def category_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = inputs(spark, data_dir)
+    return quality.category_quality_profile(t.category_ops, t.ops_units, t.category_params)
+
+
+def unit_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = inputs(spark, data_dir)
+    return quality.unit_lifecycle(t.ops_units, current_facts(t))
+
+
 def report_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.report_revision_audit(inputs(spark, data_dir).weekly_ops)
 

@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from opsledger.operators import approx, ingest, plan, quality, units
-from opsledger.plans.common import current_facts, inputs
+from opsledger.plans.common import current_facts, inputs, weekly_facts
 
 # Default moments of the point-in-time jobs, in UTC.
 REVENUE_AS_OF = datetime(2025, 1, 15, tzinfo=timezone.utc)
@@ -81,6 +81,12 @@ def region_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.region_targets(plan.unit_targets(units), units)
 
 
+def region_plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = inputs(spark, data_dir)
+    region_plan = plan.region_targets(plan.unit_targets(t.ops_units), t.ops_units)
+    return plan.region_plan_coverage(weekly_facts(t), region_plan)
+
+
 # ---------------------------------------------------------------- feed quality
 
 def quarantine_ops_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.config import DEFAULT_THRESHOLDS, Thresholds
-from opsledger.functions import sqltext as sql
 from opsledger.functions.expressions import fixed
 from opsledger.operators.categories import WORST_RETURN_CATEGORY_SQL, worst_return_category
 from opsledger.operators.weekly import WEEKLY_REPORT_BASE_SQL, keep_latest_week

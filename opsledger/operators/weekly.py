@@ -36,11 +36,6 @@ from opsledger.functions.windows import previous, trailing
 from opsledger.operators.facts import WEEKLY_FACTS_SQL
 
 
-def latest_week(df: DataFrame):
-    """The highest week_num of ``df`` as a scalar subquery column."""
-    return df.select(F.max("week_num")).scalar()
-
-
 def keep_latest_week(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows of ``df`` in its highest week (per ``by`` group).
 

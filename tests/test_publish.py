@@ -15,7 +15,7 @@ from opsledger.operators.quality import weekly_totals
 from opsledger.plans import publish
 from opsledger.plans.common import current_facts, inputs, weekly_facts
 from opsledger.sources.sinks import UnsafeOverwrite, read_csv, replace_table, write_csv
-from opsledger.sources.tables import read_table
+from opsledger.sources.tables import read_table, scan_table
 from opsledger.sources.upsert import upsert_latest
 from opsledger.streaming import reports as streams
 
@@ -95,3 +95,15 @@ def test_stream_restart_without_loss_or_double_counting(spark, sf001, scratch):
     assert rows_of(facts) == rows_of(current_facts(inputs(spark, sf001)).select(*CURRENT_FACT_COLUMNS))
     again = streams.stream_ops_reports(spark, sf001, out, str(src))
     assert rows_of(again) == rows_of(facts)
+
+
+def test_scan_table_reads_parquet_csv_and_named_tables(spark, sf0001, scratch):
+    facts = weekly_facts(inputs(spark, sf0001))
+    out = str(scratch / "scan")
+    publish.save_kpi_database(spark, sf0001, out)
+    expected = rows_of(facts)
+    assert rows_of(scan_table(spark, f"{out}/kpi_database/tables/weekly_facts")) == expected
+    assert rows_of(scan_table(spark, f"{out}/kpi_database/csv/weekly_facts", facts.schema, "csv")) == expected
+    assert rows_of(scan_table(spark, "weekly_facts", fmt="table")) == expected
+    with pytest.raises(ValueError):
+        scan_table(spark, f"{out}/kpi_database/csv/weekly_facts", fmt="csv")

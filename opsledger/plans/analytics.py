@@ -108,6 +108,11 @@ def unit_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unit_lifecycle(t.ops_units, current_facts(t))
 
 
+def unit_missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = inputs(spark, data_dir)
+    return quality.unit_missing_reports(t.ops_units, current_facts(t))
+
+
 def report_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.report_revision_audit(inputs(spark, data_dir).weekly_ops)
 

@@ -51,6 +51,7 @@ def unit_cost_rank_in_region(
     current: DataFrame,
     high: float = DEFAULT_THRESHOLDS.cost_high,
     medium: float = DEFAULT_THRESHOLDS.cost_medium,
+    group_rows_bound: int | None = None,
 ) -> DataFrame:
     """Units ranked within each region and week by unrounded cost per order, dearest
     first; ties share a rank, NULL ranks last. A region-week can hold a large share of all
@@ -59,7 +60,7 @@ def unit_cost_rank_in_region(
     with_x = current.select(
         "unit_id", "week_num", "region", ratio("fulfillment_cost", "orders").alias("_x")
     )
-    ranked = rank_desc(with_x, ["region", "week_num"], "_x", "cost_rank")
+    ranked = rank_desc(with_x, ["region", "week_num"], "_x", "cost_rank", group_rows_bound=group_rows_bound)
     return ranked.select(
         "unit_id",
         "week_num",
@@ -182,7 +183,10 @@ def top_units_by_revenue(current: DataFrame, k: int = 10) -> DataFrame:
 
 
 def revenue_concentration(
-    current: DataFrame, top_fraction_of: int = 10, max_group_rows: int = MAX_GROUP_ROWS
+    current: DataFrame,
+    top_fraction_of: int = 10,
+    max_group_rows: int = MAX_GROUP_ROWS,
+    group_rows_bound: int | None = None,
 ) -> DataFrame:
     """Share of each region's revenue earned by its top tenth of units
     (ceil(units / top_fraction_of)). Ties do not change the sum.
@@ -190,13 +194,15 @@ def revenue_concentration(
     When a region has more than ``max_group_rows`` units, the units are not ordered in one
     task: for every distinct unit revenue the number of the region's units above it is
     computed by value ranges, and each value contributes
-    min(copies, max(0, top_units - larger)) times.
+    min(copies, max(0, top_units - larger)) times. ``group_rows_bound`` (e.g. the unit
+    count of the largest region in the units table) spares measuring the largest region.
     """
     per_unit = _unit_revenue(current)
     regions = per_unit.groupBy("region").agg(
         F.count(F.lit(1)).alias("units"), F.sum("revenue").alias("revenue")
     ).withColumn("top_units", F.ceil(F.col("units") / top_fraction_of).cast("long"))
-    if largest_group(per_unit, ["region"]) <= max_group_rows:
+    largest = group_rows_bound if group_rows_bound is not None else largest_group(per_unit, ["region"])
+    if largest <= max_group_rows:
         pos = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("revenue")))
         ranked = per_unit.withColumn("_pos", pos).join(regions.select("region", "top_units"), "region")
         top = ranked.groupBy("region").agg(

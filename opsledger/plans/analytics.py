@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsledger.functions.ranking import units_per_region_bound
 from opsledger.operators import approx, ingest, plan, quality, units
 from opsledger.plans.common import current_facts, inputs, weekly_facts
 
@@ -24,7 +25,9 @@ def unit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_cost_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return units.unit_cost_rank_in_region(current_facts(inputs(spark, data_dir)))
+    t = inputs(spark, data_dir)
+    bound = units_per_region_bound(t.ops_units)
+    return units.unit_cost_rank_in_region(current_facts(t), group_rows_bound=bound)
 
 
 def budget_miss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +49,9 @@ def top_units_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return units.revenue_concentration(current_facts(inputs(spark, data_dir)))
+    t = inputs(spark, data_dir)
+    bound = units_per_region_bound(t.ops_units)
+    return units.revenue_concentration(current_facts(t), group_rows_bound=bound)
 
 
 def kpi_rollup_by_unit_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ def test_rank_desc_matches_window_rank(spark):
     df = spark.createDataFrame(sample_rows(), "id bigint, g string, v double")
     ours = {r.id: r.rank for r in rank_desc(df, ["g"], "v", ranges=16, max_group_rows=0).collect()}
     small = {r.id: r.rank for r in rank_desc(df, ["g"], "v").collect()}
+    hinted = {r.id: r.rank for r in rank_desc(df, ["g"], "v", ranges=16, group_rows_bound=10**9).collect()}
+    assert hinted == small
     w = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
     plain = {r.id: r.rank for r in df.withColumn("rank", F.rank().over(w)).collect()}
     assert ours == plain == small

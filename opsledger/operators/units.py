@@ -273,14 +273,15 @@ def unit_growth_fit(current: DataFrame) -> DataFrame:
     """Least-squares line revenue = intercept + slope * week_num per unit, and the slope
     as a percentage of the unit's mean weekly revenue."""
     agg = current.groupBy("unit_id").agg(
+        # Current facts hold one row per unit-week, so the row count is the number of
+        # distinct weeks.
         F.count(F.lit(1)).alias("weeks"),
-        F.count_distinct("week_num").alias("_distinct_weeks"),
         F.covar_samp("week_num", "revenue").alias("_cov"),
         F.var_samp("week_num").alias("_var"),
         F.avg("week_num").alias("_mx"),
         F.avg("revenue").alias("_my"),
     )
-    fit = F.col("_distinct_weeks") >= 2
+    fit = F.col("weeks") >= 2
     slope = F.when(fit, F.try_divide(F.col("_cov"), F.col("_var")))
     return agg.select(
         "unit_id",

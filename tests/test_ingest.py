@@ -107,3 +107,15 @@ def test_revision_audit_and_quality_counts(spark):
     dq = {r.check_name: r.failing_rows for r in quality.data_quality_profile(raw, units(spark)).collect()}
     assert dq["repeated_row"] == 1 and dq["null_revenue"] == 2 and dq["region_spelling"] == 1
     assert dq["unknown_unit"] == 1 and dq["superseded_report"] == 1 and dq["week_out_of_range"] == 0
+
+
+def test_a_report_copied_a_third_of_all_rows(spark):
+    # Made-up feed: one report redelivered 2,000 times among 4,000 other reports.
+    hot = [report(1, 1, 1, ts(8), revenue=500.0)] * 2000
+    others = [report(100 + i, 2 + i % 50, 1 + i // 50, ts(9 + i // 50)) for i in range(4000)]
+    raw = spark.createDataFrame(hot + others, WEEKLY_OPS).repartition(8)
+    cur = ingest.ingest_ops_reports(raw, units(spark))
+    assert cur.count() == 1 + 4000
+    row = cur.where("unit_id = 1 AND week_num = 1").collect()
+    assert len(row) == 1 and row[0].report_id == 1 and row[0].revenue == 500.0
+    assert quality.data_quality_profile(raw, units(spark)).where("check_name = 'repeated_row'").first().failing_rows == 1999

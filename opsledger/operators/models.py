@@ -33,14 +33,16 @@ def revenue_forecast(
     facts: DataFrame,
     train_until: int = 92,
     horizon: int = 12,
-    level_weeks: int = 12,
+    level_weeks: int = 26,
 ) -> DataFrame:
     """Forecast each region's weekly revenue for weeks train_until+1 .. train_until+horizon
     from rows with week_num <= train_until only.
 
     forecast(w) = revenue(w - 52) * level, where level = revenue of the region's last
     ``level_weeks`` training weeks / revenue of the same weeks a year earlier. Without a
-    row a year earlier the forecast is the mean of the region's last training weeks.
+    row a year earlier the forecast is the mean of the region's last training weeks. A
+    half-year level window keeps the level steady when a region has few units that open or
+    close; shorter windows follow recent growth more closely on large regions.
     """
     train = facts.where(F.col("week_num") <= train_until).select("region", "week_num", "revenue")
     recent_lo = train_until - level_weeks + 1

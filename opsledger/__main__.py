@@ -4,7 +4,8 @@
 
 Without ``--out`` the job's result is shown; with it the result is written there as
 Parquet (replacing an earlier result). Publishing jobs write their own datasets as well.
-The Spark session comes from the environment (spark-submit settings or local defaults).
+The Spark session comes from the environment (spark-submit settings or local defaults);
+Spark's web UI stays off unless ``--ui`` is given.
 """
 
 from __future__ import annotations
@@ -39,8 +40,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on (off by default)")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"opsledger-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"opsledger-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = registry[args.job](spark, args.data_dir)
     if args.out:
         replace_table(result, args.out)

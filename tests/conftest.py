@@ -53,9 +53,11 @@ def spark(scratch) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the shared folder the session names; only a session without one gets a scratch folder.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     yield session
     session.stop()

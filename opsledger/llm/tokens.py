@@ -62,7 +62,7 @@ class WordEncoder:
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         # A line end put before the text makes its first word like any other; its id is dropped.
         cut = [
-            f"\n{text}".replace("\n", " \n")[1:].split(" ") if " ".join(text.split()) == text.replace("\n", " ") else None
+            f"\n{text}".replace("\n", " \n")[1:].split(" ") if text and " ".join(text.split()) == text.replace("\n", " ") else None
             for text in texts
         ]
         words = set().union(*[c for c in cut if c])

@@ -76,31 +76,30 @@ def test_rolling_frames_count_rows_not_weeks(spark):
     assert roll[6]["rolling_4wk_avg"] == 250.0 and roll[2]["rolling_4wk_avg"] == 150.0
 
 
-def test_worked_example_weeks_one_to_five(spark):
-    """Company totals of five consecutive weeks, worked out by hand."""
-    data = [(1, 20692220, 20776000), (2, 20566912, 20921432), (3, 21037503, 21066864),
-            (4, 20749139, 21212296), (5, 22562494, 21357728)]
+def test_weekly_change_and_trailing_average(spark):
+    data = [(1, 402, 400), (2, 300, 310), (3, 200, 200), (4, 100, 125), (5, 500, 400)]
     df = facts(spark, [{"week_num": w, "revenue": float(r), "budget_revenue": float(b)} for w, r, b in data])
     bv = by_key(weekly.budget_variance(df).collect())
-    assert [bv[w]["variance_pct"] for w in range(1, 6)] == [-0.40, -1.69, -0.14, -2.18, 5.64]
-    assert [bv[w]["status"] for w in range(1, 6)] == ["On Plan"] * 3 + ["Below Plan", "Above Plan"]
+    assert [bv[w]["variance_pct"] for w in range(1, 6)] == [0.5, -3.23, 0.0, -20.0, 25.0]
+    assert [bv[w]["status"] for w in range(1, 6)] == ["On Plan", "Below Plan", "On Plan", "Below Plan", "Above Plan"]
     wow = by_key(weekly.wow_revenue_growth(df).collect())
-    assert [wow[w]["wow_growth_pct"] for w in range(1, 6)] == [None, -0.61, 2.29, -1.37, 8.74]
+    assert [wow[w]["wow_growth_pct"] for w in range(1, 6)] == [None, -25.37, -33.33, -50.0, 400.0]
     roll = by_key(weekly.rolling_revenue(df).collect())
-    assert [roll[w]["rolling_4wk_avg"] for w in range(1, 6)] == [20692220, 20629566, 20765545, 20761444, 21229012]
-    # Week 4's deviation is exactly -12304.5: half away from zero gives -12305.
-    assert [roll[w]["deviation_from_avg"] for w in range(1, 6)] == [0, -62654, 271958, -12305, 1333482]
+    assert [roll[w]["rolling_4wk_avg"] for w in range(1, 6)] == [402, 351, 301, 251, 275]
+    # Week 4's deviation is exactly -150.5: half away from zero gives -151.
+    assert [roll[w]["deviation_from_avg"] for w in range(1, 6)] == [0, -51, -101, -151, 225]
 
 
-def test_regional_rolling_worked_example(spark):
-    rows = [(1, 5354975, 1974703, 148), (2, 4904084, 1881183, 142), (3, 5646025, 2119354, 142),
-            (4, 5204823, 2105103, 147), (5, 5965852, 2147199, 146)]
-    df = facts(spark, [{"week_num": w, "region": "WEST", "revenue": float(r), "gross_profit": float(g),
+def test_regional_trailing_averages(spark):
+    rows = [(1, 1000, 400, 5), (2, 2000, 700, 8), (3, 1500, 600, 10), (4, 1200, 300, 6), (5, 3000, 1500, 12)]
+    df = facts(spark, [{"week_num": w, "region": "LAKES", "revenue": float(r), "gross_profit": float(g),
                         "headcount": h} for w, r, g, h in rows])
+    # Weekly margins of 40, 35, 40, 25 and 50 percent, averaged over up to four rows.
     gpm = by_key(regional.rolling_gpm_by_region(df).collect())
-    assert [gpm[w]["rolling_4wk_gpm"] for w in range(1, 6)] == [36.88, 37.62, 37.59, 38.30, 38.08]
+    assert [gpm[w]["rolling_4wk_gpm"] for w in range(1, 6)] == [40.0, 37.5, 38.33, 35.0, 37.5]
+    # 200, 250, 150, 200 and 250 a head; the last average is 212.5.
     rph = by_key(regional.revenue_per_headcount(df).collect())
-    assert [rph[w]["rolling_rev_per_hc"] for w in range(1, 6)] == [36182, 35359, 36826, 36471, 37641]
+    assert [rph[w]["rolling_rev_per_hc"] for w in range(1, 6)] == [200, 225, 200, 200, 213]
 
 
 def test_latest_period_drops_missing_region_and_single_week(spark):
@@ -145,17 +144,17 @@ def test_margin_cost_and_ebitda_rules(spark):
 
 
 def test_kpi_cards_display_and_single_week(spark):
-    base = _base(spark, rows=[{"revenue": 27e6, "ebitda_pct": 18.8, "total_orders": 117016},
-                              {"revenue": 26113604.0, "gpm_pct": 37.32, "ebitda_pct": 16.03,
-                               "budget_var_pct": 6.97, "cpo": 47.75, "total_orders": 114926}])
+    base = _base(spark, rows=[{"revenue": 31e6, "ebitda_pct": 18.5, "total_orders": 99000},
+                              {"revenue": 29.4e6, "gpm_pct": 36.41, "ebitda_pct": 14.1,
+                               "budget_var_pct": 4.04, "cpo": 43.65, "total_orders": 98765}])
     cards = by_key(report.kpi_cards(base).collect(), "position")
-    assert cards[1]["value_text"] == "₹26.1M" and cards[1]["is_good"] is False
-    assert cards[2]["value_text"] == "37.3%" and cards[2]["is_good"] is False
-    assert cards[3]["is_good"] is False and "2.8 pts" in cards[3]["note"]
-    assert cards[4]["value_text"] == "+7.0%" and cards[4]["is_good"] is True
-    # 47.75 is stored at 2 decimals and shown at 1: the binary value is just above 47.75.
-    assert cards[5]["value_text"] == "₹47.8" and cards[5]["is_good"] is True
-    assert cards[6]["value_text"] == "114,926" and cards[6]["is_good"] is False
+    assert cards[1]["value_text"] == "₹29.4M" and cards[1]["is_good"] is False
+    assert cards[2]["value_text"] == "36.4%" and cards[2]["is_good"] is False
+    assert cards[3]["is_good"] is False and "4.4 pts" in cards[3]["note"]
+    assert cards[4]["value_text"] == "+4.0%" and cards[4]["is_good"] is True
+    # The stored binary value lies just below 43.65.
+    assert cards[5]["value_text"] == "₹43.6" and cards[5]["is_good"] is True
+    assert cards[6]["value_text"] == "98,765" and cards[6]["is_good"] is False
     single = by_key(report.kpi_cards(_base(spark, rows=[{}])).collect(), "position")
     assert single[1]["is_good"] is None and single[6]["is_good"] is None and single[2]["is_good"] is True
 
@@ -210,12 +209,12 @@ def test_period_factors_and_targets(spark):
     assert [out[w]["season"] for w in (12, 13, 16, 17, 24, 26)] == pytest.approx([1, 1.12, 1.12, 1, 1.08, 1.08])
     assert [w for w in out if out[w]["is_peak"]] == [13, 16]
     units = spark.createDataFrame(
-        [(1, "North", 4800000.0, 20500, 1.02), (2, "West", 5200000.0, 22000, 1.05)],
+        [(1, "Lakes", 1000000.0, 10000, 1.0), (2, "Hills", 2000000.0, 4001, 1.25)],
         "unit_id bigint, region string, base_rev double, base_orders bigint, cost_factor double")
     t = {(r.unit_id, r.week_num): r for r in plan.unit_targets(units).collect()}
     assert len(t) == 208
-    assert (t[(1, 2)].revenue_target, t[(1, 2)].orders_target, t[(1, 2)].cpo_target) == (4736928.0, 20230, 48.96)
-    assert (t[(2, 26)].revenue_target, t[(2, 26)].orders_target, t[(2, 26)].cpo_target) == (5987800.0, 25333, 50.4)
+    assert (t[(1, 2)].revenue_target, t[(1, 2)].orders_target, t[(1, 2)].cpo_target) == (986860.0, 9868, 48.0)
+    assert (t[(2, 26)].revenue_target, t[(2, 26)].orders_target, t[(2, 26)].cpo_target) == (2303000.0, 4607, 60.0)
     assert t[(2, 26)].week_start == date(2024, 6, 24)
 
 

@@ -10,10 +10,6 @@ rank without that:
 4. only the values of one range are ordered together in a task.
 
 The result is exact: cut points only decide how work is split, never the answer.
-
-Splitting costs a few extra stages, so it is used only when the largest group is bigger
-than ``max_group_rows``; one aggregate finds that size. Below the bound a plain window
-rank is exact and cheap.
 """
 
 from __future__ import annotations
@@ -23,22 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A window over up to this many rows in one task sorts in memory or spills safely.
-MAX_GROUP_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
-    """Row count of the largest group (0 for no rows); one small aggregate."""
-    top = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
-def units_per_region_bound(units: DataFrame) -> int:
-    """The unit count of the largest region in a units table: a bound on how many units a
-    region holds, read from the small dimension instead of the facts."""
-    return largest_group(units.select(F.upper(F.trim("region")).alias("region")), ["region"])
-
-
 def count_larger(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -95,22 +75,12 @@ def rank_desc(
     rank_col: str = "rank",
     *,
     ranges: int = 64,
-    max_group_rows: int = MAX_GROUP_ROWS,
-    group_rows_bound: int | None = None,
 ) -> DataFrame:
     """Adds ``rank_col`` = 1 + rows of the same group with a larger value (ties share a rank
     and leave gaps). Rows with a NULL value rank after all others, tied with each other.
     The rank is an INT, like ``rank()``.
-
-    ``group_rows_bound`` is a known bound on the largest group, e.g. from a small dimension
-    table; without it the largest group is measured, which evaluates ``df`` once more. The
-    bound only chooses how the work is split: both ways give the same ranks.
     """
     g = list(group_cols)
-    largest = group_rows_bound if group_rows_bound is not None else largest_group(df, g)
-    if largest <= max_group_rows:
-        w = Window.partitionBy(*g).orderBy(F.desc_nulls_last(value_col))
-        return df.withColumn(rank_col, F.rank().over(w))
     larger = count_larger(df, g, value_col, ranges=ranges).select(*g, value_col, "n_larger")
     non_null = (
         df.where(F.col(value_col).isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from opsledger.config import DEFAULT_RETURN_RATE
 from opsledger.functions.expressions import exact_mean_2dp, normalized, pct_of, r0, r2, trunc_long
-from opsledger.functions.joins import BROADCAST_MAX_ROWS, checked_broadcast, is_small
+from opsledger.functions.joins import checked_broadcast
 from opsledger.functions import sqltext as sql
 from opsledger.functions.windows import previous, trailing
 from opsledger.operators.facts import (
@@ -158,9 +158,7 @@ def expected_returns(
     )
 
 
-def allocate_categories(
-    facts: DataFrame, params: DataFrame, max_categories: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def allocate_categories(facts: DataFrame, params: DataFrame) -> DataFrame:
     """Split every week-by-region revenue and order total over the plan's categories.
 
     share = weight / total weight; revenue = r0(revenue * share); orders =
@@ -171,8 +169,6 @@ def allocate_categories(
     computed once) and exploded, so the split needs no join.
     """
     p = _params(params)
-    if not is_small(p, max_categories):
-        raise ValueError(f"category plan has more than {max_categories} rows")
     shares = p.withColumn(
         "share", F.try_divide(F.col("weight"), F.sum("weight").over(Window.partitionBy()))
     )

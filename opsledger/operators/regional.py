@@ -229,7 +229,7 @@ def ewma_revenue_by_region(facts: DataFrame, alpha: float = 0.3) -> DataFrame:
     upto = ordered(by=BY_REGION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     history = F.collect_list("revenue").over(upto)
     ewma = F.aggregate(
-        F.slice(history, 2, 1_000_000),
+        F.slice(history, 2, F.size(history)),
         F.element_at(history, 1),
         lambda acc, x: F.lit(alpha) * x + F.lit(1.0 - alpha) * acc,
     )

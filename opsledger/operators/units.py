@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from opsledger.config import DEFAULT_PLAN, DEFAULT_THRESHOLDS, PlanSettings
 from opsledger.functions.expressions import change_pct, pct_of, r2, ratio, tier
-from opsledger.functions.ranking import MAX_GROUP_ROWS, count_larger, largest_group, rank_desc
+from opsledger.functions.ranking import count_larger, rank_desc
 from opsledger.functions import sqltext as sql
 from opsledger.functions.windows import ordered, preceding
 from opsledger.operators.ingest import CURRENT_FACTS_SQL
@@ -51,16 +51,14 @@ def unit_cost_rank_in_region(
     current: DataFrame,
     high: float = DEFAULT_THRESHOLDS.cost_high,
     medium: float = DEFAULT_THRESHOLDS.cost_medium,
-    group_rows_bound: int | None = None,
 ) -> DataFrame:
     """Units ranked within each region and week by unrounded cost per order, dearest
     first; ties share a rank, NULL ranks last. A region-week can hold a large share of all
-    units, so above a size bound the rank is computed by value ranges rather than one
-    window per group."""
+    units, so the rank is computed by value ranges rather than one window per group."""
     with_x = current.select(
         "unit_id", "week_num", "region", ratio("fulfillment_cost", "orders").alias("_x")
     )
-    ranked = rank_desc(with_x, ["region", "week_num"], "_x", "cost_rank", group_rows_bound=group_rows_bound)
+    ranked = rank_desc(with_x, ["region", "week_num"], "_x", "cost_rank")
     return ranked.select(
         "unit_id",
         "week_num",
@@ -185,37 +183,25 @@ def top_units_by_revenue(current: DataFrame, k: int = 10) -> DataFrame:
 def revenue_concentration(
     current: DataFrame,
     top_fraction_of: int = 10,
-    max_group_rows: int = MAX_GROUP_ROWS,
-    group_rows_bound: int | None = None,
 ) -> DataFrame:
     """Share of each region's revenue earned by its top tenth of units
     (ceil(units / top_fraction_of)). Ties do not change the sum.
 
-    When a region has more than ``max_group_rows`` units, the units are not ordered in one
-    task: for every distinct unit revenue the number of the region's units above it is
-    computed by value ranges, and each value contributes
-    min(copies, max(0, top_units - larger)) times. ``group_rows_bound`` (e.g. the unit
-    count of the largest region in the units table) spares measuring the largest region.
+    A region's units are not ordered in one task: for every distinct unit revenue the number
+    of the region's units above it is computed by value ranges, and each value contributes
+    min(copies, max(0, top_units - larger)) times.
     """
     per_unit = _unit_revenue(current)
     regions = per_unit.groupBy("region").agg(
         F.count(F.lit(1)).alias("units"), F.sum("revenue").alias("revenue")
     ).withColumn("top_units", F.ceil(F.col("units") / top_fraction_of).cast("long"))
-    largest = group_rows_bound if group_rows_bound is not None else largest_group(per_unit, ["region"])
-    if largest <= max_group_rows:
-        pos = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("revenue")))
-        ranked = per_unit.withColumn("_pos", pos).join(regions.select("region", "top_units"), "region")
-        top = ranked.groupBy("region").agg(
-            F.sum(F.when(F.col("_pos") <= F.col("top_units"), F.col("revenue"))).alias("_top")
-        )
-    else:
-        larger = count_larger(per_unit, ["region"], "revenue")
-        taken = F.least(F.col("n"), F.greatest(F.col("top_units") - F.col("n_larger"), F.lit(0)))
-        top = (
-            larger.join(regions.select("region", "top_units"), "region")
-            .groupBy("region")
-            .agg(F.sum(F.col("revenue") * taken).alias("_top"))
-        )
+    larger = count_larger(per_unit, ["region"], "revenue")
+    taken = F.least(F.col("n"), F.greatest(F.col("top_units") - F.col("n_larger"), F.lit(0)))
+    top = (
+        larger.join(regions.select("region", "top_units"), "region")
+        .groupBy("region")
+        .agg(F.sum(F.col("revenue") * taken).alias("_top"))
+    )
     return regions.join(top, "region", "left").select(
         "region",
         "units",

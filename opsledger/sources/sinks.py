@@ -1,8 +1,10 @@
 """Writers: replace a dataset in full, export CSV, save named tables, register views.
 
-Replacing a dataset deletes its old files, so the writers refuse to replace a folder that
-does not look like a Spark dataset (no ``_SUCCESS`` marker). That keeps a mistyped path from
-wiping unrelated data.
+Replacing a dataset deletes its old files, so the writers refuse to replace a folder that is
+neither a finished Spark dataset (it has a ``_SUCCESS`` marker) nor one that they began
+themselves. Before the first write they leave an empty marker file beside the folder; it lets
+a rerun replace what a stopped job left behind. That keeps a mistyped path from wiping
+unrelated data.
 """
 
 from __future__ import annotations
@@ -28,8 +30,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a foreign folder; mark any other as written by this library."""
     fs, p = _fs(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{p.getName()}.opsledger")
+    if fs.exists(marker):
+        return
     if not fs.exists(p):
+        fs.create(marker).close()
         return
     if not fs.getFileStatus(p).isDirectory():
         raise UnsafeOverwrite(f"{path} is a file, not a dataset folder")

@@ -9,8 +9,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsledger.functions.ranking import units_per_region_bound
-from opsledger.operators import approx, ingest, plan, quality, units
+from opsledger.operators import approx, plan, quality, units
 from opsledger.plans.common import current_facts, inputs, weekly_facts
 
 # Default moments of the point-in-time jobs, in UTC.
@@ -26,8 +25,7 @@ def unit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_cost_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
-    bound = units_per_region_bound(t.ops_units)
-    return units.unit_cost_rank_in_region(current_facts(t), group_rows_bound=bound)
+    return units.unit_cost_rank_in_region(current_facts(t))
 
 
 def budget_miss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +48,7 @@ def top_units_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
-    bound = units_per_region_bound(t.ops_units)
-    return units.revenue_concentration(current_facts(t), group_rows_bound=bound)
+    return units.revenue_concentration(current_facts(t))
 
 
 def kpi_rollup_by_unit_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +91,6 @@ def region_plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feed quality
 
-def quarantine_ops_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.quarantine_ops_reports(inputs(spark, data_dir).weekly_ops)
-
-
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
     return quality.data_quality_profile(t.weekly_ops, t.ops_units)
@@ -134,6 +127,10 @@ def weekly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.weekly_restatements(inputs(spark, data_dir).weekly_ops)
 
 
+def region_week_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.region_week_restatements(inputs(spark, data_dir).weekly_ops)
+
+
 def status_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
     return quality.status_restatements(t.weekly_ops, t.ops_units)

@@ -30,7 +30,7 @@ from opsledger.operators.ingest import (
     quarantine_category_lines,
     quarantine_ops_reports,
 )
-from opsledger.operators.plan import unit_targets
+from opsledger.operators.plan import region_targets, unit_targets
 from opsledger.operators.regional import region_scorecard_all_period
 from opsledger.operators.facts import PRODUCT_FACTS_SQL, WEEKLY_FACTS_SQL
 from opsledger.operators.weekly import weekly_report_base, weekly_summary
@@ -43,7 +43,7 @@ from opsledger.sources.sinks import (
     shared_dir,
     write_csv,
 )
-from opsledger.sources.upsert import read_partitioned, upsert_latest
+from opsledger.sources.upsert import read_partitioned, write_batch
 
 # Default cutoff of the late-report merge, in UTC.
 MERGE_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -85,6 +85,21 @@ def ingest_ops_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _publish(current, f"{root}/current_facts", ["week_num"]).select(*CURRENT_FACT_COLUMNS)
 
 
+def quarantine_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the weekly reports that fail validation, with the reason, to the quarantine table."""
+    rejected = quarantine_ops_reports(inputs(spark, data_dir).weekly_ops)
+    return _publish(rejected, f"{output_root(spark, out_dir)}/ops_quarantine")
+
+
+def publish_region_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the weekly plan of every region as a table and as CSV."""
+    units = inputs(spark, data_dir).ops_units
+    root = f"{output_root(spark, out_dir)}/region_plan"
+    plan = _publish(region_targets(unit_targets(units), units).drop("units_open"), f"{root}/table")
+    write_csv(plan, f"{root}/csv")
+    return plan
+
+
 def ingest_category_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw category lines, quarantine the invalid ones and publish the current
     lines."""
@@ -192,6 +207,9 @@ def publish_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 # ---------------------------------------------------------------- late reports
 
+MERGE_KEYS = ("unit_id", "week_num")
+MERGE_ORDER = ("submitted_at", "report_id")
+
 MERGE_SUMMARY = StructType([
     StructField("cutoff", TimestampType()),
     StructField("batch_rows", LongType()),
@@ -207,29 +225,24 @@ def merge_late_reports(
     cutoff: datetime = MERGE_CUTOFF,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Build the current facts from reports up to ``cutoff``, then upsert the reports that
+    """Build the current facts from reports up to ``cutoff``, then merge the reports that
     arrived later and report what changed.
 
-    Only the week partitions holding changed unit-weeks are rewritten; applying the same
-    batch again writes nothing.
+    The late reports that win their unit-week are written beside the stored rows, which are not
+    rewritten; readers take the latest row of each unit-week. A rerun replaces both parts.
     """
     t = inputs(spark, data_dir)
     path = f"{output_root(spark, out_dir)}/merged_current_facts"
     ts = F.lit(cutoff).cast("timestamp")
     early = t.weekly_ops.where(F.col("submitted_at") <= ts)
     batch = t.weekly_ops.where(~(F.col("submitted_at") <= ts))
-    before = _publish(
-        ops_ingest(early, t.ops_units, extra_columns=("submitted_at",)), path, ["week_num"]
-    )
-    before_keys = before.count()
-    result = upsert_latest(
-        spark,
-        ops_ingest(batch, t.ops_units, extra_columns=("submitted_at",)),
-        path,
-        keys=("unit_id", "week_num"),
-        order=("submitted_at", "report_id"),
-    )
-    row = (cutoff, batch.count(), result.inserted, result.updated, before_keys - result.updated)
+    stored = write_batch(ops_ingest(early, t.ops_units, extra_columns=("submitted_at",)), path, 0)
+    before = stored.select(*MERGE_KEYS, F.struct(*MERGE_ORDER).alias("_stored"))
+    late = ops_ingest(batch, t.ops_units, extra_columns=("submitted_at",)).join(before, list(MERGE_KEYS), "left")
+    wins = late.where(F.col("_stored").isNull() | (F.struct(*MERGE_ORDER) > F.col("_stored")))
+    changed = write_batch(wins.withColumn("replaces", F.col("_stored").isNotNull()).drop("_stored"), path, 1)
+    n = changed.agg(F.count_if("replaces").alias("updated"), F.count_if(~F.col("replaces")).alias("inserted")).first()
+    row = (cutoff, batch.count(), n.inserted, n.updated, stored.count() - n.updated)
     return spark.createDataFrame([row], MERGE_SUMMARY)
 
 

@@ -1,96 +1,43 @@
-"""Upsert of "latest wins" rows into a Parquet table partitioned by week.
+"""A "latest wins" table kept as batches.
 
-A table kept this way holds one row per key: the row that is latest under an ordering
-(for reports: ``submitted_at``, then ``report_id``). Merging a batch
-
-1. keeps the batch rows that are new keys or beat the stored row of their key; rows equal
-   to the stored winner are dropped, so re-applying a batch writes nothing;
-2. rebuilds only the week partitions those rows fall in, from the untouched rows of those
-   weeks plus the winners; partitions of other weeks are never rewritten;
-3. cuts the lineage with a reliable ``checkpoint()`` before the overwrite, because the new
-   partitions are computed from the files being replaced.
-
-Because "latest wins" does not depend on the order in which batches arrive, a batch that
-is replayed after a failure leaves the table as if it had been applied once.
+Every merge writes its rows to a folder of its own, named by the batch's number, and readers
+take the latest row of each key under an ordering (for reports: ``submitted_at``, then
+``report_id``). Rows of earlier batches are never rewritten. A batch that is applied again,
+after a stop at any point, replaces its own folder and nothing else, so the table ends up as
+if it had been applied once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from opsledger.sources.sinks import _check_replaceable, ensure_checkpoint_dir, path_exists
-
+from opsledger.sources.sinks import path_exists
 
-@dataclass
-class UpsertResult:
-    inserted: int
-    updated: int
-    changed: DataFrame | None  # the rows written, checkpointed; None when nothing changed
+BATCH = "batch"
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def upsert_latest(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    partition_col: str = "week_num",
-) -> UpsertResult:
-    """Merge ``updates`` (at most one row per key) into the table at ``path``."""
-    keys, order = list(keys), list(order)
-    schema = updates.schema
-    ensure_checkpoint_dir(spark)
-    if not path_exists(spark, path):
-        changed = updates.withColumn("_is_update", F.lit(False)).checkpoint(eager=True)
-        n = changed.count()
-        changed.drop("_is_update").hint("rebalance", partition_col).write.mode("overwrite").partitionBy(
-            partition_col
-        ).parquet(path)
-        return UpsertResult(n, 0, changed if n else None)
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write one batch of the table at ``path``, replacing an earlier try, and read it back."""
+    folder = f"{path}/{BATCH}={batch_id}"
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
 
-    _check_replaceable(spark, path)
-    # Only the weeks present in the batch can hold a key of the batch: the semi-join on the
-    # partition column (at most one row per week, broadcast) lets Spark prune the others.
-    batch_weeks = F.broadcast(updates.select(partition_col).distinct())
-    stored = (
-        read_partitioned(spark, path, schema)
-        .join(batch_weeks, partition_col, "left_semi")
-        .select(*keys, F.struct(*order).alias("_stored_order"))
-    )
-    joined = updates.join(stored, keys, "left")
-    wins = joined.where(
-        F.col("_stored_order").isNull() | (F.struct(*order) > F.col("_stored_order"))
-    )
-    changed = wins.withColumn("_is_update", F.col("_stored_order").isNotNull()).drop(
-        "_stored_order"
-    ).checkpoint(eager=True)
-    counts = changed.agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_is_update"), F.lit(1))).alias("u")
-    ).first()
-    if counts["n"] == 0:
-        return UpsertResult(0, 0, None)
+def read_latest(spark: SparkSession, path: str, schema, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The latest row of each key over all batches; no rows if nothing was written yet.
 
-    winners = changed.drop("_is_update")
-    touched = F.broadcast(winners.select(partition_col).distinct())
-    untouched_rows = (
-        read_partitioned(spark, path, schema)
-        .join(touched, partition_col, "left_semi")
-        .join(winners.select(*keys), keys, "left_anti")
-    )
-    rebuilt = untouched_rows.unionByName(winners).checkpoint(eager=True)
-    (
-        rebuilt.hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    return UpsertResult(counts["n"] - counts["u"], counts["u"], changed)
+    ``order`` may name ``batch``, the number of the batch that holds a row.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    latest = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
+    rows = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(path)
+    return rows.withColumn("_place", F.row_number().over(latest)).where("_place = 1").select(*schema.fieldNames())

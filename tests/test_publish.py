@@ -1,5 +1,5 @@
 """Sinks keep schema and values; replacing refuses foreign folders; the late-report merge
-equals a full rebuild and a rerun writes nothing; streams restart without loss or double
+equals a full rebuild, also after a stop; streams restart without loss or double
 counting."""
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from opsledger.operators.ingest import CURRENT_FACT_COLUMNS, current_ops_reports, ingest_ops_reports
 from opsledger.operators.quality import weekly_totals
@@ -16,7 +17,7 @@ from opsledger.plans import publish
 from opsledger.plans.common import current_facts, inputs, weekly_facts
 from opsledger.sources.sinks import UnsafeOverwrite, read_csv, replace_table, write_csv
 from opsledger.sources.tables import read_table, scan_table
-from opsledger.sources.upsert import upsert_latest
+from opsledger.sources.upsert import read_latest
 from opsledger.streaming import reports as streams
 
 
@@ -59,20 +60,60 @@ def test_publish_jobs_replace_their_output(spark, sf0001, scratch):
     assert spark.read.parquet(f"{out}/report/cards").count() == 6
 
 
-def test_merge_equals_full_rebuild_and_rerun_changes_nothing(spark, sf001, scratch):
+def test_merge_equals_full_rebuild_and_can_be_rerun(spark, sf001, scratch):
     out = str(scratch / "merge")
     summary = publish.merge_late_reports(spark, sf001, out_dir=out).first()
     assert summary.inserted > 0 and summary.updated > 0
     t = inputs(spark, sf001)
     path = f"{out}/merged_current_facts"
-    merged = spark.read.parquet(path).select(*CURRENT_FACT_COLUMNS)
-    assert rows_of(merged) == rows_of(current_facts(t).select(*CURRENT_FACT_COLUMNS))
-    files_before = sorted(p.name for p in Path(path).rglob("*.parquet"))
-    batch = t.weekly_ops.where("submitted_at > timestamp'2025-07-01 00:00:00'")
-    again = upsert_latest(spark, ingest_ops_reports(batch, t.ops_units, extra_columns=("submitted_at",)),
-                          path, ("unit_id", "week_num"), ("submitted_at", "report_id"))
-    assert (again.inserted, again.updated, again.changed) == (0, 0, None)
-    assert sorted(p.name for p in Path(path).rglob("*.parquet")) == files_before
+    schema = ingest_ops_reports(t.weekly_ops, t.ops_units, extra_columns=("submitted_at",)).schema
+
+    def merged():
+        return rows_of(read_latest(spark, path, schema, publish.MERGE_KEYS, publish.MERGE_ORDER).select(*CURRENT_FACT_COLUMNS))
+
+    assert merged() == rows_of(current_facts(t).select(*CURRENT_FACT_COLUMNS))
+    assert spark.read.parquet(f"{path}/batch=1").count() == summary.inserted + summary.updated
+    # A job stopped while it wrote the late reports leaves an unfinished folder behind.
+    shutil.rmtree(f"{path}/batch=1")
+    Path(f"{path}/batch=1/_temporary/0").mkdir(parents=True)
+    assert publish.merge_late_reports(spark, sf001, out_dir=out).first() == summary
+    assert merged() == rows_of(current_facts(t).select(*CURRENT_FACT_COLUMNS))
+
+
+def test_unfinished_output_is_replaced(spark, sf0001, scratch):
+    out = scratch / "unfinished"
+    expected = rows_of(publish.build_weekly_ops(spark, sf0001, str(out)))
+    for done in list(out.rglob("_SUCCESS")):
+        done.unlink()
+        (done.parent / "_temporary").mkdir()
+    assert rows_of(publish.build_weekly_ops(spark, sf0001, str(out))) == expected
+
+
+def test_quarantine_and_region_plan_are_written(spark, sf0001, scratch):
+    out = str(scratch / "written")
+    rejected = publish.quarantine_reports(spark, sf0001, out)
+    assert rejected.count() > 0 and rows_of(spark.read.parquet(f"{out}/ops_quarantine")) == rows_of(rejected)
+    plan = publish.publish_region_plan(spark, sf0001, out)
+    assert rows_of(read_csv(spark, f"{out}/region_plan/csv", plan.schema)) == rows_of(plan)
+
+
+@pytest.mark.parametrize("stopped_at", ["facts", "totals"])
+def test_stream_stopped_inside_a_batch(spark, sf0001, scratch, monkeypatch, stopped_at):
+    out, write = str(scratch / f"stopped-{stopped_at}"), streams.write_batch
+
+    def stop(rows, path, batch_id):
+        if path.endswith("totals") == (stopped_at == "totals"):
+            Path(f"{path}/batch={batch_id}/_temporary").mkdir(parents=True)
+            raise RuntimeError("stopped")
+        return write(rows, path, batch_id)
+
+    monkeypatch.setattr(streams, "write_batch", stop)
+    with pytest.raises(StreamingQueryException):
+        streams.stream_weekly_revenue(spark, sf0001, out)
+    monkeypatch.undo()
+    totals = streams.stream_weekly_revenue(spark, sf0001, out)
+    expected = weekly_totals(current_ops_reports(read_table(spark, sf0001, "weekly_ops")))
+    assert rows_of(totals) == rows_of(expected.select(*totals.columns))
 
 
 def test_stream_restart_without_loss_or_double_counting(spark, sf001, scratch):

@@ -80,14 +80,21 @@ def find_entities(text: Column) -> Column:
     return F.array_sort(F.concat(*kinds))
 
 
+def _disclosure(total: int, with_term: Column) -> Column:
+    """Share of an entity's information that a term carries, from counts of documents."""
+    shared_information = F.log(F.lit(total) * F.col("together") / (with_term * F.col("with_entity")))
+    return shared_information / F.log(F.lit(total + 1) / F.col("with_entity"))
+
+
 def disclosing_terms(
     docs: DataFrame, generalise_from: float = 0.8, remove_from: float = 0.95, min_contexts: int = 3
 ) -> DataFrame | None:
     """Terms that disclose an entity, by document: (doc_id, generalise, remove), two term lists.
 
     Counts cover all documents. A term has to stand near the entity in ``min_contexts``
-    different surroundings, so copies of one text prove nothing. Its disclosure decides whether
-    it is left alone, generalised or removed. None if no term has enough surroundings.
+    different surroundings, and the entity's mentions must together hold that many times the
+    terms of one mention, so copies and near-copies of one text prove nothing. Its disclosure
+    decides whether a term is left alone, generalised or removed. None if no term qualifies.
     """
     spans = docs.select("doc_id", "text", F.explode(find_entities(F.col("text"))).alias("span"))
     entity = F.concat_ws(":", "span.kind", F.lower("span.value"))
@@ -100,7 +107,17 @@ def disclosing_terms(
     pairs = mentions.select("doc_id", "entity", F.xxhash64(F.array_sort("terms")).alias("context"), F.explode("terms").alias("term"))
     # Copies are folded before anything is counted.
     together = pairs.groupBy("entity", "term", "context").agg(F.count_distinct("doc_id").alias("n")).groupBy("entity", "term")
-    together = checkpointed(together.agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= min_contexts))
+    together = together.agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= min_contexts)
+    # Near-copies of one text surround an entity with few more terms than a single mention.
+    variety = pairs.groupBy("entity").agg((F.count_distinct("term") * F.count_distinct("doc_id", "context") / F.count("*")).alias("variety"))
+    varied = variety.where(F.col("variety") >= min_contexts).select("entity")
+    with_entity = mentions.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity")).join(varied, "entity")
+    near_any = pairs.select("doc_id", "term").distinct().groupBy("term").agg(F.count("*").alias("near_any"))
+    total = docs.count()
+    # A term's documents are at least those where it stands near some entity. That alone shows
+    # of most words that they are too common to disclose anything.
+    together = together.join(with_entity, "entity").join(near_any, "term")
+    together = checkpointed(together.where(_disclosure(total, F.col("near_any")) >= generalise_from))
     if together.isEmpty():
         return None
 
@@ -109,11 +126,8 @@ def disclosing_terms(
     uses = docs.select("doc_id", F.explode(words).alias("term")).join(candidates, F.col("term") == F.col("candidate"))
     uses = checkpointed(uses.select("doc_id", "term"))
     with_term = uses.groupBy("term").agg(F.count("*").alias("with_term"))
-    with_entity = mentions.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    total = F.lit(docs.count())
-    shared_information = F.log(total * F.col("together") / (F.col("with_term") * F.col("with_entity")))
-    disclosure = shared_information / F.log((total + 1) / F.col("with_entity"))
-    judged = together.join(with_term, "term").join(with_entity, "entity").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    disclosure = _disclosure(total, F.col("with_term"))
+    judged = together.join(with_term, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
     judged = sized(judged.where(F.col("disclosure") >= generalise_from))
     removed = F.col("disclosure") >= remove_from
     return (

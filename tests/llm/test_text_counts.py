@@ -169,17 +169,24 @@ def test_redaction(docs):
 
 def test_disclosing_terms(spark):
     # Made-up people: "quillon" is only ever named beside one address, "report" everywhere.
-    rows = [(i, f"the report of {w} says that quillon wrote from q@example.org about {w} matters") for i, w in enumerate(["north", "south", "east", "west"])]
+    mentions = [
+        "the harvest report came late so quillon wrote from q@example.org about new barns",
+        "painters asked quillon, reachable under q@example.org, which colour suits old boats",
+        "every winter report needs salt; mail q@example.org or phone quillon before snow falls",
+        "trains stop here twice daily, quillon says (q@example.org), unless bridges freeze again",
+        "her violin lessons: quillon teaches beginners, send q@example.org your preferred hour",
+    ]
+    rows = list(enumerate(mentions))
     rows += [(10 + i, f"another report about harbour number {'abcdefghij'[i % 10]} without any name in it") for i in range(30)]
     rows += [(50, "quillon alone in a text without the address"), (51, None)]
     found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     terms = {r.doc_id: {s.value for s in r.spans if s.rank > 3} for r in found}
-    assert all("quillon" in terms[i] for i in (0, 1, 2, 3, 50))
+    assert all("quillon" in terms[i] for i in (0, 1, 2, 3, 4, 50))
     assert not any("report" in t for t in terms.values()) and not any(terms[i] for i in range(10, 40))
 
 
-def test_copies_prove_no_disclosure(spark):
-    rows = [(i, "our zebulon keeps q@example.org for private letters") for i in range(20)] + [(30 + i, "plain text") for i in range(20)]
+def test_near_copies_prove_no_disclosure(spark):
+    rows = [(i, f"our zebulon keeps q@example.org for private letters {'abcd'[i % 4] * 5}") for i in range(20)] + [(30 + i, "plain text") for i in range(20)]
     found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert not any(s.rank > 3 for r in found for s in r.spans)
 

@@ -77,13 +77,17 @@ def train(
     classes = {r.label: r.w for r in rows.groupBy("label").agg(F.sum("weight").alias("w")).collect()}
     if len(classes) < 2:
         return ToxicityModel(weights, np.inf if 1 in classes else -np.inf)
-    counts = np.zeros((2, 1 << BITS))
-    by_class = bucket_counts(rows, "text", "label", ORDERS, BITS).toPandas()
-    counts[by_class["label"].astype(int), by_class["bucket"]] = by_class["n"]
-    share = (counts + smoothing) / (counts + smoothing).sum(axis=1, keepdims=True)
-    ratio = np.log(share[1] / share[0])
-    telling = np.append((np.abs(ratio) >= min_ratio) & (counts.sum(axis=0) >= min_count), False)
-    vocabulary = np.flatnonzero(telling)
+    by_class = bucket_counts(rows, "text", "label", ORDERS, BITS).groupBy("bucket")
+    n = [F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).alias(name) for label, name in ((1, "toxic"), (0, "other"))]
+    counts = checkpointed(by_class.agg(*n))
+    totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).first()
+    share = [(F.col(c) + smoothing) / F.lit((totals[c] or 0) + smoothing * (1 << BITS)) for c in ("toxic", "other")]
+    ratios = counts.where(F.col("toxic") + F.col("other") >= min_count).select("bucket", F.log(share[0] / share[1]).alias("ratio"))
+    # Only the telling n-grams reach the driver, at most one row per bucket.
+    chosen = ratios.where(F.abs("ratio") >= min_ratio).orderBy("bucket").toPandas()
+    vocabulary, ratio = chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
+    telling = np.zeros((1 << BITS) + 1, bool)
+    telling[vocabulary] = True
     if not len(vocabulary):
         return ToxicityModel(weights, float(np.log(classes[1] / classes[0])))
 
@@ -97,10 +101,10 @@ def train(
     label_type = rows.schema["label"].dataType.simpleString()
     features = rows.select("text", "label", "weight").mapInArrow(present, f"label {label_type}, weight double, grams array<string>")
     vectors = CountVectorizerModel.from_vocabulary([str(v) for v in vocabulary], "grams", "present").setBinary(True)
-    scaled = ElementwiseProduct(scalingVec=Vectors.dense(ratio[vocabulary]), inputCol="present", outputCol="features")
+    scaled = ElementwiseProduct(scalingVec=Vectors.dense(ratio), inputCol="present", outputCol="features")
     regression = LogisticRegression(weightCol="weight", regParam=regularisation, maxIter=iterations, standardization=False)
     fitted = regression.fit(scaled.transform(vectors.transform(features)).select("label", "weight", "features"))
-    weights[vocabulary] = fitted.coefficients.toArray() * ratio[vocabulary]
+    weights[vocabulary] = fitted.coefficients.toArray() * ratio
     return ToxicityModel(weights, fitted.intercept)
 
 

@@ -65,7 +65,8 @@ def beam_search(vectors: np.ndarray, graph: np.ndarray, start: int, queries: np.
 def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, relaxation: float, degree: int) -> np.ndarray:
     """Neighbours of each node: the nearest candidate is kept and those much nearer to it than
     to the node are dropped, again and again."""
-    candidates = np.where(candidates == nodes[:, None], -1, np.sort(candidates, axis=1))
+    candidates = np.sort(candidates, axis=1)
+    candidates[candidates == nodes[:, None]] = -1
     candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
     far = _distances(vectors, vectors[nodes], candidates)
     order = np.argsort(far, axis=1, kind="stable")

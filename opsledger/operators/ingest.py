@@ -108,26 +108,35 @@ def add_fact_kpis(df: DataFrame) -> DataFrame:
     )
 
 
+def planned_revenue(plan: PlanSettings = DEFAULT_PLAN) -> Column:
+    """Plan revenue of a row with its unit's ``base_rev`` and a ``week_num``."""
+    return r0(F.col("base_rev") * plan_growth(F.col("week_num"), plan) * plan.plan_factor)
+
+
 def enrich_ops_reports(
     current: DataFrame,
-    units: DataFrame,
+    units: DataFrame | None,
     plan: PlanSettings = DEFAULT_PLAN,
     extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Add P&L, the unit's plan and unit KPIs to current raw reports.
 
     The join to ``ops_units`` carries three columns; Spark broadcasts it when its size
-    estimate is under the broadcast threshold and shuffles both sides otherwise.
+    estimate is under the broadcast threshold and shuffles both sides otherwise. Without
+    ``units`` there is no join and the plan columns are NULL.
     """
     g = plan_growth(F.col("week_num"), plan)
-    plan_cols = units.select("unit_id", "base_rev", "base_orders")
-    df = current.join(plan_cols, "unit_id", "left").withColumns(
+    if units is None:
+        planned = current.withColumns({"base_rev": F.lit(None).cast("double"), "base_orders": F.lit(None).cast("long")})
+    else:
+        planned = current.join(units.select("unit_id", "base_rev", "base_orders"), "unit_id", "left")
+    df = planned.withColumns(
         {
             "region": normalized("region"),
             "net_revenue": F.col("revenue") - r0(F.coalesce(F.col("discount"), F.lit(0.0))),
             "gross_profit": F.col("revenue") - F.col("cogs"),
             "ebitda": F.col("revenue") - F.col("cogs") - F.col("opex"),
-            "budget_revenue": r0(F.col("base_rev") * g * plan.plan_factor),
+            "budget_revenue": planned_revenue(plan),
             "budget_orders": trunc_long(F.col("base_orders") * g * plan.plan_factor),
         }
     )
@@ -136,7 +145,7 @@ def enrich_ops_reports(
 
 def ingest_ops_reports(
     raw: DataFrame,
-    units: DataFrame,
+    units: DataFrame | None,
     plan: PlanSettings = DEFAULT_PLAN,
     extra_columns: Sequence[str] = (),
 ) -> DataFrame:

@@ -44,7 +44,9 @@ def revenue_forecast(
     half-year level window keeps the level steady when a region has few units that open or
     close; shorter windows follow recent growth more closely on large regions.
     """
-    train = facts.where(F.col("week_num") <= train_until).select("region", "week_num", "revenue")
+    train = facts.where(F.col("week_num") <= train_until).select(
+        "region", "week_num", "revenue", (F.col("week_num") + YEAR_WEEKS).alias("_target")
+    )
     recent_lo = train_until - level_weeks + 1
     recent = F.col("week_num").between(recent_lo, train_until)
     year_ago = F.col("week_num").between(recent_lo - YEAR_WEEKS, train_until - YEAR_WEEKS)
@@ -52,17 +54,17 @@ def revenue_forecast(
         F.sum(F.when(recent, F.col("revenue"))).alias("_recent"),
         F.sum(F.when(year_ago, F.col("revenue"))).alias("_year_ago"),
         F.avg(F.when(recent, F.col("revenue"))).alias("_recent_mean"),
+        # At most ``horizon`` weeks of a region.
+        F.map_from_entries(F.collect_list(F.when(F.col("_target").between(train_until + 1, train_until + horizon), F.struct("_target", "revenue")))).alias("_by_week"),
     )
     targets = levels.select(
-        "region", "_recent", "_year_ago", "_recent_mean",
+        "region", "_recent", "_year_ago", "_recent_mean", "_by_week",
         F.explode(F.sequence(F.lit(train_until + 1).cast("long"), F.lit(train_until + horizon).cast("long"))).alias("week_num"),
     )
-    last_year = train.select(
-        "region", (F.col("week_num") + YEAR_WEEKS).alias("week_num"), F.col("revenue").alias("_last_year")
-    )
     level = F.coalesce(ratio("_recent", "_year_ago"), F.lit(1.0))
-    forecast = F.coalesce(F.col("_last_year") * level, F.col("_recent_mean"), F.lit(0.0))
-    return targets.join(last_year, ["region", "week_num"], "left").select(
+    last_year = F.try_element_at("_by_week", F.col("week_num"))
+    forecast = F.coalesce(last_year * level, F.col("_recent_mean"), F.lit(0.0))
+    return targets.select(
         "region", "week_num", F.greatest(forecast, F.lit(0.0)).alias("forecast_revenue")
     )
 

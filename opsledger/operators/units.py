@@ -17,6 +17,7 @@ from opsledger.functions import sqltext as sql
 from opsledger.functions.windows import ordered, preceding
 from opsledger.operators.ingest import CURRENT_FACTS_SQL
 from opsledger.operators.plan import target_columns
+from opsledger.sources.sinks import checkpointed
 
 
 def unit_scorecard(current: DataFrame, units: DataFrame) -> DataFrame:
@@ -96,18 +97,20 @@ def below_plan(tolerance: float = DEFAULT_THRESHOLDS.budget_tolerance_pct):
 def budget_miss_streaks(
     current: DataFrame, tolerance: float = DEFAULT_THRESHOLDS.budget_tolerance_pct
 ) -> DataFrame:
-    """Every unit's longest run of consecutive weeks below plan (earliest if tied)."""
-    misses = current.where(below_plan(tolerance)).select("unit_id", "week_num", "cost_per_order")
-    runs = _runs(misses)
-    longest = runs.groupBy("unit_id").agg(
-        F.max(
-            F.struct(
-                F.col("weeks"), (-F.col("start_week")).alias("_neg_start"), F.col("end_week")
-            )
-        ).alias("_best")
+    """Every unit's longest run of consecutive weeks below plan (earliest if tied).
+
+    Along a run, week_num minus the number of misses so far is constant. Weeks on plan form a
+    group without a run, which keeps units that never missed.
+    """
+    missed = F.coalesce(below_plan(tolerance), F.lit(False))
+    misses = F.count_if(missed).over(ordered(by=("unit_id",)))
+    runs = (
+        current.select("unit_id", "week_num", F.when(missed, F.col("week_num") - misses).alias("_run"))
+        .groupBy("unit_id", "_run")
+        .agg(F.count(F.lit(1)).alias("weeks"), (-F.min("week_num")).alias("_neg_start"), F.max("week_num").alias("end_week"))
     )
-    all_units = current.select("unit_id").distinct()
-    return all_units.join(longest, "unit_id", "left").select(
+    best = F.max(F.when(F.col("_run").isNotNull(), F.struct("weeks", "_neg_start", "end_week")))
+    return runs.groupBy("unit_id").agg(best.alias("_best")).select(
         "unit_id",
         F.coalesce(F.col("_best.weeks"), F.lit(0)).cast("long").alias("longest_streak"),
         (-F.col("_best._neg_start")).alias("streak_start_week"),
@@ -189,9 +192,10 @@ def revenue_concentration(
 
     A region's units are not ordered in one task: for every distinct unit revenue the number
     of the region's units above it is computed by value ranges, and each value contributes
-    min(copies, max(0, top_units - larger)) times.
+    min(copies, max(0, top_units - larger)) times. The revenue per unit is stored once, as
+    counting and summing both read it.
     """
-    per_unit = _unit_revenue(current)
+    per_unit = checkpointed(_unit_revenue(current))
     regions = per_unit.groupBy("region").agg(
         F.count(F.lit(1)).alias("units"), F.sum("revenue").alias("revenue")
     ).withColumn("top_units", F.ceil(F.col("units") / top_fraction_of).cast("long"))
@@ -213,13 +217,13 @@ def revenue_concentration(
 
 def kpi_rollup_by_unit_type(current: DataFrame, units: DataFrame) -> DataFrame:
     """Revenue, EBITDA margin, orders and cost per order by region and unit type, with
-    region subtotals and a grand total labelled 'ALL'."""
+    region subtotals and a grand total labelled 'ALL'. Unit-weeks are summed by region and type
+    before the subtotals multiply the rows."""
     typed = current.join(units.select("unit_id", "unit_type"), "unit_id", "left")
-    agg = typed.rollup("region", "unit_type").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("ebitda").alias("ebitda"),
-        F.sum("orders").alias("orders"),
-        F.sum("fulfillment_cost").alias("_fc"),
+    sums = ("revenue", "ebitda", "orders", "fulfillment_cost")
+    by_type = typed.groupBy("region", "unit_type").agg(*[F.sum(c).alias(c) for c in sums])
+    agg = by_type.rollup("region", "unit_type").agg(
+        *[F.sum(c).alias(c) for c in sums],
         F.grouping("region").alias("_gr"),
         F.grouping("unit_type").alias("_gt"),
     )
@@ -230,7 +234,7 @@ def kpi_rollup_by_unit_type(current: DataFrame, units: DataFrame) -> DataFrame:
         "ebitda",
         r2(pct_of("ebitda", "revenue")).alias("ebitda_margin_pct"),
         "orders",
-        r2(ratio("_fc", "orders")).alias("cost_per_order"),
+        r2(ratio("fulfillment_cost", "orders")).alias("cost_per_order"),
     )
 
 

@@ -1,6 +1,7 @@
 """Unit, plan, feed-quality and approximate jobs over one data folder.
 
-Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame.
+Every function takes ``(spark, data_dir)`` and returns a DataFrame. All are lazy but those whose
+operator stores a slim input that it needs twice.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def unit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_cost_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
-    return units.unit_cost_rank_in_region(current_facts(t))
+    return units.unit_cost_rank_in_region(current_facts(t, with_plan=False))
 
 
 def budget_miss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,44 +35,44 @@ def budget_miss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_breach_streaks(spark: SparkSession, data_dir: str, min_weeks: int = 3) -> DataFrame:
     t = inputs(spark, data_dir)
-    return units.cost_breach_streaks(current_facts(t), t.ops_units, min_weeks)
+    return units.cost_breach_streaks(current_facts(t, with_plan=False), t.ops_units, min_weeks)
 
 
 def targets_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
-    return units.targets_vs_actuals(current_facts(t), t.ops_units)
+    return units.targets_vs_actuals(current_facts(t, with_plan=False), t.ops_units)
 
 
 def top_units_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return units.top_units_by_revenue(current_facts(inputs(spark, data_dir)), k)
+    return units.top_units_by_revenue(current_facts(inputs(spark, data_dir), with_plan=False), k)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
-    return units.revenue_concentration(current_facts(t))
+    return units.revenue_concentration(current_facts(t, with_plan=False))
 
 
 def kpi_rollup_by_unit_type(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
-    return units.kpi_rollup_by_unit_type(current_facts(t), t.ops_units)
+    return units.kpi_rollup_by_unit_type(current_facts(t, with_plan=False), t.ops_units)
 
 
 def unit_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return units.unit_revenue_anomalies(current_facts(inputs(spark, data_dir)))
+    return units.unit_revenue_anomalies(current_facts(inputs(spark, data_dir), with_plan=False))
 
 
 def unit_growth_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return units.unit_growth_fit(current_facts(inputs(spark, data_dir)))
+    return units.unit_growth_fit(current_facts(inputs(spark, data_dir), with_plan=False))
 
 
 # ---------------------------------------------------------------- calendar and plan
 
 def week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.week_calendar(current_facts(inputs(spark, data_dir)))
+    return plan.week_calendar(current_facts(inputs(spark, data_dir), with_plan=False))
 
 
 def period_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.period_factors(plan.week_calendar(current_facts(inputs(spark, data_dir))))
+    return plan.period_factors(plan.week_calendar(current_facts(inputs(spark, data_dir), with_plan=False)))
 
 
 def unit_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +104,12 @@ def category_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
-    return quality.unit_lifecycle(t.ops_units, current_facts(t))
+    return quality.unit_lifecycle(t.ops_units, current_facts(t, with_plan=False))
 
 
 def unit_missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
-    return quality.unit_missing_reports(t.ops_units, current_facts(t))
+    return quality.unit_missing_reports(t.ops_units, current_facts(t, with_plan=False))
 
 
 def report_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def status_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate
 
 def approx_unit_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_unit_revenue_percentiles(current_facts(inputs(spark, data_dir)))
+    return approx.approx_unit_revenue_percentiles(current_facts(inputs(spark, data_dir), with_plan=False))
 
 
 def approx_active_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,4 +150,4 @@ def approx_active_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample_by_region(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
-    return approx.audit_sample_by_region(current_facts(inputs(spark, data_dir)), fraction, seed)
+    return approx.audit_sample_by_region(current_facts(inputs(spark, data_dir), with_plan=False), fraction, seed)

@@ -17,14 +17,17 @@ def inputs(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(spark, data_dir)
 
 
-def current_facts(t: RawTables) -> DataFrame:
-    """One enriched row per unit-week from its latest valid report."""
-    return ingest_ops_reports(t.weekly_ops, t.ops_units)
+def current_facts(t: RawTables, with_plan: bool = True) -> DataFrame:
+    """One enriched row per unit-week from its latest valid report.
 
+    Jobs that use no plan column pass ``with_plan=False`` and save the join to ``ops_units``.
+    """
+    return ingest_ops_reports(t.weekly_ops, t.ops_units if with_plan else None)
 
-def weekly_facts(t: RawTables) -> DataFrame:
+
+def weekly_facts(t: RawTables, with_plan: bool = True) -> DataFrame:
     """The week-by-region fact table."""
-    return build_weekly_ops(current_facts(t))
+    return build_weekly_ops(current_facts(t, with_plan))
 
 
 def category_lines(t: RawTables) -> DataFrame:
@@ -37,6 +40,6 @@ def product_facts(t: RawTables) -> DataFrame:
     return build_product_data(category_lines(t))
 
 
-def report_base(t: RawTables) -> DataFrame:
+def report_base(t: RawTables, with_plan: bool = True) -> DataFrame:
     """Weekly base figures of the management report."""
-    return weekly_report_base(weekly_facts(t))
+    return weekly_report_base(weekly_facts(t, with_plan))

@@ -1,6 +1,8 @@
 """KPI jobs: each reads the raw tables of a data folder and returns one KPI table.
 
-Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame.
+Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame. The main weekly and
+regional tables come sorted for display; sorting takes place after they are reduced to a row
+per week or per week and region.
 """
 
 from __future__ import annotations
@@ -16,15 +18,15 @@ from opsledger.plans.common import inputs, product_facts, report_base, weekly_fa
 # ---------------------------------------------------------------- company weekly
 
 def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wk.budget_variance(weekly_facts(inputs(spark, data_dir)))
+    return wk.budget_variance(weekly_facts(inputs(spark, data_dir))).orderBy("week_num")
 
 
 def weekly_kpi_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wk.weekly_kpi_master(weekly_facts(inputs(spark, data_dir)))
+    return wk.weekly_kpi_master(weekly_facts(inputs(spark, data_dir))).orderBy("week_num")
 
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wk.weekly_summary(weekly_facts(inputs(spark, data_dir)))
+    return wk.weekly_summary(weekly_facts(inputs(spark, data_dir))).orderBy("week_num")
 
 
 def weekly_summary_head(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
@@ -32,7 +34,7 @@ def weekly_summary_head(spark: SparkSession, data_dir: str, n: int = 4) -> DataF
 
 
 def weekly_report_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_base(inputs(spark, data_dir))
+    return report_base(inputs(spark, data_dir)).orderBy("week_num")
 
 
 def latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,19 +42,19 @@ def latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wow_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wk.wow_revenue_growth(weekly_facts(inputs(spark, data_dir)))
+    return wk.wow_revenue_growth(weekly_facts(inputs(spark, data_dir), with_plan=False)).orderBy("week_num")
 
 
 def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wk.rolling_revenue(weekly_facts(inputs(spark, data_dir)))
+    return wk.rolling_revenue(weekly_facts(inputs(spark, data_dir), with_plan=False)).orderBy("week_num")
 
 
 def ebitda_margin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wk.ebitda_margin_trend(weekly_facts(inputs(spark, data_dir)))
+    return wk.ebitda_margin_trend(weekly_facts(inputs(spark, data_dir), with_plan=False)).orderBy("week_num")
 
 
 def latest_vs_previous(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wk.latest_vs_previous(report_base(inputs(spark, data_dir)))
+    return wk.latest_vs_previous(report_base(inputs(spark, data_dir), with_plan=False))
 
 
 def ops_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,23 +64,23 @@ def ops_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- regional
 
 def rolling_gpm_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.rolling_gpm_by_region(weekly_facts(inputs(spark, data_dir)))
+    return reg.rolling_gpm_by_region(weekly_facts(inputs(spark, data_dir), with_plan=False)).orderBy("week_num", "region")
 
 
 def cost_per_order_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.cost_per_order_rank(weekly_facts(inputs(spark, data_dir)))
+    return reg.cost_per_order_rank(weekly_facts(inputs(spark, data_dir), with_plan=False)).orderBy("week_num", "cost_rank")
 
 
 def revenue_per_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.revenue_per_headcount(weekly_facts(inputs(spark, data_dir)))
+    return reg.revenue_per_headcount(weekly_facts(inputs(spark, data_dir), with_plan=False)).orderBy("week_num", "region")
 
 
 def region_scorecard_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.region_scorecard_latest(weekly_facts(inputs(spark, data_dir)))
+    return reg.region_scorecard_latest(weekly_facts(inputs(spark, data_dir))).orderBy("revenue_rank")
 
 
 def region_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.region_revenue_ranking(weekly_facts(inputs(spark, data_dir)))
+    return reg.region_revenue_ranking(weekly_facts(inputs(spark, data_dir), with_plan=False))
 
 
 def region_scorecard_all_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,23 +92,23 @@ def region_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_latest_vs_previous(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.region_latest_vs_previous(weekly_facts(inputs(spark, data_dir)))
+    return reg.region_latest_vs_previous(weekly_facts(inputs(spark, data_dir), with_plan=False))
 
 
 def region_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.region_rolling_revenue(weekly_facts(inputs(spark, data_dir)))
+    return reg.region_rolling_revenue(weekly_facts(inputs(spark, data_dir), with_plan=False))
 
 
 def yoy_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.yoy_revenue_growth(weekly_facts(inputs(spark, data_dir)))
+    return reg.yoy_revenue_growth(weekly_facts(inputs(spark, data_dir), with_plan=False))
 
 
 def region_change_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.region_change_contribution(weekly_facts(inputs(spark, data_dir)))
+    return reg.region_change_contribution(weekly_facts(inputs(spark, data_dir), with_plan=False))
 
 
 def ewma_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.ewma_revenue_by_region(weekly_facts(inputs(spark, data_dir)))
+    return reg.ewma_revenue_by_region(weekly_facts(inputs(spark, data_dir), with_plan=False))
 
 
 # ---------------------------------------------------------------- categories
@@ -147,10 +149,10 @@ def expected_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
-    return cat.allocate_categories(weekly_facts(t), t.category_params)
+    return cat.allocate_categories(weekly_facts(t, with_plan=False), t.category_params)
 
 
 def allocation_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
-    facts = weekly_facts(t)
+    facts = weekly_facts(t, with_plan=False)
     return cat.allocation_reconciliation(facts, cat.allocate_categories(facts, t.category_params))

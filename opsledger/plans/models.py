@@ -9,7 +9,7 @@ from opsledger.plans.common import current_facts, inputs, weekly_facts
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.revenue_forecast(weekly_facts(inputs(spark, data_dir)))
+    return models.revenue_forecast(weekly_facts(inputs(spark, data_dir), with_plan=False))
 
 
 def budget_miss_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,4 +19,4 @@ def budget_miss_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_kpi_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
-    return models.unit_kpi_clusters(current_facts(t), t.ops_units)
+    return models.unit_kpi_clusters(current_facts(t, with_plan=False), t.ops_units)

@@ -33,13 +33,13 @@ from opsledger.operators.ingest import (
 from opsledger.operators.plan import region_targets, unit_targets
 from opsledger.operators.regional import region_scorecard_all_period
 from opsledger.operators.facts import PRODUCT_FACTS_SQL, WEEKLY_FACTS_SQL
-from opsledger.operators.weekly import weekly_report_base, weekly_summary
+from opsledger.operators.weekly import weekly_report_base
 from opsledger.plans.common import inputs
 from opsledger.sources.sinks import (
     ensure_checkpoint_dir,
-    register_views,
     replace_table,
     save_named_table,
+    save_view,
     shared_dir,
     write_csv,
 )
@@ -139,12 +139,24 @@ def build_unit_targets(spark: SparkSession, data_dir: str, out_dir: str | None =
     return targets
 
 
+# A view that outlives the session has to be stated as SQL. Its columns are those of the weekly
+# summary of ``opsledger.operators.weekly``.
+WEEKLY_SUMMARY_VIEW = """SELECT week_num, min(week_start) AS week_start, sum(revenue) AS total_revenue,
+  sum(budget_revenue) AS total_budget, sum(gross_profit) AS total_gross_profit,
+  sum(ebitda) AS total_ebitda, sum(orders) AS total_orders,
+  round(try_divide(sum(gross_profit) * 100, sum(revenue)), 2) AS gpm_pct,
+  round(try_divide(sum(ebitda) * 100, sum(revenue)), 2) AS ebitda_margin_pct,
+  round(try_divide(sum(fulfillment_cost), sum(orders)), 2) AS avg_cost_per_order,
+  round(try_divide((sum(revenue) - sum(budget_revenue)) * 100, sum(budget_revenue)), 2) AS budget_var_pct
+FROM weekly_facts GROUP BY week_num"""
+
+
 def save_kpi_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the fact, category and target tables for SQL and CSV consumers.
 
     Each table is saved as a named table (replaced in full) and exported as CSV with a
-    header; ``weekly_summary`` is registered as a view over the saved facts. Returns one row
-    per dataset with its row count.
+    header; ``weekly_summary`` is a lasting view over the saved facts. Returns one row per
+    dataset with its row count.
     """
     t = inputs(spark, data_dir)
     root = f"{output_root(spark, out_dir)}/kpi_database"
@@ -158,7 +170,7 @@ def save_kpi_database(spark: SparkSession, data_dir: str, out_dir: str | None =
         save_named_table(df, name, f"{root}/tables/{name}")
         saved[name] = spark.table(name)
         write_csv(saved[name], f"{root}/csv/{name}")
-    register_views({"weekly_summary": weekly_summary(saved["weekly_facts"])})
+    save_view(spark, "weekly_summary", WEEKLY_SUMMARY_VIEW)
     return _counts(
         spark, "dataset", {**saved, "weekly_summary": spark.table("weekly_summary")}
     )

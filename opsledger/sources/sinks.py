@@ -9,8 +9,6 @@ unrelated data.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -89,11 +87,10 @@ def save_named_table(df: DataFrame, name: str, path: str) -> str:
     return name
 
 
-def register_views(tables: Mapping[str, DataFrame]) -> list[str]:
-    """Expose DataFrames to ad hoc SQL under the given names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return list(tables)
+def save_view(spark: SparkSession, name: str, query: str) -> str:
+    """Store a query over named tables as the view ``name``, which other sessions see too."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return name
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -123,3 +120,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = spark.conf.get("spark.checkpoint.dir", None) or f"{shared_dir(spark)}/checkpoints"
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder, so that a lost
+    executor costs a reread and not a recomputation."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -5,12 +5,16 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from opsledger.operators.facts import build_weekly_ops
 from opsledger.operators.ingest import valid_ops_reports
+from opsledger.operators.models import budget_miss_classifier, revenue_forecast
 from opsledger.plans import analytics, models
 from opsledger.plans.common import current_facts, inputs, weekly_facts
+from opsledger.sources.sinks import checkpointed
 
 
 def test_percentiles_are_data_values_within_rank_tolerance(spark, sf001):
@@ -85,3 +89,19 @@ def test_clusters_cover_every_unit(spark, sf001):
     units = current_facts(inputs(spark, sf001)).select("unit_id").distinct().count()
     assert cl.count() == units
     assert 2 <= cl.select("cluster").distinct().count() <= 5
+
+
+def test_models_ignore_later_weeks(spark, sf0001):
+    t = inputs(spark, sf0001)
+    current = checkpointed(current_facts(t))
+    changed = current.withColumn("revenue", F.when(F.col("week_num") > 92, F.col("revenue") * 5 + 1).otherwise(F.col("revenue")))
+
+    def forecast(facts):
+        return {(r.region, r.week_num): r.forecast_revenue for r in revenue_forecast(build_weekly_ops(facts)).collect()}
+
+    def scores(facts):
+        rows = budget_miss_classifier(facts, t.ops_units).where("week_num <= 93").collect()
+        return {(r.unit_id, r.week_num): r.miss_probability for r in rows}
+
+    assert forecast(changed) == pytest.approx(forecast(current))
+    assert scores(changed) == pytest.approx(scores(current))

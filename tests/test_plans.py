@@ -3,6 +3,8 @@ copies limited before the shuffle, small parameter tables broadcast."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from opsledger.plans import analytics, kpis, models, report
@@ -46,3 +48,34 @@ def test_week_windows_run_after_reduction(spark, sf0001):
     text = plan_text(kpis.rolling_revenue(spark, sf0001))
     # The unpartitioned window sits above the weekly aggregate, never on raw reports.
     assert text.find("Window") < text.find("HashAggregate")
+
+
+def tables_read(spark, df) -> list[str]:
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    return re.findall(r"(\w+)\.parquet\]", df._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize("job", [
+    analytics.weekly_restatements, analytics.report_revision_audit, analytics.budget_miss_streaks,
+    analytics.status_restatements, models.revenue_forecast,
+])
+def test_reports_are_read_once(spark, sf0001, job):
+    assert tables_read(spark, job(spark, sf0001)).count("weekly_ops") == 1
+
+
+@pytest.mark.parametrize("job", [
+    kpis.wow_revenue_growth, kpis.latest_vs_previous, analytics.week_calendar, analytics.top_units_by_revenue,
+    analytics.unit_growth_fit, analytics.unit_revenue_anomalies, analytics.approx_unit_revenue_percentiles,
+])
+def test_units_are_not_joined_without_need(spark, sf0001, job):
+    assert tables_read(spark, job(spark, sf0001)) == ["weekly_ops"]
+
+
+@pytest.mark.parametrize("job, order", [
+    (kpis.budget_variance, ["week_num"]), (kpis.weekly_kpi_master, ["week_num"]),
+    (kpis.rolling_gpm_by_region, ["week_num", "region"]), (kpis.cost_per_order_rank, ["week_num", "cost_rank"]),
+    (kpis.region_scorecard_latest, ["revenue_rank"]),
+])
+def test_tables_for_display_are_sorted(spark, sf0001, job, order):
+    keys = [tuple(r) for r in job(spark, sf0001).select(*order).collect()]
+    assert len(keys) > 1 and keys == sorted(keys)

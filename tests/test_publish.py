@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from opsledger.operators.ingest import CURRENT_FACT_COLUMNS, current_ops_reports, ingest_ops_reports
 from opsledger.operators.quality import weekly_totals
+from opsledger.operators.weekly import weekly_summary
 from opsledger.plans import publish
 from opsledger.plans.common import current_facts, inputs, weekly_facts
 from opsledger.sources.sinks import UnsafeOverwrite, read_csv, replace_table, write_csv
@@ -54,7 +55,10 @@ def test_publish_jobs_replace_their_output(spark, sf0001, scratch):
     saved = {r.dataset: r.row_count for r in publish.save_kpi_database(spark, sf0001, out).collect()}
     assert saved["weekly_facts"] == len(first)
     assert spark.table("weekly_facts").count() == len(first)
-    assert spark.sql("SELECT count(*) AS n FROM weekly_summary").first().n == saved["weekly_summary"]
+    seen = spark.newSession().table("weekly_summary")
+    assert seen.columns == weekly_summary(spark.table("weekly_facts")).columns
+    assert rows_of(seen) == rows_of(weekly_summary(spark.table("weekly_facts")))
+    assert len(rows_of(seen)) == saved["weekly_summary"]
     sections = {r.section: r.row_count for r in publish.publish_report(spark, sf0001, out).collect()}
     assert sections["cards"] == 6 and sections["commentary"] == 5
     assert spark.read.parquet(f"{out}/report/cards").count() == 6

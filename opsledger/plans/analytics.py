@@ -10,8 +10,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsledger.operators import approx, plan, quality, units
-from opsledger.plans.common import current_facts, inputs, weekly_facts
+from opsledger.operators import approx, category_checks, plan, quality, timeline, units, variance
+from opsledger.operators.ingest import ingest_ops_reports
+from opsledger.plans.common import category_lines, current_facts, inputs, weekly_facts
 
 # Default moments of the point-in-time jobs, in UTC.
 REVENUE_AS_OF = datetime(2025, 1, 15, tzinfo=timezone.utc)
@@ -65,6 +66,32 @@ def unit_growth_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.unit_growth_fit(current_facts(inputs(spark, data_dir), with_plan=False))
 
 
+# ---------------------------------------------------------------- causes of variance and returns
+
+def revenue_variance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variance.revenue_variance_bridge(current_facts(inputs(spark, data_dir)))
+
+
+def new_unit_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = inputs(spark, data_dir)
+    return variance.new_unit_ramp(current_facts(t, with_plan=False), t.ops_units)
+
+
+def miss_remark_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = inputs(spark, data_dir)
+    return variance.miss_remark_words(ingest_ops_reports(t.weekly_ops, t.ops_units, extra_columns=("remarks",)))
+
+
+def return_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = inputs(spark, data_dir)
+    return category_checks.return_hotspots(category_lines(t), t.category_params)
+
+
+def returns_margin_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = inputs(spark, data_dir)
+    return category_checks.returns_margin_impact(current_facts(t, with_plan=False), category_lines(t))
+
+
 # ---------------------------------------------------------------- calendar and plan
 
 def week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +147,11 @@ def late_report_summary(spark: SparkSession, data_dir: str, late_after_days: flo
     return quality.late_report_summary(inputs(spark, data_dir).weekly_ops, late_after_days)
 
 
+def flash_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = inputs(spark, data_dir)
+    return timeline.flash_revenue_estimate(t.weekly_ops, t.ops_units)
+
+
 def revenue_as_of(spark: SparkSession, data_dir: str, as_of: datetime = REVENUE_AS_OF) -> DataFrame:
     return quality.revenue_as_of(inputs(spark, data_dir).weekly_ops, quality.utc(as_of))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from opsledger.operators import categories as cat
+from opsledger.operators import category_checks
 from opsledger.operators import commentary as com
 from opsledger.operators import report as rep
 from opsledger.operators.facts import build_product_data as product_rollup
@@ -30,9 +31,11 @@ from opsledger.operators.ingest import (
     quarantine_category_lines,
     quarantine_ops_reports,
 )
+from opsledger.operators.monthly import monthly_pnl
 from opsledger.operators.plan import region_targets, unit_targets
 from opsledger.operators.regional import region_scorecard_all_period
 from opsledger.operators.facts import PRODUCT_FACTS_SQL, WEEKLY_FACTS_SQL
+from opsledger.operators.timeline import report_history
 from opsledger.operators.weekly import weekly_report_base
 from opsledger.plans.common import inputs
 from opsledger.sources.sinks import (
@@ -139,6 +142,30 @@ def build_unit_targets(spark: SparkSession, data_dir: str, out_dir: str | None =
     return targets
 
 
+def build_monthly_pnl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the monthly profit and loss statement per region and for the company."""
+    t = inputs(spark, data_dir)
+    statement = monthly_pnl(weekly_rollup(ops_ingest(t.weekly_ops, t.ops_units)))
+    return _publish(statement, f"{output_root(spark, out_dir)}/monthly_pnl")
+
+
+def build_report_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every version of each unit-week report, partitioned by week."""
+    history = report_history(inputs(spark, data_dir).weekly_ops)
+    return _publish(history, f"{output_root(spark, out_dir)}/report_history", ["week_num"])
+
+
+def reconcile_category_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the reconciliation of reports with category lines, and the unit-weeks that do
+    not agree as a table of open differences. Returns the whole reconciliation."""
+    t = inputs(spark, data_dir)
+    root = f"{output_root(spark, out_dir)}/category_reconciliation"
+    rows = category_checks.reconcile_reports(ops_ingest(t.weekly_ops, None), category_ingest(t.category_ops))
+    written = _publish(rows, f"{root}/unit_weeks")
+    _publish(written.where(F.col("status") != category_checks.AGREES), f"{root}/open_differences")
+    return written
+
+
 # A view that outlives the session has to be stated as SQL. Its columns are those of the weekly
 # summary of ``opsledger.operators.weekly``.
 WEEKLY_SUMMARY_VIEW = """SELECT week_num, min(week_start) AS week_start, sum(revenue) AS total_revenue,

@@ -31,13 +31,18 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of all batches with their batch number; no rows if nothing was written yet."""
+    schema = StructType([*schema.fields, StructField(BATCH, LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_latest(spark: SparkSession, path: str, schema, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The latest row of each key over all batches; no rows if nothing was written yet.
+    """The latest row of each key over all batches.
 
     ``order`` may name ``batch``, the number of the batch that holds a row.
     """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
     latest = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
-    rows = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(path)
-    return rows.withColumn("_place", F.row_number().over(latest)).where("_place = 1").select(*schema.fieldNames())
+    return read_batches(spark, path, schema).withColumn("_place", F.row_number().over(latest)).where("_place = 1").select(*schema.fieldNames())

@@ -24,7 +24,7 @@ from opsledger.config import DEFAULT_THRESHOLDS
 from opsledger.functions.expressions import change_pct, pct_of, ratio
 from opsledger.functions.windows import ordered, preceding, previous
 from opsledger.operators.units import below_plan, unit_growth_fit
-from opsledger.sources.sinks import ensure_checkpoint_dir
+from opsledger.sources.sinks import checkpointed, ensure_checkpoint_dir
 
 YEAR_WEEKS = 52
 
@@ -149,6 +149,10 @@ def unit_kpi_clusters(current: DataFrame, units: DataFrame, k: int = 5, seed: in
     Profiles are ratios of sums over all current unit-weeks; features are standardised
     before k-means so no single scale dominates.
     """
+    # The profile and the growth fit both read these columns.
+    current = checkpointed(
+        current.select("unit_id", "week_num", "region", "revenue", "gross_profit", "fulfillment_cost", "orders")
+    )
     profile = current.groupBy("unit_id").agg(
         F.min("region").alias("region"),
         F.count(F.lit(1)).alias("weeks"),
@@ -178,8 +182,7 @@ def unit_kpi_clusters(current: DataFrame, units: DataFrame, k: int = 5, seed: in
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed),
     ])
-    ensure_checkpoint_dir(current.sparkSession)
-    filled = filled.checkpoint(eager=True)
+    filled = checkpointed(filled)
     model = pipeline.fit(filled)
     return model.transform(filled).select(
         "unit_id", "region", "unit_type", "weeks", "gpm_pct", "cost_per_order", "growth_pct",

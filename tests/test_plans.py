@@ -57,12 +57,18 @@ def tables_read(spark, df) -> list[str]:
 
 @pytest.mark.parametrize("job", [
     analytics.weekly_restatements, analytics.report_revision_audit, analytics.budget_miss_streaks,
-    analytics.status_restatements, models.revenue_forecast,
+    analytics.status_restatements, models.revenue_forecast, analytics.flash_revenue_estimate, analytics.new_unit_ramp,
+    analytics.revenue_variance_bridge, analytics.returns_margin_impact,
 ])
 def test_reports_are_read_once(spark, sf0001, job):
     assert tables_read(spark, job(spark, sf0001)).count("weekly_ops") == 1
 
 
+@pytest.mark.parametrize("job", [analytics.unit_lifecycle, analytics.unit_missing_reports, models.unit_kpi_clusters])
+def test_input_needed_twice_is_stored(spark, sf0001, job):
+    assert "weekly_ops" not in tables_read(spark, job(spark, sf0001))
+
+
 @pytest.mark.parametrize("job", [
     kpis.wow_revenue_growth, kpis.latest_vs_previous, analytics.week_calendar, analytics.top_units_by_revenue,
     analytics.unit_growth_fit, analytics.unit_revenue_anomalies, analytics.approx_unit_revenue_percentiles,

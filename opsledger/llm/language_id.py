@@ -52,8 +52,10 @@ def predict(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_i
 
     ``score`` is the language's share of the likelihood, 0 to 1. A text that is null or has
     no letter is ``und`` with score 0, and so is every text if no language was learned. Ties
-    go to the language that sorts first.
+    go to the language that sorts first. Kept columns with the names of the two results are
+    replaced by them.
     """
+    keep = [c for c in keep if c.lower() not in ("lang_pred", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(model.log_probability)
     languages, orders, bits = model.languages, model.orders, model.bits
 

@@ -131,19 +131,20 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     part of the text, white space included. Rows that agree in doc_id, source and size share one
     decision.
     """
-    columns = docs.columns
     decision = ["taken", "copies", "position", "shard_size", "run_start", "run"]
     one = plan.where("taken > 0").groupBy(F.col("doc_id").alias("planned_id"), F.col("source").alias("planned_source"), F.col("size").alias("planned_size"))
     one = one.agg(F.min(F.struct(*decision)).alias("plan"))
-    rows = docs.withColumn("own_size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    same = F.col("doc_id").eqNullSafe(F.col("planned_id")) & F.col("source").eqNullSafe(F.col("planned_source"))
+    # The row's own columns stay in one struct, so their names cannot clash with the plan's.
+    own_size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), own_size.alias("own_size"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("planned_id")) & F.col("row.source").eqNullSafe(F.col("planned_source"))
     rows = rows.join(one, same & (F.col("own_size") == F.col("planned_size")))
     partly = F.col("plan.taken") > F.col("plan.copies") * F.col("own_size")
     rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("plan.copies") + partly.cast("int"))))
-    words = F.regexp_extract_all("text", F.lit(f"[{SPACE}]*{WORD}"), F.lit(0))
+    words = F.regexp_extract_all("row.text", F.lit(f"[{SPACE}]*{WORD}"), F.lit(0))
 
     def in_run(_, i):
         return F.pmod(F.col("plan.position") + i - F.col("plan.run_start"), F.col("plan.shard_size")) < F.col("plan.run")
 
-    text = F.when(F.col("copy") <= F.col("plan.copies"), F.col("text")).otherwise(F.array_join(F.filter(words, in_run), ""))
-    return rows.withColumn("text", text).select(*columns)
+    text = F.when(F.col("copy") <= F.col("plan.copies"), F.col("row.text")).otherwise(F.array_join(F.filter(words, in_run), ""))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

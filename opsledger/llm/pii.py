@@ -141,20 +141,24 @@ def find_personal_data(docs: DataFrame, **thresholds: float) -> DataFrame:
     """Add ``spans`` to the rows of ``docs``: entities found by pattern and disclosing terms.
 
     ``thresholds`` are those of ``disclosing_terms``. Null and empty texts have no spans; rows
-    that repeat a doc_id are each searched for the terms of all of them.
+    that repeat a doc_id are each searched for the terms of all of them. A column that is
+    named ``spans`` already is replaced.
     """
-    base = find_entities(F.col("text"))
+    # The row's own columns stay in one struct, so their names cannot clash with those below.
+    kept = [c for c in docs.columns if c.lower() != "spans"]
+    rows, text = docs.select(F.struct(*kept).alias("row")), F.col("row.text")
+    spans = find_entities(text)
     terms = disclosing_terms(docs, **thresholds)
-    if terms is None:
-        return docs.withColumn("spans", base)
-    named = sized(terms.select(F.col("doc_id").alias("disclosed_id"), "generalise", "remove"))
-    rows = docs.join(named, F.col("doc_id") == F.col("disclosed_id"), "left")
-    lists = []
-    for kind, column in ((GENERALISED, "generalise"), (REMOVED, "remove")):
-        pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?iu:"), F.array_join(column, "|"), F.lit(r")(?![\p{L}\p{N}])"))
-        spans = _spans(F.col("text"), pattern, F.lit(kind), F.lit(KINDS.index(kind)))
-        lists.append(F.when(F.size(column) > 0, spans).otherwise(F.array().cast(f"array<{SPAN}>")))
-    return rows.withColumn("spans", F.array_sort(F.concat(base, *lists))).select(*docs.columns, "spans")
+    if terms is not None:
+        named = sized(terms.select(F.col("doc_id").alias("disclosed_id"), "generalise", "remove"))
+        rows = rows.join(named, F.col("row.doc_id") == F.col("disclosed_id"), "left")
+        lists = []
+        for kind, column in ((GENERALISED, "generalise"), (REMOVED, "remove")):
+            pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?iu:"), F.array_join(column, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+            found = _spans(text, pattern, F.lit(kind), F.lit(KINDS.index(kind)))
+            lists.append(F.when(F.size(column) > 0, found).otherwise(F.array().cast(f"array<{SPAN}>")))
+        spans = F.array_sort(F.concat(spans, *lists))
+    return rows.select("row.*", spans.alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -1,13 +1,14 @@
 """Quality rules whose cutoffs keep the loss of good documents under control.
 
-A rule rejects a document whose measure exceeds a cutoff. For each stratum of documents and
-each measure, the cutoff is the strictest one for which documents labelled as good prove,
-by an exact binomial bound, that good documents exceed it rarely enough.
+A rule rejects a document whose measure exceeds a cutoff. For each stratum of documents, the
+cutoffs are the strictest ones for which documents labelled as good prove, by an exact binomial
+bound, that good documents rarely exceed any of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -112,36 +113,48 @@ def binomial_at_most(k: int, n: int, p: float) -> float:
 def calibrate(good: DataFrame, max_false_rejection: float = 0.02, confidence: float = 0.95) -> DataFrame:
     """Cutoffs per stratum from measured documents that are known to be good.
 
-    With the stated confidence for all strata and measures together, the rules reject at most
-    ``max_false_rejection`` of a stratum's good documents. The allowed loss is shared equally
-    by the measures, and the error probability by all strata and measures. Cutoffs are tested
-    from the loosest on, up to the first that fails, so trying many costs nothing. A measure
-    for which no cutoff can be proven has a null cutoff and rejects nothing.
+    With the stated confidence for all strata together, the rules of a stratum, taken together,
+    reject at most ``max_false_rejection`` of its good documents. The error probability is shared
+    equally by the strata. A measure for which no cutoff can be proven has a null cutoff and
+    rejects nothing; with four strata, a first cutoff takes 217 good documents.
     """
-    over = [F.count_if(F.col(m) > c).alias(f"{m}_{i}") for m, cutoffs in MEASURES.items() for i, c in enumerate(cutoffs)]
-    counts = checkpointed(good.groupBy("stratum").agg(F.count("*").alias("n"), *over))
-    error = (1 - confidence) / max(1, counts.count() * len(MEASURES))
-    loss = max_false_rejection / len(MEASURES)
+    exceeded = [sum((F.col(m) > c).cast("int") for c in cutoffs).alias(m) for m, cutoffs in MEASURES.items()]
+    # Documents that exceed the same cutoffs are counted as one row, so a stratum has few.
+    alike = checkpointed(good.select("stratum", *exceeded).groupBy("stratum", *MEASURES).agg(F.count("*").alias("n")))
+    error = (1 - confidence) / max(1, alike.select("stratum").distinct().count())
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            chosen = {"stratum": batch["stratum"]}
-            for measure, cutoffs in MEASURES.items():
-                chosen[f"max_{measure}"] = [
-                    _strictest(cutoffs, [int(row[f"{measure}_{i}"]) for i in range(len(cutoffs))], int(row["n"]), loss, error)
-                    for row in batch.to_dict("records")
-                ]
-            yield pd.DataFrame(chosen)
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        cutoffs = strictest_cutoffs(rows[list(MEASURES)].to_numpy(), rows["n"].to_numpy(), max_false_rejection, error)
+        return pd.DataFrame({"stratum": rows["stratum"].iloc[:1], **{f"max_{m}": [c] for m, c in cutoffs.items()}})
+
+    return alike.groupBy("stratum").applyInPandas(choose, "stratum string, " + ", ".join(f"max_{m} double" for m in MEASURES))
 
-    return counts.mapInPandas(choose, "stratum string, " + ", ".join(f"max_{m} double" for m in MEASURES))
 
+def strictest_cutoffs(exceeded: np.ndarray, n: np.ndarray, loss: float, error: float) -> dict[str, float | None]:
+    """The strictest cutoffs proven to reject, together, at most ``loss`` of the good documents.
 
-def _strictest(cutoffs: tuple[float, ...], over: list[int], n: int, loss: float, error: float) -> float | None:
-    proven = None
-    for cutoff, k in zip(cutoffs, over, strict=True):
-        if binomial_at_most(k, n, loss) > error:
+    ``exceeded`` has, for ``n`` documents a row, how many cutoffs of each measure they exceed.
+    The cutoffs are tightened one step at a time, measure by measure, and each step tests all
+    cutoffs so far as one rule. A step that fails ends its measure, and the next one goes on.
+
+    Between two failures the rules only get stricter, so only the first that loses too much can
+    do harm, however many are tried. What is tried next depends on which steps have failed, so
+    the error is shared by all sets of steps that may fail before the last test. The number of
+    documents decides how many failures can be afforded.
+    """
+    steps, total = sum(map(len, MEASURES.values())), int(n.sum())
+    shares = error / np.cumsum([comb(steps, failures) for failures in range(len(MEASURES))])
+    shares = shares[shares >= binomial_at_most(0, total, loss)]
+    rejected, proven, failed = np.zeros(len(n), bool), dict.fromkeys(MEASURES), 0
+    for column, (measure, cutoffs) in enumerate(MEASURES.items()):
+        if failed == len(shares):
             break
-        proven = cutoff
+        for i, cutoff in enumerate(cutoffs):
+            stricter = rejected | (exceeded[:, column] >= len(cutoffs) - i)
+            if binomial_at_most(int(n[stricter].sum()), total, loss) > shares[-1]:
+                failed += 1
+                break
+            rejected, proven[measure] = stricter, cutoff
     return proven
 
 

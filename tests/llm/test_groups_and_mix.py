@@ -193,3 +193,20 @@ def test_too_few_labels_prove_nothing(spark):
     measured = quality_rules.with_measures(quality_rules.measure_documents(docs, "lang"))
     row = quality_rules.calibrate(measured).first()
     assert all(row[f"max_{m}"] is None for m in quality_rules.MEASURES)
+
+
+def test_few_hundred_labels_prove_joint_cutoffs(spark):
+    # Clean documents, and made-up junk with a symbol in every fourth word.
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(60)), "de") for i in range(250)]
+    rows += [(1000 + i, " ".join(f"w{i}x{k}" + "#" * (k % 4 == 0) for k in range(60)), "de") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    measured = quality_rules.with_measures(quality_rules.measure_documents(docs, "lang"))
+    cutoffs = quality_rules.calibrate(measured.where("doc_id < 1000"))
+    assert {r.doc_id for r in quality_rules.judge(measured, cutoffs).where("kept").collect()} == set(range(250))
+
+
+def test_a_measure_without_cutoff_does_not_stop_the_others():
+    # A tenth of the good documents exceeds ten of the cutoffs for symbols.
+    exceeded = np.array([[10, 0, 0, 0], [0, 0, 0, 0]])
+    found = quality_rules.strictest_cutoffs(exceeded, np.array([100, 900]), 0.02, 0.05)
+    assert found == {"symbol_share": 0.4, "dup_line_share": 0.01, "repeat_word_share": 0.01, "mean_word_chars": 8.0}

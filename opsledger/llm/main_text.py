@@ -9,6 +9,7 @@ and the like, which vary too, are told by their element, role or class.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -42,8 +43,8 @@ _ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
 }
 CONTENT = frozenset({"article", "main"})
-ASIDE = frozenset("aside button dialog footer form head menu nav search select".split())
-ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+ASIDE = frozenset("aside button dialog footer head menu nav search select".split())
+ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 ASIDE_CLASS = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal|nav|navbar|navigation|newsletter"
     r"|notices?|pagination|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?![a-z])",
@@ -60,8 +61,8 @@ class Page:
     title: str = ""
     names: list[str] = field(default_factory=lambda: [""])
     parents: list[int] = field(default_factory=lambda: [-1])
-    # (tree node, text, share of linked characters, inside an article)
-    blocks: list[tuple[int, str, float, bool]] = field(default_factory=list)
+    # (tree node, text, share of linked characters, marks around its article or None outside of one)
+    blocks: list[tuple[int, str, float, int | None]] = field(default_factory=list)
 
     @property
     def tree(self) -> tuple[tuple[str, ...], tuple[int, ...]]:
@@ -71,19 +72,20 @@ class Page:
 def parse(html: str | None) -> Page:
     """Read a page leniently, as browsers do. A null page has no blocks."""
     page, html = Page(), html or ""
-    # Open block elements: (name, tree node, depth, set aside, inside an article).
-    stack = [("", 0, 0, False, False)]
+    # Open block elements: (name, tree node, depth, set aside for good, marks by class or form
+    # since the last article began, marks around that article or None).
+    stack = [("", 0, 0, False, 0, None)]
     text: list[str] = []
     linked = in_link = at = 0
 
     def flush() -> None:
         nonlocal linked
-        _, node, _, aside, inside = stack[-1]
-        if text and not aside:
+        _, node, _, aside, marks, article = stack[-1]
+        if text and not aside and not marks:
             joined = "".join(text)
             words = " ".join((unescape(joined) if "&" in joined else joined).split())
             if words:
-                page.blocks.append((node, words, linked / len(joined), inside))
+                page.blocks.append((node, words, linked / len(joined), article))
         text.clear()
         linked = 0
 
@@ -136,20 +138,25 @@ def _open(page: Page, stack: list, name: str, attributes: str) -> None:
                 break
             if stack[i][0] in container:
                 break
-    _, parent, depth, aside, inside = stack[-1]
+    _, parent, depth, aside, marks, article = stack[-1]
     values = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
     role = values.get("role", "").lower()
-    marked = f"{values.get('class', '')} {values.get('id', '')}".replace("_", "-")
-    inside = inside or name in CONTENT or role in CONTENT or values.get("itemprop") == "articleBody"
+    named = f"{values.get('class', '')} {values.get('id', '')}".replace("_", "-")
+    begins = name in CONTENT or role in CONTENT or values.get("itemprop") == "articleBody"
     whole_page = name in ("html", "body")
-    aside = aside or name in ASIDE or role in ASIDE_ROLES or (name == "header" and not inside)
-    aside = aside or bool(not whole_page and marked != " " and ASIDE_CLASS.search(marked))
-    if not aside:
+    marked = name == "form" or role == "form" or bool(not whole_page and named != " " and ASIDE_CLASS.search(named))
+    aside = aside or name in ASIDE or role in ASIDE_ROLES or (name == "header" and article is None and not begins)
+    if begins and not marked and not (marks and any(opened == "article" for opened, *_ in stack)):
+        # Layout classes and forms may enclose the whole page, so they do not reach into an
+        # article. Marks inside an article do: replies to it may be articles as well.
+        marks, article = 0, marks + (article or 0)
+    marks += marked
+    if not aside and not marks:
         page.names.append(name)
         page.parents.append(parent)
         if depth < MAX_DEPTH:
             parent, depth = len(page.names) - 1, depth + 1
-    stack.append((name, parent, depth, aside, inside))
+    stack.append((name, parent, depth, aside, marks, article))
 
 
 @lru_cache(maxsize=20_000)
@@ -302,6 +309,12 @@ def content(html: str | None, reference: str | None, constants: list[str] | None
         template = set(constants)
         named = zip(slots(page, reference), blocks, strict=True)
         blocks = [block for slot, block in named if f"{slot} {_hash(block[1])}" not in template]
-    if any(inside for *_, inside in page.blocks):
-        return "\n".join(text for _, text, _, inside in blocks if inside)
+    sizes = Counter()
+    for _, text, _, article in page.blocks:
+        if article is not None:
+            sizes[article] += len(text)
+    if sizes:
+        # Teasers and replies are articles too, but stand inside more marks than the page's own.
+        most = next(marks for marks in sorted(sizes) if 2 * sum(n for m, n in sizes.items() if m <= marks) >= sizes.total())
+        return "\n".join(text for _, text, _, article in blocks if article is not None and article <= most)
     return "\n".join(text for _, text, linked, _ in blocks if linked <= 0.5)

@@ -36,6 +36,14 @@ def test_repeated_article_does_not_become_template(spark):
     assert all("Printed many times" in r.text for r in found)
 
 
+@pytest.mark.parametrize("around", ["<div class='layout with-sidebar'>{}</div>", "<form id=page>{}</form>", "<form><div class=no-sidebar><div class='elementor-widget'>{}</div></div></form>"])
+def test_marks_around_the_page_do_not_hide_its_article(around):
+    side = "<div class=related><article>Another story</article></div><div class=sidebar>Side</div>"
+    article = "<article><p>The story itself is told here</p><div class=share>Share</div><form>Write to us</form><p>and ends</article>"
+    html = f"<body><nav><article>Menu</article></nav>{around.format(article + side)}"
+    assert main_text.content(html, None, None) == "The story itself is told here\nand ends"
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(1500, 16)).astype("f4")

@@ -248,8 +248,8 @@ def learn_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.6
 
     ``reference`` is the block tree to align with, ``constants`` the slots and texts that are
     template: those found on at least ``min_pages`` pages and ``min_share`` of the host's pages.
-    Pages with the same title count once, so an article that was published many times does not
-    become template. All pages count; pages without a host form one group.
+    Pages with the same title and blocks count once, so an article that was published many times
+    does not become template. All pages count; pages without a host form one group.
     """
     hosted = _by_host(pages)
 
@@ -266,15 +266,15 @@ def learn_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.6
             rows = []
             for host, html, reference in zip(*[batch.column(c).to_pylist() for c in ("host", "html", "reference")], strict=True):
                 page = parse(html)
-                titled = _hash(page.title or html or "")
-                rows += {(host, slot, _hash(block[1]), titled) for slot, block in zip(slots(page, reference), page.blocks, strict=True)}
+                copy = _hash("\n".join([page.title, *(block[1] for block in page.blocks)]))
+                rows += {(host, slot, _hash(block[1]), copy) for slot, block in zip(slots(page, reference), page.blocks, strict=True)}
             columns = list(zip(*rows, strict=True)) or [()] * 4
             types = (pa.string(), pa.string(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["host", "slot", "content", "title"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["host", "slot", "content", "copy"])
 
-    found = hosted.join(references, "host").select("host", "html", "reference").mapInArrow(places, "host string, slot string, content long, title long")
+    found = hosted.join(references, "host").select("host", "html", "reference").mapInArrow(places, "host string, slot string, content long, copy long")
     found = checkpointed(found.distinct())
-    of_host = found.groupBy("host").agg(F.count_distinct("title").alias("pages"))
+    of_host = found.groupBy("host").agg(F.count_distinct("copy").alias("pages"))
     constant = found.groupBy("host", "slot", "content").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     constant = constant.join(of_host, "host").where(F.col("n") >= min_share * F.col("pages"))
     # At most one text per slot can be on most pages, so the lists are as short as a page.

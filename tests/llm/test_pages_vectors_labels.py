@@ -36,6 +36,12 @@ def test_repeated_article_does_not_become_template(spark):
     assert all("Printed many times" in r.text for r in found)
 
 
+def test_pages_that_share_their_title_have_a_template(spark):
+    rows = [(i, f"http://one.example/{i}", f"<title>The site</title><div>Sign up today</div><div>Text {i}</div>") for i in range(12)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(12)}
+
+
 @pytest.mark.parametrize("around", ["<div class='layout with-sidebar'>{}</div>", "<form id=page>{}</form>", "<form><div class=no-sidebar><div class='elementor-widget'>{}</div></div></form>"])
 def test_marks_around_the_page_do_not_hide_its_article(around):
     side = "<div class=related><article>Another story</article></div><div class=sidebar>Side</div>"

@@ -21,7 +21,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop documents that have no text in a known language, and name the language of the rest."""
     found = language_id.predict(docs, language_id.train(docs), keep=docs.columns)
     known = found.where(F.col("lang_pred") != language_id.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

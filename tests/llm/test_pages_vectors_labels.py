@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from opsledger.llm import language_id, main_text, neighbours, toxicity
 
 
@@ -93,6 +94,13 @@ def test_language_on_held_out_texts(spark):
     assert len(found) == len(asked) and all(r.lang_pred == r.lang and 0 <= r.score <= 1 for r in found)
 
 
+def test_found_language_replaces_a_wrong_one(spark):
+    rows = [(t, lang, lang) for lang, letters in (("aa", "aeiourst"), ("bb", "zxkwqjvy")) for t in _texts(letters, 20, lang)]
+    rows += [(_texts("zxkwqjvy", 1, "wrong")[0], "aa", "bb"), (_texts("aeiourst", 1, "none")[0], None, "aa"), ("12 34", "aa", "dropped")]
+    found = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "text string, lang string, real string"), "").collect()
+    assert len(found) == 42 and all(r.lang == r.real for r in found)
+
+
 def test_toxicity_on_held_out_texts(spark):
     texts = [(i, t + (" blorfing" if i % 3 == 0 else " pleasant")) for i, t in enumerate(_texts("aeiourst", 600, 3))]
     docs = spark.createDataFrame([*texts, (900, None), (901, "")], "doc_id long, text string")

@@ -100,8 +100,10 @@ def disclosing_terms(
     entity = F.concat_ws(":", "span.kind", F.lower("span.value"))
     before = F.expr(f"substring(text, greatest(span.start - {NEAR}, 0) + 1, least(span.start, {NEAR}))")
     after = F.expr(f"substring(text, span.end + 1, {NEAR})")
-    # Words cut by the edge of the surroundings are left out.
-    near = F.concat(F.regexp_replace(before, r"^\S*", ""), F.lit(" | "), F.regexp_replace(after, r"\S*$", ""))
+    # Words cut by the edge of the surroundings are left out; the text's own first and last word are whole.
+    before = F.when(F.col("span.start") > NEAR, F.regexp_replace(before, r"^\S*", "")).otherwise(before)
+    after = F.when(F.length("text") - F.col("span.end") > NEAR, F.regexp_replace(after, r"\S*$", "")).otherwise(after)
+    near = F.concat(before, F.lit(" | "), after)
     terms = F.array_distinct(F.transform(F.regexp_extract_all(near, F.lit(TERM), F.lit(0)), F.lower))
     mentions = checkpointed(spans.select("doc_id", entity.alias("entity"), terms.alias("terms")))
     pairs = mentions.select("doc_id", "entity", F.xxhash64(F.array_sort("terms")).alias("context"), F.explode("terms").alias("term"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -185,6 +186,17 @@ def test_disclosing_terms(spark):
     assert not any("report" in t for t in terms.values()) and not any(terms[i] for i in range(10, 40))
 
 
+def test_first_and_last_word_of_a_text_can_disclose(spark):
+    # Made-up people, named only where a text begins or ends.
+    words = ["".join(p) for p in product("abcd", repeat=4)]
+    rows = [(i, f"Quillon: q@example.org {' '.join(words[i * 8 : i * 8 + 8])}") for i in range(6)]
+    rows += [(10 + i, f"{' '.join(words[80 + i * 8 : 88 + i * 8])} z@example.org Zebulon") for i in range(6)]
+    rows += [(20 + i, "another text without any name in it") for i in range(40)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    terms = {r.doc_id: {s.value for s in r.spans if s.rank > 3} for r in found}
+    assert all("Quillon" in terms[i] and "Zebulon" in terms[10 + i] for i in range(6))
+
+
 def test_near_copies_prove_no_disclosure(spark):
     rows = [(i, f"our zebulon keeps q@example.org for private letters {'abcd'[i % 4] * 5}") for i in range(20)] + [(30 + i, "plain text") for i in range(20)]
     found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -33,7 +33,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         end = np.array([end_id], encoder.dtype).tobytes()
         task, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [found + end for found in encoder.encode(batch.column("text").to_pylist())]
+            ids = [found + end for found in encoder.encode(batch.column("text"))]
             sizes = np.array([len(i) for i in ids], np.int64) // len(end)
             starts = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())

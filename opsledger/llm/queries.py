@@ -10,12 +10,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.llm import language_id, main_text, mixing, neighbours, packing, pii, quality_rules, simhash, token_files, toxicity
+from opsledger.llm import language_id, main_text, mixing, neighbours, packing, phrases, pii, quality_rules, simhash
+from opsledger.llm import token_alignment, token_files, toxicity, url_rules
 from opsledger.llm.common import checkpointed, id_bucket, read
 from opsledger.llm.tokens import default_tokenizer
 from opsledger.sources.sinks import shared_dir
 
 TOXIC_FROM = 0.7
+# Parts of the web that are listed as wanted or not.
+URL_RULES = [
+    url_rules.UrlRule("allow", "org", "/"),
+    url_rules.UrlRule("block", "example.org", "/es/"),
+    url_rules.UrlRule("block", "example.org", "/en/1"),
+    url_rules.UrlRule("allow", "com", "/fr/"),
+    url_rules.UrlRule("block", "com", "/de/"),
+]
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +104,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest id of its group of near-duplicates."""
     found = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle=3, radius=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most telling phrases of each language."""
+    return phrases.collocations(read(spark, data_dir, "documents"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in every document."""
+    docs = read(spark, data_dir, "documents")
+    return token_alignment.align_corpus(docs, default_tokenizer(), token_alignment.default_pieces())
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take the page at each address."""
+    return url_rules.judge_urls(read(spark, data_dir, "pages"), URL_RULES)

@@ -117,7 +117,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             if writer is None and len(batch):
                 name = f"part-{part:06d}.tokens.zst"
                 writer = TokenFileWriter(folder, name)
-            texts = encoder.encode(batch.column("text").to_pylist())
+            texts = encoder.encode(batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                 with_end = np.append(np.frombuffer(ids, encoder.dtype), end)
                 writer.append(doc_id, with_end)

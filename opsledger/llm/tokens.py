@@ -3,23 +3,29 @@
 Such a tokenizer always starts a new piece at a single space or line end that stands between
 visible characters. So a text with no other white space can be cut there and each distinct
 word encoded once, which is several times faster than encoding running text and gives the
-same ids. Other texts are encoded as they are.
+same ids. Arrow cuts the texts and numbers their words. Other texts are encoded as they are.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Words remembered per Python worker before the memory is started afresh, and the longest
-# word that is remembered.
+# Words remembered per Python worker, and the longest word that is remembered.
 MEMORY_WORDS = 1_000_000
 MEMORY_CHARS = 48
-# Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 2_000_000
+# Texts are encoded in groups of about this many bytes.
+GROUP_BYTES = 8_000_000
+# White space other than one space or line end between visible characters.
+IRREGULAR_SPACE = (
+    r"\A[ \n]|[ \n]\z|[ \n][ \n]|[\t\x0B-\r\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
 
 
 def default_tokenizer() -> str:
@@ -33,6 +39,44 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+class WordMemory:
+    """What ``learn`` returns for each word of a list, remembered for short words.
+
+    When half of ``size`` words are held, they become the older half; words that are asked for
+    again move to the newer one, and the rest is forgotten when that half is full.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], Iterable[Any]], size: int = MEMORY_WORDS):
+        self.learn, self.half = learn, size // 2
+        self.newer: dict[str, Any] = {}
+        self.older: dict[str, Any] = {}
+
+    def look_up(self, words: list[str]) -> list[Any]:
+        """The values of distinct words, in order."""
+        values = list(map(self.newer.get, words))
+        absent = [i for i, v in enumerate(values) if v is None]
+        for i in absent:
+            values[i] = self.older.get(words[i])
+        new = [i for i in absent if values[i] is None]
+        for i, value in zip(new, self.learn([words[i] for i in new]), strict=True):
+            values[i] = value
+        if len(self.newer) + len(absent) > self.half:
+            self.older, self.newer = self.newer, {}
+        self.newer.update((words[i], values[i]) for i in absent if len(words[i]) <= MEMORY_CHARS)
+        return values
+
+
+def grouped(texts: pa.Array, size: int = GROUP_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of a string array, each of about ``size`` bytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts.slice(at, end - at)
+        at = end
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned integers of type ``dtype``, without special
     tokens. Missing and empty texts have no ids."""
@@ -43,49 +87,44 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         # The narrowest of 16 and 32 bits that holds every id.
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.width = np.dtype(self.dtype).itemsize
         (self.line_end,) = self._ids("\n")
         # Ids by word. A word that began a line has a leading line end, others followed a space.
-        self.memory: dict[str, bytes] = {}
+        self.memory = WordMemory(self._learn)
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array | list[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order."""
-        group: list[str] = []
-        size = 0
-        for text in texts:
-            group.append(text or "")
-            size += len(group[-1])
-            if size >= GROUP_CHARS:
-                yield from self._encode_group(group)
-                group, size = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        for group in grouped(texts):
+            yield from self._encode_group(pc.fill_null(group, ""))
+
+    def _encode_group(self, texts: pa.Array) -> Iterator[bytes]:
+        whole = pc.or_(pc.equal(texts, ""), pc.match_substring_regex(texts, IRREGULAR_SPACE))
         # A line end put before the text makes its first word like any other; its id is dropped.
-        cut = [
-            f"\n{text}".replace("\n", " \n")[1:].split(" ") if text and " ".join(text.split()) == text.replace("\n", " ") else None
-            for text in texts
-        ]
-        words = set().union(*[c for c in cut if c])
-        if len(self.memory) + len(words) > MEMORY_WORDS:
-            self.memory.clear()
-        new = list(words.difference(self.memory))
-        self._learn(new)
-        of, width = self.memory.__getitem__, np.dtype(self.dtype).itemsize
-        for text, pieces in zip(texts, cut, strict=True):
-            yield b"".join(map(of, pieces))[width:] if pieces else self._ids(text).tobytes()
-        for word in new:
-            if len(word) > MEMORY_CHARS:
-                del self.memory[word]
-
-    def _learn(self, words: list[str]) -> None:
+        lines = pc.binary_join_element_wise("", pc.replace_substring(texts.filter(pc.invert(whole)), "\n", " \n"), "\n")
+        cut = pc.split_pattern(lines, " ")
+        words = cut.flatten().dictionary_encode()
+        learned = pa.array(self.memory.look_up(words.dictionary.to_pylist()), pa.large_binary())
+        ids = learned.take(words.indices)
+        _, starts, data = ids.buffers()
+        starts = np.frombuffer(starts, np.int64, len(ids) + 1) if len(ids) else np.zeros(1, np.int64)
+        ends = starts[np.cumsum(pc.list_value_length(cut).to_numpy())].tolist()
+        data, start, nth = memoryview(data or b""), 0, 0
+        for i, irregular in enumerate(whole.to_pylist()):
+            if irregular:
+                yield self._ids(texts[i].as_py()).tobytes()
+            else:
+                yield bytes(data[start + self.width : ends[nth]])
+                start, nth = ends[nth], nth + 1
+
+    def _learn(self, words: list[str]) -> Iterator[bytes]:
         """Encode the words as lines of one text and part their ids at the line ends."""
         ids = self._ids("".join([w if w[:1] == "\n" else f"\n {w}" for w in words]))
         data, width = ids.tobytes(), ids.itemsize
         starts = (np.flatnonzero(ids == self.line_end) * width).tolist()
         ends = [*starts[1:], len(data)]
-        self.memory.update(
-            (w, data[a if w[:1] == "\n" else a + width : b]) for w, a, b in zip(words, starts, ends, strict=bool(words))
-        )
+        for word, a, b in zip(words, starts, ends, strict=bool(words)):
+            yield data[a if word[:1] == "\n" else a + width : b]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)

@@ -81,7 +81,7 @@ def test_rules_equal_plain_support_counts(spark):
 def test_parts_that_always_stand_together_count_as_one(spark):
     long = "/".join(f"part{i}" for i in range(60))
     listed = [f"https://s.example.org/es/{long}"] * 3 + [f"https://s{i}.example.org/es/{long}" for i in range(20)]
-    assert _verdicts(spark, [*listed, f"https://x.net/es/{long}"], min_count=10)[-1][-1] == "block"
+    assert _verdicts(spark, [*listed, f"https://x.example.net/es/{long}"], min_count=10)[-1][-1] == "block"
 
 
 def test_empty_table(spark):

@@ -13,9 +13,9 @@ from __future__ import annotations
 import hashlib
 import os
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.llm.common import checkpointed
-from opsledger.llm.tokens import IRREGULAR_SPACE, WordMemory, grouped
+from opsledger.llm.tokens import IRREGULAR_SPACE, grouped
 
-# Words remembered per Python worker.
+# Words remembered per Python worker, and the longest word that is remembered.
 MEMORY_WORDS = 400_000
+MEMORY_CHARS = 48
 # Pair counts are sent to every task up to this many pairs, and joined by a shuffle beyond it.
 MAX_PAIRS_SENT = 4_000_000
 
@@ -75,6 +76,33 @@ def overlaps(a: Sequence[int], b: Sequence[int], group: tuple[int, int, int, int
         i, j = i + (a[i] == end), j + (b[j] == end)
 
 
+class WordMemory:
+    """What ``learn`` returns for each word of a list, remembered for short words.
+
+    When half of ``size`` words are held, they become the older half; words that are asked for
+    again move to the newer one, and the rest is forgotten when that half is full.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], Iterable[Any]], size: int = MEMORY_WORDS):
+        self.learn, self.half = learn, size // 2
+        self.newer: dict[str, Any] = {}
+        self.older: dict[str, Any] = {}
+
+    def look_up(self, words: list[str]) -> list[Any]:
+        """The values of distinct words, in order."""
+        values = list(map(self.newer.get, words))
+        absent = [i for i, v in enumerate(values) if v is None]
+        for i in absent:
+            values[i] = self.older.get(words[i])
+        new = [i for i in absent if values[i] is None]
+        for i, value in zip(new, self.learn([words[i] for i in new]), strict=True):
+            values[i] = value
+        if len(self.newer) + len(absent) > self.half:
+            self.older, self.newer = self.newer, {}
+        self.newer.update((words[i], values[i]) for i in absent if len(words[i]) <= MEMORY_CHARS)
+        return values
+
+
 class Aligned(NamedTuple):
     """Alignment of a word: its groups as text, its linked id pairs, and its counts."""
 

@@ -9,19 +9,19 @@ same ids. Arrow cuts the texts and numbers their words. Other texts are encoded
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words remembered per Python worker, and the longest word that is remembered.
-MEMORY_WORDS = 1_000_000
-MEMORY_CHARS = 48
+# Distinct words that are encoded in one call.
+WORDS_AT_ONCE = 100_000
 # Texts are encoded in groups of about this many bytes.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 48_000_000
+# Marks that never share a token with a letter before them.
+CLOSING = ".,;:!?"
 # White space other than one space or line end between visible characters.
 IRREGULAR_SPACE = (
     r"\A[ \n]|[ \n]\z|[ \n][ \n]|[\t\x0B-\r\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -39,33 +39,6 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-class WordMemory:
-    """What ``learn`` returns for each word of a list, remembered for short words.
-
-    When half of ``size`` words are held, they become the older half; words that are asked for
-    again move to the newer one, and the rest is forgotten when that half is full.
-    """
-
-    def __init__(self, learn: Callable[[list[str]], Iterable[Any]], size: int = MEMORY_WORDS):
-        self.learn, self.half = learn, size // 2
-        self.newer: dict[str, Any] = {}
-        self.older: dict[str, Any] = {}
-
-    def look_up(self, words: list[str]) -> list[Any]:
-        """The values of distinct words, in order."""
-        values = list(map(self.newer.get, words))
-        absent = [i for i, v in enumerate(values) if v is None]
-        for i in absent:
-            values[i] = self.older.get(words[i])
-        new = [i for i in absent if values[i] is None]
-        for i, value in zip(new, self.learn([words[i] for i in new]), strict=True):
-            values[i] = value
-        if len(self.newer) + len(absent) > self.half:
-            self.older, self.newer = self.newer, {}
-        self.newer.update((words[i], values[i]) for i in absent if len(words[i]) <= MEMORY_CHARS)
-        return values
-
-
 def grouped(texts: pa.Array, size: int = GROUP_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of a string array, each of about ``size`` bytes."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
@@ -88,9 +61,10 @@ class WordEncoder:
         # The narrowest of 16 and 32 bits that holds every id.
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.width = np.dtype(self.dtype).itemsize
-        (self.line_end,) = self._ids("\n")
-        # Ids by word. A word that began a line has a leading line end, others followed a space.
-        self.memory = WordMemory(self._learn)
+        # Spaces and line ends are spelled with the characters 256 further on.
+        self.starts_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.starts_word[[i for token, i in self.tokenizer.get_vocab().items() if token[0] in "\u0120\u010a"]] = True
+        self.closing = pa.array([self._ids(mark).tobytes() for mark in ("", *CLOSING)], pa.large_binary())
 
     def encode(self, texts: pa.Array | list[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order."""
@@ -104,8 +78,7 @@ class WordEncoder:
         lines = pc.binary_join_element_wise("", pc.replace_substring(texts.filter(pc.invert(whole)), "\n", " \n"), "\n")
         cut = pc.split_pattern(lines, " ")
         words = cut.flatten().dictionary_encode()
-        learned = pa.array(self.memory.look_up(words.dictionary.to_pylist()), pa.large_binary())
-        ids = learned.take(words.indices)
+        ids = self._encode_words(words.dictionary).take(words.indices)
         _, starts, data = ids.buffers()
         starts = np.frombuffer(starts, np.int64, len(ids) + 1) if len(ids) else np.zeros(1, np.int64)
         ends = starts[np.cumsum(pc.list_value_length(cut).to_numpy())].tolist()
@@ -117,14 +90,25 @@ class WordEncoder:
                 yield bytes(data[start + self.width : ends[nth]])
                 start, nth = ends[nth], nth + 1
 
-    def _learn(self, words: list[str]) -> Iterator[bytes]:
-        """Encode the words as lines of one text and part their ids at the line ends."""
-        ids = self._ids("".join([w if w[:1] == "\n" else f"\n {w}" for w in words]))
-        data, width = ids.tobytes(), ids.itemsize
-        starts = (np.flatnonzero(ids == self.line_end) * width).tolist()
-        ends = [*starts[1:], len(data)]
-        for word, a, b in zip(words, starts, ends, strict=bool(words)):
-            yield data[a if word[:1] == "\n" else a + width : b]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words that follow a space, or begin with the line end that they
+        follow. A closing mark after a Latin letter is a token of its own, so such words are
+        encoded without it."""
+        stems = pc.replace_substring_regex(words, rf"([A-Za-z\x{{C0}}-\x{{21F}}])[{CLOSING}]\z", r"\1")
+        marks = pc.fill_null(pc.index_in(pc.utf8_slice_codeunits(words, -1), pa.array(list(CLOSING))), -1).to_numpy() + 1
+        marks[pc.equal(stems, words).to_numpy(zero_copy_only=False)] = 0
+        distinct = stems.dictionary_encode()
+        parts = [self._encode_stems(distinct.dictionary.slice(i, WORDS_AT_ONCE)) for i in range(0, len(distinct.dictionary), WORDS_AT_ONCE)]
+        ids = pa.concat_arrays(parts) if parts else pa.array([], pa.large_binary())
+        return pc.binary_join_element_wise(ids.take(distinct.indices), self.closing.take(pa.array(marks)), pa.scalar(b"", pa.large_binary()))
+
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
+        """Encode the words as one text and part their ids at spaces and line ends."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(stems)], stems), " ")[0].as_py()
+        ids = self._ids(f" {joined}".replace(" \n", "\n"))
+        starts = np.append(np.flatnonzero(self.starts_word[ids]), len(ids)) * self.width
+        buffers = [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(ids.tobytes())]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(stems), buffers)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)

@@ -12,10 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +26,9 @@ from pyspark.sql import functions as F
 from opsledger.llm.common import checkpointed
 from opsledger.llm.tokens import IRREGULAR_SPACE, grouped
 
-# Words remembered per Python worker, and the longest word that is remembered.
-MEMORY_WORDS = 400_000
-MEMORY_CHARS = 48
+# Distinct words that are encoded in one call, and bytes of text that are aligned together.
+WORDS_AT_ONCE = 20_000
+GROUP_BYTES = 32_000_000
 # Pair counts are sent to every task up to this many pairs, and joined by a shuffle beyond it.
 MAX_PAIRS_SENT = 4_000_000
 
@@ -41,77 +40,70 @@ def default_pieces() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _middle_cut(a: Sequence[int], b: Sequence[int], a0: int, a1: int, b0: int, b1: int) -> tuple[int, int] | None:
-    """The shared end nearest to the middle of a[a0:a1], other than the last one."""
-    middle = (a0 + a1 - 1) // 2
-    for distance in range(a1 - a0):
-        for i in {middle - distance, middle + distance}:
-            if a0 <= i < a1 - 1:
-                j = bisect_left(b, a[i], b0, b1 - 1)
-                if j < b1 - 1 and b[j] == a[i]:
-                    return i + 1, j + 1
-    return None
-
-
-def align(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int, int, int]]:
-    """Groups (a0, a1, b0, b1) between shared cuts, for the ascending end offsets of two
-    tokenizations of one text. Both end at the same offset."""
-    groups, open_intervals = [], [(0, len(a), 0, len(b))]
-    while open_intervals:
-        a0, a1, b0, b1 = open_intervals.pop()
-        cut = _middle_cut(a, b, a0, a1, b0, b1)
-        if cut is None:
-            groups.append((a0, a1, b0, b1))
-        else:
-            open_intervals += [(cut[0], a1, cut[1], b1), (a0, cut[0], b0, cut[1])]
-    return groups
-
-
-def overlaps(a: Sequence[int], b: Sequence[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
-    """Positions of the tokens in a group whose bytes overlap."""
-    i, a1, j, b1 = group
-    while i < a1 and j < b1:
-        yield i, j
-        end = min(a[i], b[j])
-        i, j = i + (a[i] == end), j + (b[j] == end)
-
-
-class WordMemory:
-    """What ``learn`` returns for each word of a list, remembered for short words.
-
-    When half of ``size`` words are held, they become the older half; words that are asked for
-    again move to the newer one, and the rest is forgotten when that half is full.
-    """
+def shared_cuts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where both tokenizations of a text have an end, as token counts of each from the start.
 
-    def __init__(self, learn: Callable[[list[str]], Iterable[Any]], size: int = MEMORY_WORDS):
-        self.learn, self.half = learn, size // 2
-        self.newer: dict[str, Any] = {}
-        self.older: dict[str, Any] = {}
-
-    def look_up(self, words: list[str]) -> list[Any]:
-        """The values of distinct words, in order."""
-        values = list(map(self.newer.get, words))
-        absent = [i for i, v in enumerate(values) if v is None]
-        for i in absent:
-            values[i] = self.older.get(words[i])
-        new = [i for i in absent if values[i] is None]
-        for i, value in zip(new, self.learn([words[i] for i in new]), strict=True):
-            values[i] = value
-        if len(self.newer) + len(absent) > self.half:
-            self.older, self.newer = self.newer, {}
-        self.newer.update((words[i], values[i]) for i in absent if len(words[i]) <= MEMORY_CHARS)
-        return values
+    ``a`` and ``b`` are ascending end offsets with the same last one. All intervals of a level
+    are cut at once, each at the shared end nearest to the middle of its ``a`` tokens.
+    """
+    first, last = np.array([0]), np.array([len(a) - 1])  # Tokens of the open intervals.
+    cuts = [last]
+    while len(first):
+        middle, cut, looking, distance = (first + last) // 2, np.full(len(first), -1), np.flatnonzero(first < last), 0
+        while len(looking):
+            for i in (middle[looking] - distance, middle[looking] + distance):
+                inside = (i >= first[looking]) & (i < last[looking])
+                end = a[np.where(inside, i, 0)]
+                shared = inside & (b[np.searchsorted(b, end)] == end)
+                cut[looking[shared]] = i[shared]
+            distance += 1
+            looking = looking[(cut[looking] < 0) & (distance <= last[looking] - middle[looking])]
+        found = cut >= 0  # An interval without a shared end is a group.
+        first, last = np.concatenate([first[found], cut[found] + 1]), np.concatenate([cut[found], last[found]])
+        cuts.append(cut[found])
+    of_a = np.sort(np.concatenate(cuts))
+    return of_a + 1, np.searchsorted(b, a[of_a]) + 1
 
 
 class Aligned(NamedTuple):
-    """Alignment of a word: its groups as text, its linked id pairs, and its counts."""
+    """Alignment of a text: its groups as text, its linked id pairs, and its counts."""
 
     groups: bytes
     links: bytes
     n_a: int
     n_b: int
     n_groups: int
-    odd: int  # 1 if the tokens of either side don't spell the word
+    odd: int  # How many words the tokens of either side don't spell.
+
+
+NOTHING = Aligned(b"", b"", 0, 0, 0, 0)
+
+
+class Words(NamedTuple):
+    """The same for many words: Arrow arrays of the first two, and a line of counts each."""
+
+    groups: pa.Array
+    links: pa.Array
+    counts: np.ndarray
+
+    def text(self, indices: pa.Array, ends: np.ndarray) -> list[Aligned]:
+        """The alignments of texts made of the words at ``indices``, up to each of ``ends``."""
+        sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.counts[indices.to_numpy()], axis=0)])[ends]
+        joined = [_joined(values.take(indices), ends) for values in (self.groups, self.links)]
+        return [Aligned(*x) for x in zip(*joined, *np.diff(sums, axis=0).T.tolist(), strict=True)]
+
+
+def _joined(values: pa.Array, ends: np.ndarray) -> list[memoryview]:
+    """Binary values joined between successive ``ends``."""
+    _, starts, data = values.buffers()
+    at = np.frombuffer(starts, np.int64, len(values) + 1)[ends].tolist() if len(values) else [0] * len(ends)
+    data = memoryview(data or b"")
+    return [data[a:b] for a, b in zip(at, at[1:], strict=False)]
+
+
+def _binary(data: bytes | pa.Buffer, ends: np.ndarray) -> pa.Array:
+    """``data`` cut at ``ends``, the first of which is where it starts."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
 
 
 class Aligner:
@@ -128,76 +120,85 @@ class Aligner:
         # Byte-level vocabularies spell printable bytes as themselves and the others, in
         # order, as the characters from 256 on.
         alphabet = set(ByteLevel.alphabet())
-        printable = [b for b in range(256) if chr(b) in alphabet]
         others = [b for b in range(256) if chr(b) not in alphabet]
-        spelled = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        self.a_bytes = {i: bytes(spelled.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
-        self.b_bytes = [
-            bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
-        ]
-        self.memory = WordMemory(self._align_words, MEMORY_WORDS)
-
-    def _align_words(self, words: list[str]) -> Iterator[Aligned]:
+        spelled = {c: ord(c) for c in alphabet if ord(c) < 256} | {chr(256 + i): b for i, b in enumerate(others)}
+        vocabulary = sorted((i, token) for token, i in self.a.get_vocab().items())
+        self.a_bytes = pa.array([bytes(spelled.get(c, 0) for c in token) for _, token in vocabulary], pa.large_binary())
+        self.b_bytes = pa.array(
+            [
+                bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
+                for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
+            ],
+            pa.large_binary(),
+        )
+        self.decimals = pa.array([str(i).encode() for i in range(max(len(self.a_bytes), len(self.b_bytes)))], pa.large_binary())
+
+    def _align(self, text: str, word_ends: np.ndarray) -> Words | None:
+        """Align a text that begins with a space, which ``word_ends`` cuts where no token
+        crosses; None if the tokens of either side don't spell it."""
+        ids, ends = [], []
+        encoded = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.b.encode(text[1:], num_threads=1)
+        for tokens, spelling in zip(encoded, (self.a_bytes, self.b_bytes), strict=True):
+            spelled = spelling.take(pa.array(tokens, pa.int32()))
+            if not tokens or spelled.buffers()[2].to_pybytes() != text.encode():
+                return None
+            ids.append(np.array(tokens))
+            ends.append(np.frombuffer(spelled.buffers()[1], np.int64, len(spelled) + 1)[1:])
+        a, b = ends
+        cuts = shared_cuts(a, b)
+
+        # Groups as text: the ids of a, a bar, those of b, and a semicolon.
+        group_of = [np.repeat(np.arange(len(c)), np.diff(c, prepend=0)) for c in cuts]
+        order = np.argsort(np.concatenate([2 * group_of[0], 2 * group_of[1] + 1]), kind="stable")
+        marks = np.zeros(len(order), np.int64)
+        marks[cuts[0] - 1], marks[len(a) + cuts[1] - 1] = 1, 2
+        marks = pa.array([b",", b"|", b";"], pa.large_binary()).take(pa.array(marks[order]))
+        written = pc.binary_join_element_wise(self.decimals.take(pa.array(np.concatenate(ids)[order])), marks, pa.scalar(b"", pa.large_binary()))
+
+        # Between successive ends of either side lie the bytes that one token of each shares.
+        either = np.sort(np.concatenate([a, b[a[np.searchsorted(a, b)] != b]]))
+        links = ids[0][np.searchsorted(a, either)] << 32 | ids[1][np.searchsorted(b, either)]
+
+        at = [np.append(0, np.searchsorted(x, word_ends) + 1) for x in (a, b, a[cuts[0] - 1], either)]
+        starts = np.frombuffer(written.buffers()[1], np.int64, len(written) + 1)
+        counts = np.stack([*(np.diff(x) for x in at[:3]), np.zeros(len(word_ends), np.int64)], axis=1)
+        return Words(_binary(written.buffers()[2], starts[at[0] + at[1]]), _binary(links.astype("<i8").tobytes(), at[3] * 8), counts)
+
+    def _align_words(self, words: pa.Array) -> list[Words]:
         """Align words that follow a space, or begin with the line end that they follow."""
-        lines = [word[:1] == "\n" for word in words]
-        a = self.a.encode_batch_fast([w if line else f" {w}" for w, line in zip(words, lines, strict=True)], add_special_tokens=False)
-        b = self.b.encode(words, num_threads=1) if words else []
-        for word, line, a_tokens, b_ids in zip(words, lines, a, b, strict=True):
-            # The space that is always put first is a piece of its own before a line end.
-            yield self._align_ids((word if line else f" {word}").encode(), a_tokens.ids, b_ids[1:] if line else b_ids)
-
-    def align_text(self, text: str) -> Aligned:
-        """Align a whole text with a space before it."""
-        a = self.a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
-        return self._align_ids(f" {text}".encode(), a, self.b.encode(text, num_threads=1))
-
-    def _align_ids(self, text: bytes, a: list[int], b: list[int]) -> Aligned:
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
-            return Aligned(b"", b"", 0, 0, 0, 1)
-        a_ends, b_ends = np.cumsum(list(map(len, a_bytes))).tolist(), np.cumsum(list(map(len, b_bytes))).tolist()
-        groups = align(a_ends, b_ends)
-        spelled = "".join([f"{','.join(map(str, a[g[0] : g[1]]))}|{','.join(map(str, b[g[2] : g[3]]))};" for g in groups])
-        links = [a[i] << 32 | b[j] for g in groups for i, j in overlaps(a_ends, b_ends, g)]
-        return Aligned(spelled.encode(), np.array(links, "<u8").tobytes(), len(a), len(b), len(groups), 0)
+        # A word put first keeps the space before the text away from line ends.
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        line_end = pc.starts_with(words, "\n").to_numpy(zero_copy_only=False)
+        ends = np.cumsum(np.append(2, pc.binary_length(words).to_numpy() + ~line_end))
+        found = self._align(f" x {joined}".replace(" \n", "\n"), ends)
+        if found:
+            return [Words(found.groups.slice(1), found.links.slice(1), found.counts[1:])]
+        if len(words) == 1:
+            nothing = _binary(b"", np.zeros(2))
+            return [Words(nothing, nothing, np.array([[0, 0, 0, 1]]))]
+        half = len(words) // 2
+        return self._align_words(words.slice(0, half)) + self._align_words(words.slice(half))
 
     def align_texts(self, texts: pa.Array) -> Iterator[Aligned]:
         """The alignment of each text with a space before it. Missing and empty texts, and
         those whose tokens don't spell them, have no tokens."""
-        for group in grouped(texts):
-            yield from self._align_group(pc.fill_null(group, ""))
-
-    def _align_group(self, texts: pa.Array) -> Iterator[Aligned]:
+        texts = pc.fill_null(texts, "")
         whole = pc.or_(pc.equal(texts, ""), pc.match_substring_regex(texts, IRREGULAR_SPACE))
         cut = pc.split_pattern(pc.replace_substring(texts.filter(pc.invert(whole)), "\n", " \n"), " ")
         words = cut.flatten().dictionary_encode()
-        known = self.memory.look_up(words.dictionary.to_pylist())
-        ends = np.append(0, np.cumsum(pc.list_value_length(cut).to_numpy()))
-        counts = np.array([word[2:] for word in known], np.int64).reshape(-1, 4)[words.indices.to_numpy()]
-        sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(counts, axis=0)])[ends]
-        groups, links = [_joined([word[i] for word in known], words.indices, ends) for i in (0, 1)]
-        nth = 0
+        parts = [w for i in range(0, len(words.dictionary), WORDS_AT_ONCE) for w in self._align_words(words.dictionary.slice(i, WORDS_AT_ONCE))]
+        regular = iter(())
+        if parts:
+            groups, links, counts = zip(*parts, strict=True)
+            ends = np.append(0, np.cumsum(pc.list_value_length(cut).to_numpy()))
+            regular = iter(Words(pa.concat_arrays(groups), pa.concat_arrays(links), np.concatenate(counts)).text(words.indices, ends))
         for i, irregular in enumerate(whole.to_pylist()):
-            if irregular:
-                text = texts[i].as_py()
-                found = self.align_text(text) if text else NOTHING
-            else:
-                found = Aligned(groups[nth], links[nth], *(sums[nth + 1] - sums[nth]).tolist())
-                nth += 1
+            found = self._align_whole(texts[i].as_py()) if irregular else next(regular)
             yield NOTHING if found.odd else found
 
-
-NOTHING = Aligned(b"", b"", 0, 0, 0, 0)
-
-
-def _joined(values: list[bytes], indices: pa.Array, ends: np.ndarray) -> list[memoryview]:
-    """The values at ``indices``, joined between successive ``ends``."""
-    taken = pa.array(values, pa.large_binary()).take(indices)
-    _, starts, data = taken.buffers()
-    at = np.frombuffer(starts, np.int64, len(taken) + 1)[ends].tolist() if len(taken) else [0] * len(ends)
-    data = memoryview(data or b"")
-    return [data[a:b] for a, b in zip(at, at[1:], strict=False)]
+    def _align_whole(self, text: str) -> Aligned:
+        found = self._align(f" {text}", np.array([len(text.encode()) + 1])) if text else None
+        return found.text(pa.array([0]), np.array([0, 1]))[0] if found else NOTHING
 
 
 @lru_cache(maxsize=1)
@@ -219,7 +220,7 @@ def align_documents(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataF
         aligner, row = _aligner(bytes_path, pieces_path), TaskContext.get().partitionId() << 33
         for batch in batches:
             at = 0
-            for texts in grouped(batch.column("text")):
+            for texts in grouped(batch.column("text"), GROUP_BYTES):
                 found = list(aligner.align_texts(texts))
                 sums = np.array([[f.n_a, f.n_b, f.n_groups, len(f.links) // 8] for f in found], np.int64).T
                 checksums = [hashlib.sha256(f.groups[:-1]).hexdigest() if f.n_a else "" for f in found]

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from opsledger.llm import token_alignment
@@ -37,7 +38,7 @@ def _plain_alignment(aligner, text):
     a = aligner.a.encode(f" {text}", add_special_tokens=False).ids
     b = aligner.b.encode(text)
     sides = []
-    for ids, spell in ((a, aligner.a_bytes), (b, aligner.b_bytes)):
+    for ids, spell in ((a, aligner.a_bytes.to_pylist()), (b, aligner.b_bytes.to_pylist())):
         end, tokens = 0, []
         for i in ids:
             tokens.append((i, end, end + len(spell[i])))
@@ -86,10 +87,13 @@ def test_equals_whole_encodings(spark, max_pairs_sent):
     assert sorted(map(tuple, scored.select(columns).collect())) == _plain_rows(texts)
 
 
-def test_intervals_without_a_shared_cut_are_groups():
-    a, b = [2, 4, 6, 8, 10, 20], [1, 3, 6, 9, 11, 20]
-    assert token_alignment.align(a, b) == [(0, 3, 0, 3), (3, 6, 3, 6)]
-    assert token_alignment.align([5], [1, 2, 5]) == [(0, 1, 0, 3)]
+def test_shared_cuts():
+    rng = np.random.default_rng(2)
+    for size in (1, 2, 5, 60, 400):
+        for share in (0.02, 0.3, 0.9):
+            a, b = [np.append(np.flatnonzero(rng.random(size) < share), size) for _ in range(2)]
+            of_a, of_b = token_alignment.shared_cuts(a, b)
+            assert a[of_a - 1].tolist() == b[of_b - 1].tolist() == np.intersect1d(a, b).tolist()
 
 
 def test_empty_table_and_null_ids(spark):

@@ -40,6 +40,7 @@ from opsledger.operators.weekly import weekly_report_base
 from opsledger.plans.common import inputs
 from opsledger.sources.sinks import (
     ensure_checkpoint_dir,
+    replace_folder,
     replace_table,
     save_named_table,
     save_view,
@@ -230,17 +231,22 @@ def publish_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Build the weekly management report and write each section as its own dataset.
 
     The two fact tables are checkpointed once, so every section describes the same input
-    even if the raw tables change while the report is written.
+    even if the raw tables change while the report is written. The report is replaced as a
+    whole: readers never see sections of two reports.
     """
     t = inputs(spark, data_dir)
     root = f"{output_root(spark, out_dir)}/report"
     ensure_checkpoint_dir(spark)
     weekly = weekly_rollup(ops_ingest(t.weekly_ops, t.ops_units)).checkpoint(eager=True)
     product = product_rollup(category_ingest(t.category_ops)).checkpoint(eager=True)
-    written = {
-        name: _publish(df, f"{root}/{name}")
-        for name, df in report_sections(weekly, product).items()
-    }
+    sections = report_sections(weekly, product)
+
+    def write(folder: str) -> None:
+        for name, df in sections.items():
+            df.write.parquet(f"{folder}/{name}")
+
+    replace_folder(spark, root, write)
+    written = {name: read_partitioned(spark, f"{root}/{name}", df.schema) for name, df in sections.items()}
     return _counts(spark, "section", written)
 
 

@@ -1,14 +1,21 @@
 """Writers: replace a dataset in full, export CSV, save named tables, register views.
 
-Replacing a dataset deletes its old files, so the writers refuse to replace a folder that is
-neither a finished Spark dataset (it has a ``_SUCCESS`` marker) nor one that they began
-themselves. Before the first write they leave an empty marker file beside the folder; it lets
-a rerun replace what a stopped job left behind. That keeps a mistyped path from wiping
-unrelated data.
+A new version is written beside the old one and takes its place when it is complete, so a job
+that stops midway leaves the old version as it was. Nothing is deleted: the version that was
+replaced stays as ``_<name>.replaced-<time>-<run>`` in the same folder, until whoever owns the
+folder removes it.
+
+The writers refuse to replace a folder that is neither a finished Spark dataset (it has a
+``_SUCCESS`` marker) nor one that they began themselves, for which they leave an empty marker
+file beside the folder. That keeps a mistyped path from moving unrelated data.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,30 +49,48 @@ def _check_replaceable(spark: SparkSession, path: str) -> None:
         raise UnsafeOverwrite(f"{path} holds files that were not written as a Spark dataset")
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder, then put that in the place of ``path``.
+
+    Between two renames at the end there is a moment without a folder at ``path``. A failure
+    there puts the old version back.
+    """
+    _check_replaceable(spark, path)
+    fs, target = _fs(spark, path)
+    hadoop_path, parent, name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, target.getParent(), target.getName()
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    new, old = hadoop_path(parent, f"_{name}.new-{run}"), hadoop_path(parent, f"_{name}.replaced-{run}")
+    try:
+        write(new.toString())
+    except BaseException:
+        fs.delete(new, True)
+        raise
+    replaces = fs.exists(target)
+    if replaces and not fs.rename(target, old):
+        raise OSError(f"{path} could not be moved aside; the new version is in {new.toString()}")
+    if not fs.rename(new, target):
+        if replaces:
+            fs.rename(old, target)
+        raise OSError(f"the new version of {path} could not be put in place; it is in {new.toString()}")
+    return path
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet at ``path``, replacing the previous version in full."""
-    _check_replaceable(df.sparkSession, path)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    return replace_folder(df.sparkSession, path, lambda folder: df.write.partitionBy(*partition_by or []).parquet(folder))
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Export ``df`` as CSV with a header row and no index, replacing the old files.
+    """Export ``df`` as CSV with a header row and no index, replacing the previous version.
 
     Dates are written as yyyy-MM-dd and timestamps in ISO form with an offset.
     """
-    _check_replaceable(df.sparkSession, path)
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
+    writer = (
+        df.write.option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .csv(path)
     )
-    return path
+    return replace_folder(df.sparkSession, path, writer.csv)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -80,10 +105,16 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def save_named_table(df: DataFrame, name: str, path: str) -> str:
-    """Save ``df`` as the named table ``name`` backed by Parquet files at ``path``,
-    replacing the table in full."""
-    _check_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    """Save ``df`` as the named table ``name`` over Parquet files at ``path``, replacing the
+    table in full. A table that keeps its own files is not replaced."""
+    catalog = df.sparkSession.catalog
+    known = catalog.tableExists(name)
+    if known and catalog.getTable(name).tableType == "MANAGED":
+        raise UnsafeOverwrite(f"{name} is a managed table, whose files would be deleted with it")
+    replace_table(df, path)
+    if known:  # Dropping an external table leaves its files.
+        df.sparkSession.sql(f"DROP TABLE {name}")
+    catalog.createTable(name, path, "parquet")
     return name
 
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from opsledger.operators.ingest import CURRENT_FACT_COLUMNS, current_ops_reports, ingest_ops_reports
 from opsledger.operators.quality import weekly_totals
@@ -93,6 +94,37 @@ def test_unfinished_output_is_replaced(spark, sf0001, scratch):
     assert rows_of(publish.build_weekly_ops(spark, sf0001, str(out))) == expected
 
 
+def test_stopped_write_leaves_the_previous_version(spark, sf0001, scratch):
+    path, csv = str(scratch / "kept" / "table"), str(scratch / "kept" / "csv")
+    facts = weekly_facts(inputs(spark, sf0001))
+    expected = rows_of(facts)
+    replace_table(facts, path)
+    write_csv(facts, csv)
+    # One row fails after others were written.
+    broken = facts.repartition(8).withColumn("revenue", F.when(F.col("week_num") == 50, F.raise_error(F.lit("stopped")).cast("double")).otherwise(0.0))
+    for write, target in ((replace_table, path), (write_csv, csv)):
+        with pytest.raises(Exception, match="stopped"):
+            write(broken, target)
+    assert rows_of(spark.read.parquet(path)) == rows_of(read_csv(spark, csv, facts.schema)) == expected
+    assert not list((scratch / "kept").glob("*.new-*"))
+
+
+def test_stopped_report_leaves_all_sections_of_the_previous_one(spark, sf0001, sf001, scratch, monkeypatch):
+    out = str(scratch / "kept_report")
+    publish.publish_report(spark, sf0001, out)
+    before = {name: rows_of(spark.read.parquet(f"{out}/report/{name}")) for name in publish.REPORT_SECTIONS}
+    build = publish.report_sections
+
+    def stop_late(weekly, product):
+        sections = build(weekly, product)
+        return sections | {"commentary": sections["commentary"].withColumn("text", F.raise_error(F.lit("stopped")))}
+
+    monkeypatch.setattr(publish, "report_sections", stop_late)
+    with pytest.raises(Exception, match="stopped"):
+        publish.publish_report(spark, sf001, out)
+    assert {name: rows_of(spark.read.parquet(f"{out}/report/{name}")) for name in publish.REPORT_SECTIONS} == before
+
+
 def test_quarantine_and_region_plan_are_written(spark, sf0001, scratch):
     out = str(scratch / "written")
     rejected = publish.quarantine_reports(spark, sf0001, out)

@@ -147,6 +147,16 @@ def late_report_summary(spark: SparkSession, data_dir: str, late_after_days: flo
     return quality.late_report_summary(inputs(spark, data_dir).weekly_ops, late_after_days)
 
 
+def lines_with_report_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = inputs(spark, data_dir)
+    return timeline.lines_with_report_version(t.category_ops, t.weekly_ops)
+
+
+def report_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = inputs(spark, data_dir)
+    return timeline.report_delay_curve(t.weekly_ops, t.ops_units)
+
+
 def flash_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
     return timeline.flash_revenue_estimate(t.weekly_ops, t.ops_units)

@@ -20,6 +20,7 @@ from opsledger.plans.common import current_facts, inputs, weekly_facts
 from opsledger.sources.sinks import UnsafeOverwrite, read_csv, replace_table, write_csv
 from opsledger.sources.tables import read_table, scan_table
 from opsledger.sources.upsert import read_latest
+from opsledger.streaming import alerts
 from opsledger.streaming import reports as streams
 
 
@@ -174,6 +175,21 @@ def test_stream_restart_without_loss_or_double_counting(spark, sf001, scratch):
     assert rows_of(again) == rows_of(facts)
 
 
+def test_missing_report_notices_survive_restarts(spark, sf001, scratch):
+    src, out = scratch / "notice_source", str(scratch / "notices")
+    src.mkdir()
+    table = pq.read_table(f"{sf001}/weekly_ops.parquet")
+    size, seen = (table.num_rows + 4) // 5, []
+    for i in range(5):
+        pq.write_table(table.slice(i * size, size), src / f"part-{i}.parquet")
+        if i in (1, 2, 4):  # Started anew each time, once with two files waiting.
+            seen.append(rows_of(alerts.stream_missing_report_alerts(spark, sf001, out, str(src), max_files_per_trigger=1)))
+    assert 0 < len(seen[0]) < len(seen[1]) < len(seen[2]) == len(set(seen[2]))
+    assert set(seen[0]) < set(seen[1]) < set(seen[2])
+    whole = alerts.stream_missing_report_alerts(spark, sf001, str(scratch / "notices_at_once"))
+    assert seen[2] == rows_of(whole) == rows_of(alerts.stream_missing_report_alerts(spark, sf001, out, str(src)))
+
+
 def test_scan_table_reads_parquet_csv_and_named_tables(spark, sf0001, scratch):
     facts = weekly_facts(inputs(spark, sf0001))
     out = str(scratch / "scan")

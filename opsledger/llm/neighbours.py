@@ -2,8 +2,9 @@
 
 In a shard's graph each vector points to near vectors in diverse directions: a neighbour is
 dropped if one already kept is nearer to it by a factor. A search walks the graph from the
-central vector, always expanding the nearest vectors found so far. Steps run for many vectors
-at once in numpy.
+nearest of a sample of entry vectors, always expanding the nearest vectors found so far.
+Vectors that no walk can reach are entries themselves. Steps run for many vectors at once in
+numpy.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from opsledger.llm.common import checkpointed
 
 DEGREE = 24
 BEAM = 48
+SEARCH_BEAM = 96
+ENTRIES = 512
 RELAXATION = 1.2
 BATCH = 512
 EXPAND = 4
@@ -31,7 +34,12 @@ def _distances(vectors: np.ndarray, queries: np.ndarray, ids: np.ndarray) -> np.
     return np.where(ids < 0, np.inf, np.einsum("qnd,qnd->qn", near, near))
 
 
-def beam_search(vectors: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest_entries(vectors: np.ndarray, entries: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    points = vectors[entries]
+    return entries[(np.square(points).sum(axis=1) - 2 * queries @ points.T).argmin(axis=1)]
+
+
+def beam_search(vectors: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Nearest vectors found for each query, nearest first: (ids, squared distances).
 
     Each step expands the nearest ``EXPAND`` vectors of every beam that have not been expanded.
@@ -39,9 +47,10 @@ def beam_search(vectors: np.ndarray, graph: np.ndarray, start: int, queries: np.
     n = len(queries)
     lines = np.arange(n)[:, None]
     seen = np.zeros((n, len(vectors) + 1), bool)
-    seen[:, [start, -1]] = True
     ids = np.full((n, beam), -1)
-    ids[:, 0] = start
+    ids[:, 0] = _nearest_entries(vectors, entries, queries)
+    seen[:, -1] = True
+    seen[lines, ids[:, :1]] = True
     far = _distances(vectors, queries, ids)
     done = ids < 0
     while not done.all():
@@ -87,20 +96,32 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     return kept
 
 
-def build_graph(vectors: np.ndarray, seed: int = 42) -> tuple[np.ndarray, int]:
-    """Graph of a shard (neighbours per vector, -1 for none) and the vector to start from."""
+def reachable(graph: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """Which vectors can be reached from the entries."""
+    found = np.zeros(len(graph) + 1, bool)
+    found[-1] = True  # -1 is no vector.
+    new = entries
+    while len(new):
+        found[new] = True
+        new = np.unique(graph[new])
+        new = new[~found[new]]
+    return found[:-1]
+
+
+def build_graph(vectors: np.ndarray, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
+    """Graph of a shard (neighbours per vector, -1 for none) and the vectors to start from."""
     n = len(vectors)
     random = np.random.default_rng(seed)
-    start = int(np.square(vectors - vectors.mean(axis=0)).sum(axis=1).argmin())
+    entries = np.sort(random.permutation(n)[:ENTRIES])
     graph = random.integers(0, n, (n, DEGREE))
     for relaxation in (1.0, RELAXATION):
         order = random.permutation(n)
         for at in range(0, n, BATCH):
             nodes = order[at : at + BATCH]
-            near, _ = beam_search(vectors, graph, start, vectors[nodes], BEAM)
+            near, _ = beam_search(vectors, graph, entries, vectors[nodes], BEAM)
             graph[nodes] = robust_prune(vectors, nodes, np.concatenate([near, graph[nodes]], axis=1), relaxation, DEGREE)
             _link_back(vectors, graph, nodes, relaxation)
-    return graph, start
+    return graph, np.concatenate([entries, np.flatnonzero(~reachable(graph, entries))])
 
 
 def _link_back(vectors: np.ndarray, graph: np.ndarray, nodes: np.ndarray, relaxation: float) -> None:
@@ -129,9 +150,9 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, shard_size: int = 8192) -> DataFrame:
-    """One graph per shard over rows of (vec_id, embedding): (shard, start, ids, points, graph).
+    """One graph per shard over rows of (vec_id, embedding): (shard, entries, ids, points, graph).
 
-    The last three are packed little-endian arrays. Shards are dealt by a hash of the id and
+    The last four are packed little-endian arrays. Shards are dealt by a hash of the id and
     hold about ``shard_size`` vectors, so a task's memory does not grow with the input. Every
     row is indexed.
     """
@@ -140,12 +161,12 @@ def build_index(vectors: DataFrame, shard_size: int = 8192) -> DataFrame:
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id")
         points = np.stack(rows["embedding"]).astype("<f4")
-        graph, start = build_graph(points)
-        packed = [rows["vec_id"].to_numpy("<i8").tobytes(), points.tobytes(), graph.astype("<i4").tobytes()]
-        return pd.DataFrame([[rows["shard"].iloc[0], start, *packed]], columns=["shard", "start", "ids", "points", "graph"])
+        graph, entries = build_graph(points)
+        packed = [entries.astype("<i4").tobytes(), rows["vec_id"].to_numpy("<i8").tobytes(), points.tobytes(), graph.astype("<i4").tobytes()]
+        return pd.DataFrame([[rows["shard"].iloc[0], *packed]], columns=["shard", "entries", "ids", "points", "graph"])
 
     dealt = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), "vec_id", "embedding")
-    return dealt.groupBy("shard").applyInPandas(build, "shard int, start int, ids binary, points binary, graph binary")
+    return dealt.groupBy("shard").applyInPandas(build, "shard int, entries binary, ids binary, points binary, graph binary")
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int, block: int = 4096) -> DataFrame:
@@ -177,9 +198,10 @@ def _search_shard(shard: pd.Series, query_ids: np.ndarray, queries: np.ndarray,
     ids = np.frombuffer(shard["ids"], "<i8")
     points = np.frombuffer(shard["points"], "<f4").reshape(len(ids), -1)
     graph = np.frombuffer(shard["graph"], "<i4").reshape(len(ids), -1)
+    entries = np.frombuffer(shard["entries"], "<i4")
     for at in range(0, len(queries), BATCH):
         part = queries[at : at + BATCH].astype("<f4")
-        near, _ = beam_search(points, graph, shard["start"], part, max(BEAM, 2 * k))
+        near, _ = beam_search(points, graph, entries, part, max(SEARCH_BEAM, 2 * k))
         exact = np.sqrt(np.square(points[near].astype(np.float64) - part[:, None, :].astype(np.float64)).sum(axis=2))
         exact[near < 0] = np.inf
         order = np.lexsort((ids[near], exact), axis=1)[:, :k]

@@ -73,6 +73,20 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 9 * len(asked)
 
 
+@pytest.mark.parametrize("clusters", [0, 40])
+def test_recall_on_a_full_shard(clusters):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(8192, 64)).astype("f4")
+    if clusters:
+        points = (points * 0.05 + rng.normal(size=(clusters, 64))[rng.integers(0, clusters, 8192)]).astype("f4")
+    graph, entries = neighbours.build_graph(points)
+    assert neighbours.reachable(graph, entries).all()
+    queries = points[::40]
+    found, _ = neighbours.beam_search(points, graph, entries, queries, neighbours.SEARCH_BEAM)
+    exact = np.argsort(np.square(points).sum(axis=1) - 2 * queries @ points.T, axis=1)[:, :11]
+    assert np.mean([len(set(a[:11]) & set(b)) / 11 for a, b in zip(found.tolist(), exact.tolist(), strict=True)]) >= 0.93
+
+
 def test_few_vectors_list_all_others(spark):
     vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(3)], "vec_id long, embedding array<float>")
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 0"), k=10).collect()

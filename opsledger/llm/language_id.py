@@ -7,7 +7,6 @@ rows of its n-grams.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from opsledger.llm.common import checkpointed
 from opsledger.llm.ngrams import bucket_counts, hashed_ngrams
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+# More labels than this are taken for a column that does not hold languages.
+MAX_LANGUAGES = 500
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,13 @@ def train(
     """Learn from every row whose label is not null. Rows without text add nothing.
 
     What reaches the driver is one number per language and bucket, whatever the input's size.
+    A column with more than ``MAX_LANGUAGES`` different labels is refused.
     """
-    counts = bucket_counts(labelled, text, label, orders, bits).toPandas()
+    stored = checkpointed(bucket_counts(labelled, text, label, orders, bits))
+    found = stored.select("label").distinct().count()
+    if found > MAX_LANGUAGES:
+        raise ValueError(f"{label} holds {found} different values, too many for languages")
+    counts = stored.toPandas()
     languages = sorted(counts["label"].unique())
     n = np.full(((1 << bits) + 1, len(languages)), smoothing)
     n[counts["bucket"], np.searchsorted(languages, counts["label"])] += counts["n"]
@@ -67,7 +73,7 @@ def predict(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_i
                 for rows, starts, buckets in hashed_ngrams(texts, orders, bits):
                     for line in buckets:
                         np.add.at(logs, rows, np.add.reduceat(shared.value[line], starts, axis=0, dtype=np.float64))
-            found = np.array([bool(languages and t and _LETTER.search(t)) for t in texts], bool)
+            found = np.array([bool(languages and t and any(map(str.isalpha, t))) for t in texts], bool)
             best = logs.argmax(axis=1) if languages else np.zeros(len(texts), int)
             share = 1 / np.exp(logs - logs.max(axis=1, initial=-np.inf, keepdims=True)).sum(axis=1) if languages else np.zeros(len(texts))
             yield pa.RecordBatch.from_arrays(

@@ -47,9 +47,15 @@ ASIDE = frozenset("aside button dialog footer head menu nav search select".split
 ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 ASIDE_CLASS = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal|nav|navbar|navigation|newsletter"
-    r"|notices?|pagination|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?![a-z])",
+    r"|notices?|pagination|popup|promo\w*|related(?!-(?:works?|research|literature|concepts))|replies|reply|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?![a-z])",
     re.I,
 )
+# Readers' comments, which may be longer than the page's own text.
+REPLY_CLASS = re.compile(r"(?<![a-z])(?:comments?|disqus|replies|reply|respond)(?![a-z])", re.I)
+# A paragraph of so many words is text even if all of it is a link.
+SENTENCE_WORDS = 10
+# How many elements around one another may prove to enclose the page.
+MAX_WRAPPERS = 8
 # Deeper elements count as children of this depth, which bounds the recursion.
 MAX_DEPTH = 60
 
@@ -70,18 +76,38 @@ class Page:
 
 
 def parse(html: str | None) -> Page:
-    """Read a page leniently, as browsers do. A null page has no blocks."""
-    page, html = Page(), html or ""
+    """Read a page leniently, as browsers do. A null page has no blocks.
+
+    A form or layout class may enclose the whole page. So one that hides over half of the text
+    of a page without an article does not count, unless it is for readers' comments.
+    """
+    wrappers: set[int] = set()
+    while True:
+        page, hidden = _parse(html or "", frozenset(wrappers))
+        shown = sum(len(text) for _, text, *_ in page.blocks)
+        largest, size = max(hidden.items(), key=lambda h: h[1], default=(0, 0))
+        if any(article is not None for *_, article in page.blocks) or 2 * size <= shown + hidden.total() or len(wrappers) == MAX_WRAPPERS:
+            return page
+        wrappers.add(largest)
+
+
+def _parse(html: str, wrappers: frozenset[int]) -> tuple[Page, Counter[int]]:
+    """The page, and the characters that each outermost marked element hides, by its position.
+    Marks of the elements at the positions ``wrappers`` do not count."""
+    page, hidden = Page(), Counter()
     # Open block elements: (name, tree node, depth, set aside for good, marks by class or form
-    # since the last article began, marks around that article or None).
-    stack = [("", 0, 0, False, 0, None)]
+    # since the last article began, marks around that article or None, outermost mark that may
+    # enclose a page).
+    stack = [("", 0, 0, False, 0, None, None)]
     text: list[str] = []
     linked = in_link = at = 0
 
     def flush() -> None:
         nonlocal linked
-        _, node, _, aside, marks, article = stack[-1]
-        if text and not aside and not marks:
+        _, node, _, aside, marks, article, wrapper = stack[-1]
+        if marks and wrapper is not None and not aside:
+            hidden[wrapper] += len("".join(text).strip()) - linked
+        elif text and not aside and not marks:
             joined = "".join(text)
             words = " ".join((unescape(joined) if "&" in joined else joined).split())
             if words:
@@ -111,11 +137,11 @@ def parse(html: str | None) -> Page:
             if closing:
                 _close(stack, name)
             else:
-                _open(page, stack, name, m[3])
+                _open(page, stack, name, m[3], m.start(), wrappers)
             in_link = 0
     text.append(html[at:])
     flush()
-    return page
+    return page, hidden
 
 
 def _close(stack: list, name: str) -> None:
@@ -125,7 +151,7 @@ def _close(stack: list, name: str) -> None:
             return
 
 
-def _open(page: Page, stack: list, name: str, attributes: str) -> None:
+def _open(page: Page, stack: list, name: str, attributes: str, position: int, wrappers: frozenset[int]) -> None:
     if stack[-1][0] == "p":
         stack.pop()
     if name == "hr":
@@ -138,25 +164,29 @@ def _open(page: Page, stack: list, name: str, attributes: str) -> None:
                 break
             if stack[i][0] in container:
                 break
-    _, parent, depth, aside, marks, article = stack[-1]
+    _, parent, depth, aside, marks, article, wrapper = stack[-1]
     values = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
     role = values.get("role", "").lower()
     named = f"{values.get('class', '')} {values.get('id', '')}".replace("_", "-")
     begins = name in CONTENT or role in CONTENT or values.get("itemprop") == "articleBody"
     whole_page = name in ("html", "body")
-    marked = name == "form" or role == "form" or bool(not whole_page and named != " " and ASIDE_CLASS.search(named))
+    by_class = not whole_page and named != " " and ASIDE_CLASS.search(named)
+    marked = bool(name == "form" or role == "form" or by_class) and position not in wrappers
     aside = aside or name in ASIDE or role in ASIDE_ROLES or (name == "header" and article is None and not begins)
-    if begins and not marked and not (marks and any(opened == "article" for opened, *_ in stack)):
-        # Layout classes and forms may enclose the whole page, so they do not reach into an
-        # article. Marks inside an article do: replies to it may be articles as well.
-        marks, article = 0, marks + (article or 0)
+    if begins and not any(opened == "article" for opened, *_ in stack):
+        # Layout classes and forms may enclose the whole page, and classes of an article may name
+        # its topic. So they do not hide an article, but one with fewer of them goes first. Marks
+        # inside an article do hide: replies to it may be articles as well.
+        marks, article, marked = 0, marks + (article or 0) + marked, False
+    if marked and not marks:
+        wrapper = None if REPLY_CLASS.search(named) else position
     marks += marked
     if not aside and not marks:
         page.names.append(name)
         page.parents.append(parent)
         if depth < MAX_DEPTH:
             parent, depth = len(page.names) - 1, depth + 1
-    stack.append((name, parent, depth, aside, marks, article))
+    stack.append((name, parent, depth, aside, marks, article, wrapper))
 
 
 @lru_cache(maxsize=20_000)
@@ -286,8 +316,9 @@ def extract_main_text(pages: DataFrame, **settings: float) -> DataFrame:
     """Main text of each whole page: (page_id, url, text).
 
     Blocks of text are joined by line ends in page order, white space inside a block is one
-    space. If a page marks an article, only blocks inside it count; elsewhere blocks that mostly
-    link are left out. ``settings`` are those of ``learn_templates``. A null page, or one without
+    space. If articles hold most of a page's text outside of links, only blocks inside them
+    count; elsewhere articles are teasers, and blocks that mostly link are left out, but for
+    whole paragraphs. ``settings`` are those of ``learn_templates``. A null page, or one without
     content, has an empty text; other columns are ignored and repeated rows are kept.
     """
     wrappers = sized(learn_templates(pages, **settings))
@@ -310,11 +341,16 @@ def content(html: str | None, reference: str | None, constants: list[str] | None
         named = zip(slots(page, reference), blocks, strict=True)
         blocks = [block for slot, block in named if f"{slot} {_hash(block[1])}" not in template]
     sizes = Counter()
-    for _, text, _, article in page.blocks:
-        if article is not None:
-            sizes[article] += len(text)
-    if sizes:
+    for _, text, linked, article in blocks:
+        sizes[article] += len(text) * (1 - linked)
+    outside = sizes.pop(None, 0)
+    if any(article is not None for *_, article in page.blocks) and sizes.total() >= outside:
         # Teasers and replies are articles too, but stand inside more marks than the page's own.
-        most = next(marks for marks in sorted(sizes) if 2 * sum(n for m, n in sizes.items() if m <= marks) >= sizes.total())
+        most = next((marks for marks in sorted(sizes) if 2 * sum(n for m, n in sizes.items() if m <= marks) >= sizes.total()), 0)
         return "\n".join(text for _, text, _, article in blocks if article is not None and article <= most)
-    return "\n".join(text for _, text, linked, _ in blocks if linked <= 0.5)
+    # Without an article that holds most of the text, articles are teasers for other pages.
+    return "\n".join(
+        text
+        for node, text, linked, article in blocks
+        if article is None and (linked <= 0.5 or (page.names[node] == "p" and len(text.split()) >= SENTENCE_WORDS))
+    )

@@ -51,6 +51,29 @@ def test_marks_around_the_page_do_not_hide_its_article(around):
     assert main_text.content(html, None, None) == "The story itself is told here\nand ends"
 
 
+STORY = "The story itself is told here in a good many words, and it goes on for a while."
+TEASER = "<article class=teaser><h3><a href=/2>Another story</a></h3><p>Told elsewhere</p></article>"
+COMMENTS = "<div class=comments>" + "<p>A reader writes something long about the story.</p>" * 8 + "</div>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<article class='post category-social-media'><p>{STORY}</p></article>{COMMENTS}",
+        f"<main class=widget><p>{STORY}</p></main><div class=sidebar>Side</div>",
+        f"<div class=text><p>{STORY}</p></div>{TEASER * 3}",
+        f"<form action=/><ul><li><a href=/>Home</a></ul><div><p>{STORY}</p></div></form>",
+        f"<div class='layout with-sidebar'><p>{STORY}</p><div class=sidebar>Side</div></div>{COMMENTS}",
+        f"<form><div class=no-sidebar><p>{STORY}</p><div class=share>Share</div></div></form>",
+        f"<article><section id=related-work><p>{STORY}</p></section><section id=related-posts>More</section></article>",
+        f"<div><p><a href=/source>{STORY}</a></p></div><div><a href=/>Home</a></div>",
+        f"<article><p>{STORY}</p><article class=comment>{COMMENTS}</article></article>",
+    ],
+)
+def test_layouts(html):
+    assert main_text.content(f"<body><nav>Menu</nav>{html}<footer>Imprint</footer>", None, None) == STORY
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(1500, 16)).astype("f4")

@@ -1,7 +1,7 @@
 """Find personal data, and the terms that would still give it away once it is removed.
 
 Addresses and numbers are found by pattern. Other terms are judged by what the corpus tells:
-if documents that mention a term mention the same address or number nearby far more often than
+if documents that mention a term mention the same address or number far more often than
 chance, the term discloses it. Disclosure is the share of the entity's information that the
 term carries, pointwise mutual information over the entity's own information content.
 """
@@ -30,9 +30,12 @@ HINTS = {"email": "@", "ip": "[0-9][.][0-9]", "card": PATTERNS["card"], "phone":
 GENERALISED, REMOVED = "generalised", "removed"
 KINDS = [*PATTERNS, GENERALISED, REMOVED]
 
-# Characters on either side of an entity that count as near, and what a term looks like.
-NEAR = 100
+# What a term looks like.
 TERM = r"(?<![\p{L}\p{N}])\p{L}{3,40}(?![\p{L}\p{N}])"
+# Copies of a text are told by this many of its terms, those with the smallest hashes. Texts
+# are not copies if more than this share of them differs.
+SKETCH = 64
+OWN_SHARE = 0.3
 SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,value:string>"
 
 
@@ -86,46 +89,60 @@ def _disclosure(total: int, with_term: Column) -> Column:
     return shared_information / F.log(F.lit(total + 1) / F.col("with_entity"))
 
 
+def _independence(mentions: DataFrame) -> DataFrame:
+    """For each (key, entity, sketch) row one over the number of documents with the entity that
+    are copies of it or near-copies, itself included: (key, entity, weight)."""
+    sketched = mentions.select("key", "entity", F.explode("sketch").alias("term"))
+    shared = sketched.groupBy("entity", "term").agg(F.count("*").alias("n"))
+    counts = sketched.join(shared, ["entity", "term"]).groupBy("key", "entity").agg(F.sort_array(F.collect_list("n")).alias("counts"))
+    # Terms of its own stand first. If they are few, the count after them is that of the copies.
+    place = F.floor(F.size("counts") * OWN_SHARE).cast("int")
+    return counts.select("key", "entity", (1 / F.get("counts", place)).alias("weight"))
+
+
 def disclosing_terms(
     docs: DataFrame, generalise_from: float = 0.8, remove_from: float = 0.95, min_contexts: int = 3
 ) -> DataFrame | None:
     """Terms that disclose an entity, by document: (doc_id, generalise, remove), two term lists.
 
-    Counts cover all documents. A term has to stand near the entity in ``min_contexts``
-    different surroundings, and the entity's mentions must together hold that many times the
-    terms of one mention, so copies and near-copies of one text prove nothing. Its disclosure
+    Counts cover whole documents and all of them. A term has to stand in ``min_contexts``
+    documents with the entity, a group of copies or near-copies counting as one. Its disclosure
     decides whether a term is left alone, generalised or removed. None if no term qualifies.
     """
-    spans = docs.select("doc_id", "text", F.explode(find_entities(F.col("text"))).alias("span"))
-    entity = F.concat_ws(":", "span.kind", F.lower("span.value"))
-    before = F.expr(f"substring(text, greatest(span.start - {NEAR}, 0) + 1, least(span.start, {NEAR}))")
-    after = F.expr(f"substring(text, span.end + 1, {NEAR})")
-    # Words cut by the edge of the surroundings are left out; the text's own first and last word are whole.
-    before = F.when(F.col("span.start") > NEAR, F.regexp_replace(before, r"^\S*", "")).otherwise(before)
-    after = F.when(F.length("text") - F.col("span.end") > NEAR, F.regexp_replace(after, r"\S*$", "")).otherwise(after)
-    near = F.concat(before, F.lit(" | "), after)
-    terms = F.array_distinct(F.transform(F.regexp_extract_all(near, F.lit(TERM), F.lit(0)), F.lower))
-    mentions = checkpointed(spans.select("doc_id", entity.alias("entity"), terms.alias("terms")))
-    pairs = mentions.select("doc_id", "entity", F.xxhash64(F.array_sort("terms")).alias("context"), F.explode("terms").alias("term"))
-    # Copies are folded before anything is counted.
-    together = pairs.groupBy("entity", "term", "context").agg(F.count_distinct("doc_id").alias("n")).groupBy("entity", "term")
-    together = together.agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= min_contexts)
-    # Near-copies of one text surround an entity with few more terms than a single mention.
-    variety = pairs.groupBy("entity").agg((F.count_distinct("term") * F.count_distinct("doc_id", "context") / F.count("*")).alias("variety"))
-    varied = variety.where(F.col("variety") >= min_contexts).select("entity")
-    with_entity = mentions.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity")).join(varied, "entity")
-    near_any = pairs.select("doc_id", "term").distinct().groupBy("term").agg(F.count("*").alias("near_any"))
+    names = F.transform(find_entities(F.col("text")), lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"])))
+
+    def words(text: Column) -> Column:
+        return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+    naming = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text", F.array_distinct(names).alias("entities")).where("size(entities) > 0")
+    # Words inside an address are not terms that stand beside it.
+    beside = F.regexp_replace("text", PATTERNS["email"], " ")
+    naming = checkpointed(naming.select("key", "entities", words(beside).alias("terms")).dropDuplicates(["key"]))
     total = docs.count()
-    # A term's documents are at least those where it stands near some entity. That alone shows
-    # of most words that they are too common to disclose anything.
-    together = together.join(with_entity, "entity").join(near_any, "term")
+
+    mentions = naming.select("key", F.explode("entities").alias("entity"))
+    with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= min_contexts)
+    hashes = F.array_sort(F.transform("terms", lambda t: F.xxhash64(t)))
+    sketches = naming.select("key", F.slice(hashes, 1, SKETCH).alias("sketch"))
+    mentions = checkpointed(mentions.join(with_entity, "entity"))
+    weights = _independence(mentions.join(sketches, "key"))
+    mentions = checkpointed(mentions.join(weights, ["key", "entity"]))
+
+    # A term's documents are at least those with any entity. That alone shows of most words that
+    # they are too common to disclose even the most frequent entity of a document.
+    terms = naming.select("key", F.explode("terms").alias("term"))
+    near_any = terms.groupBy("term").agg(F.count("*").alias("near_any")).where(F.col("near_any") >= min_contexts)
+    most = mentions.groupBy("key").agg(F.max("with_entity").alias("most"))
+    rare_enough = F.col("near_any") <= total * F.pow(F.col("most") / (total + 1), F.lit(generalise_from)) * (1 + 1e-9)
+    telling = terms.join(near_any, "term").join(most, "key").where(rare_enough).select("key", "term", "near_any")
+    together = mentions.join(telling, "key").groupBy("entity", "term", "with_entity", "near_any")
+    together = together.agg(F.count("*").alias("together"), F.sum("weight").alias("contexts")).where(F.col("contexts") >= min_contexts - 1e-9)
     together = checkpointed(together.where(_disclosure(total, F.col("near_any")) >= generalise_from))
     if together.isEmpty():
         return None
 
     candidates = sized(together.select(F.col("term").alias("candidate")).distinct())
-    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower))
-    uses = docs.select("doc_id", F.explode(words).alias("term")).join(candidates, F.col("term") == F.col("candidate"))
+    uses = docs.select("doc_id", F.explode(words(F.col("text"))).alias("term")).join(candidates, F.col("term") == F.col("candidate"))
     uses = checkpointed(uses.select("doc_id", "term"))
     with_term = uses.groupBy("term").agg(F.count("*").alias("with_term"))
     disclosure = _disclosure(total, F.col("with_term"))

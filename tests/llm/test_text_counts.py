@@ -197,6 +197,46 @@ def test_first_and_last_word_of_a_text_can_disclose(spark):
     assert all("Quillon" in terms[i] and "Zebulon" in terms[10 + i] for i in range(6))
 
 
+def _numbered_words(start, n):
+    letters = "abcdefghij"
+    return " ".join("".join(letters[int(d)] for d in f"{start + i:05d}") for i in range(n))
+
+
+def test_names_in_signatures_and_far_from_the_address(spark):
+    # Made-up people: one signs different mails with the same block, one is named at the top of
+    # letters that give the address at their end.
+    block = "Kind regards, Anna Quillon, Head of Sales, Harbour Street 5, Exampletown, q@example.org, we answer within two working days"
+    rows = [(i, f"{_numbered_words(i * 20, 20)} {block}") for i in range(12)]
+    rows += [(20 + i, f"Dear Zebulon, {_numbered_words(1000 + i * 60, 60)} write to z@example.org") for i in range(12)]
+    rows += [(100 + i, f"plain text {_numbered_words(5000 + i * 5, 5)}") for i in range(200)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    terms = {r.doc_id: {s.value for s in r.spans if s.rank > 3} for r in found}
+    assert all("Quillon" in terms[i] for i in range(12)) and all("Zebulon" in terms[20 + i] for i in range(12))
+    assert not any(terms[100 + i] for i in range(200))
+
+
+def test_disclosure_equals_plain_counts(spark):
+    rng = np.random.default_rng(8)
+    words = [_numbered_words(i, 1) for i in range(60)]
+    texts = [" ".join(rng.choice(words, 12, replace=False)) for _ in range(300)]
+    for e in range(8):  # Made-up addresses, each named with a word of its own in most of its texts.
+        for i in rng.choice(300, 12, replace=False):
+            texts[i] += f" e{e}@example.org" + (f" {'xyzuvwrs'[e] * 4}" if rng.random() < 0.8 else "")
+    rows = list(enumerate(texts))
+    found = pii.disclosing_terms(spark.createDataFrame(rows, "doc_id long, text string"), generalise_from=0.6, remove_from=0.9)
+    documents = [set(re.findall(r"(?<![a-z0-9])[a-z]{3,}(?![a-z0-9])", t)) for t in texts]
+    highest = {}
+    for entity in {m for t in texts for m in re.findall(r"e\d@example.org", t)}:
+        naming = [i for i, t in enumerate(texts) if entity in t]
+        for term in set().union(*[documents[i] for i in naming]):
+            both, alone = sum(term in documents[i] for i in naming), sum(term in d for d in documents)
+            if both >= 3:
+                value = np.log(300 * both / (alone * len(naming))) / np.log(301 / len(naming))
+                highest[term] = max(value, highest.get(term, 0))
+    expected = {(i, t, highest[t] >= 0.9) for i, d in enumerate(documents) for t in d if highest.get(t, 0) >= 0.6}
+    assert expected and {(r.doc_id, t, gone) for r in found.collect() for gone, terms in ((False, r.generalise), (True, r.remove)) for t in terms} == expected
+
+
 def test_near_copies_prove_no_disclosure(spark):
     rows = [(i, f"our zebulon keeps q@example.org for private letters {'abcd'[i % 4] * 5}") for i in range(20)] + [(30 + i, "plain text") for i in range(20)]
     found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()

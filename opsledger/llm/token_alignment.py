@@ -28,7 +28,7 @@ from opsledger.llm.tokens import IRREGULAR_SPACE, grouped
 
 # Distinct words that are encoded in one call, and bytes of text that are aligned together.
 WORDS_AT_ONCE = 20_000
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 4_000_000
 # Pair counts are sent to every task up to this many pairs, and joined by a shuffle beyond it.
 MAX_PAIRS_SENT = 4_000_000
 
@@ -88,9 +88,9 @@ class Words(NamedTuple):
 
     def text(self, indices: pa.Array, ends: np.ndarray) -> list[Aligned]:
         """The alignments of texts made of the words at ``indices``, up to each of ``ends``."""
-        sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.counts[indices.to_numpy()], axis=0)])[ends]
+        sums = np.add.reduceat(self.counts[indices.to_numpy()], ends[:-1], axis=0)
         joined = [_joined(values.take(indices), ends) for values in (self.groups, self.links)]
-        return [Aligned(*x) for x in zip(*joined, *np.diff(sums, axis=0).T.tolist(), strict=True)]
+        return [Aligned(*x) for x in zip(*joined, *sums.T.tolist(), strict=True)]
 
 
 def _joined(values: pa.Array, ends: np.ndarray) -> list[memoryview]:
@@ -161,7 +161,7 @@ class Aligner:
 
         at = [np.append(0, np.searchsorted(x, word_ends) + 1) for x in (a, b, a[cuts[0] - 1], either)]
         starts = np.frombuffer(written.buffers()[1], np.int64, len(written) + 1)
-        counts = np.stack([*(np.diff(x) for x in at[:3]), np.zeros(len(word_ends), np.int64)], axis=1)
+        counts = np.stack([*(np.diff(x) for x in at[:3]), np.zeros(len(word_ends), np.int64)], axis=1).astype(np.int32)
         return Words(_binary(written.buffers()[2], starts[at[0] + at[1]]), _binary(links.astype("<i8").tobytes(), at[3] * 8), counts)
 
     def _align_words(self, words: pa.Array) -> list[Words]:

@@ -131,6 +131,8 @@ class Aligner:
             ],
             pa.large_binary(),
         )
+        if max(len(self.a_bytes), len(self.b_bytes)) > 1 << 16:
+            raise ValueError("a pair of ids is kept in 32 bits, so vocabularies may hold 65,536 tokens at most")
         self.decimals = pa.array([str(i).encode() for i in range(max(len(self.a_bytes), len(self.b_bytes)))], pa.large_binary())
 
     def _align(self, text: str, word_ends: np.ndarray) -> Words | None:
@@ -157,12 +159,12 @@ class Aligner:
 
         # Between successive ends of either side lie the bytes that one token of each shares.
         either = np.sort(np.concatenate([a, b[a[np.searchsorted(a, b)] != b]]))
-        links = ids[0][np.searchsorted(a, either)] << 32 | ids[1][np.searchsorted(b, either)]
+        links = ids[0][np.searchsorted(a, either)] << 16 | ids[1][np.searchsorted(b, either)]
 
         at = [np.append(0, np.searchsorted(x, word_ends) + 1) for x in (a, b, a[cuts[0] - 1], either)]
         starts = np.frombuffer(written.buffers()[1], np.int64, len(written) + 1)
         counts = np.stack([*(np.diff(x) for x in at[:3]), np.zeros(len(word_ends), np.int64)], axis=1).astype(np.int32)
-        return Words(_binary(written.buffers()[2], starts[at[0] + at[1]]), _binary(links.astype("<i8").tobytes(), at[3] * 8), counts)
+        return Words(_binary(written.buffers()[2], starts[at[0] + at[1]]), _binary(links.astype("<u4").tobytes(), at[3] * 4), counts)
 
     def _align_words(self, words: pa.Array) -> list[Words]:
         """Align words that follow a space, or begin with the line end that they follow."""
@@ -211,7 +213,7 @@ def align_documents(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataF
     """Align the tokens of each (doc_id, text) row.
 
     Returns (row, doc_id, n_a, n_b, n_groups, n_links, groups_sha256, links). ``links`` holds
-    the linked id pairs as little-endian 64-bit integers, the first id in the upper half. The
+    the linked id pairs as little-endian 32-bit integers, the first id in the upper half. The
     checksum is of the groups as ``a1,a2|b1;a3|b2,b3``, and empty for texts without tokens.
     ``row`` tells repeated rows apart.
     """
@@ -222,7 +224,7 @@ def align_documents(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataF
             at = 0
             for texts in grouped(batch.column("text"), GROUP_BYTES):
                 found = list(aligner.align_texts(texts))
-                sums = np.array([[f.n_a, f.n_b, f.n_groups, len(f.links) // 8] for f in found], np.int64).T
+                sums = np.array([[f.n_a, f.n_b, f.n_groups, len(f.links) // 4] for f in found], np.int64).T
                 checksums = [hashlib.sha256(f.groups[:-1]).hexdigest() if f.n_a else "" for f in found]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -248,8 +250,8 @@ def _count_pairs(links: DataFrame, per_row: bool) -> DataFrame:
             rows, data = batch.column("row"), batch.column("links")
             parts = [(rows[i].as_py(), data[i].as_buffer()) for i in range(len(data))] if per_row else [(None, b"".join(data.to_pylist()))]
             for row, part in parts:
-                pairs, n = np.unique(np.frombuffer(part, "<i8"), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([row] * len(pairs), pa.int64()), pa.array(pairs), pa.array(n)], names=["row", "pair", "n"])
+                pairs, n = np.unique(np.frombuffer(part, "<u4"), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([row] * len(pairs), pa.int64()), pa.array(pairs.astype(np.int64)), pa.array(n)], names=["row", "pair", "n"])
 
     return links.select("row", "links").mapInArrow(count_links, "row long, pair long, n long")
 
@@ -258,7 +260,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """Links of each id pair in all documents: (pair, count, best), ``best`` being 1 where no
     other first id is linked more often with the pair's second id."""
     counts = checkpointed(_count_pairs(aligned, per_row=False).groupBy("pair").agg(F.sum("n").alias("count")))
-    second = F.col("pair").bitwiseAND(0xFFFFFFFF).alias("second")
+    second = F.col("pair").bitwiseAND(0xFFFF).alias("second")
     highest = counts.groupBy(second).agg(F.max("count").alias("highest"))
     return counts.withColumn("second", second).join(highest, "second").select("pair", "count", (F.col("count") == F.col("highest")).cast("long").alias("best"))
 
@@ -273,14 +275,14 @@ def score_links(aligned: DataFrame, max_pairs_sent: int = MAX_PAIRS_SENT) -> Dat
         return aligned.drop("links").join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])
 
     table = pairs.orderBy("pair").toArrow()
-    sent = aligned.sparkSession.sparkContext.broadcast([table[c].to_numpy() for c in ("pair", "count", "best")])
+    sent = aligned.sparkSession.sparkContext.broadcast((table["pair"].to_numpy().astype("<u4"), table["count"].to_numpy(), table["best"].to_numpy()))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, count, best = sent.value
         for batch in batches:
             sums = []
             for links in batch.column("links"):
-                at = np.searchsorted(pair, np.frombuffer(links.as_buffer(), "<i8"))
+                at = np.searchsorted(pair, np.frombuffer(links.as_buffer(), "<u4"))
                 sums.append((int(best[at].sum()), int(count[at].sum())))
             new = np.array(sums, np.int64).reshape(-1, 2).T
             kept = batch.drop_columns(["links"])

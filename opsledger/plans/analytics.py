@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsledger.operators import approx, category_checks, plan, quality, timeline, units, variance
+from opsledger.operators import approx, category_checks, plan, quality, steady_rates, timeline, units, variance
 from opsledger.operators.ingest import ingest_ops_reports
 from opsledger.plans.common import category_lines, current_facts, inputs, weekly_facts
 
@@ -92,6 +92,10 @@ def returns_margin_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_checks.returns_margin_impact(current_facts(t, with_plan=False), category_lines(t))
 
 
+def steady_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steady_rates.steady_return_rates(category_lines(inputs(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- calendar and plan
 
 def week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

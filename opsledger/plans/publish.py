@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from opsledger.operators import approx
 from opsledger.operators import categories as cat
 from opsledger.operators import category_checks
 from opsledger.operators import commentary as com
@@ -114,6 +115,13 @@ def ingest_category_reports(spark: SparkSession, data_dir: str, out_dir: str | N
     return _publish(lines, f"{root}/current_category_lines").select(*CATEGORY_LINE_COLUMNS)
 
 
+def active_unit_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish one summary of the active units per week, and compare any two weeks from these
+    summaries alone."""
+    sketches = approx.weekly_unit_sketches(inputs(spark, data_dir).weekly_ops)
+    return approx.active_unit_overlap(_publish(sketches, f"{output_root(spark, out_dir)}/active_unit_sketches"))
+
+
 # ---------------------------------------------------------------- fact tables
 
 def build_weekly_ops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +21,7 @@ from opsledger.plans import publish
 from opsledger.plans.common import current_facts, inputs, weekly_facts
 from opsledger.sources.sinks import UnsafeOverwrite, read_csv, replace_table, write_csv
 from opsledger.sources.tables import read_table, scan_table
+from opsledger.sources import upsert
 from opsledger.sources.upsert import read_latest
 from opsledger.streaming import alerts
 from opsledger.streaming import reports as streams
@@ -136,15 +139,15 @@ def test_quarantine_and_region_plan_are_written(spark, sf0001, scratch):
 
 @pytest.mark.parametrize("stopped_at", ["facts", "totals"])
 def test_stream_stopped_inside_a_batch(spark, sf0001, scratch, monkeypatch, stopped_at):
-    out, write = str(scratch / f"stopped-{stopped_at}"), streams.write_batch
+    out, write = str(scratch / f"stopped-{stopped_at}"), upsert.write_batch
 
-    def stop(rows, path, batch_id):
-        if path.endswith("totals") == (stopped_at == "totals"):
+    def stop(rows, path, batch_id, partition_by):
+        if ("totals" in path) == (stopped_at == "totals"):
             Path(f"{path}/batch={batch_id}/_temporary").mkdir(parents=True)
             raise RuntimeError("stopped")
-        return write(rows, path, batch_id)
+        return write(rows, path, batch_id, partition_by)
 
-    monkeypatch.setattr(streams, "write_batch", stop)
+    monkeypatch.setattr(upsert, "write_batch", stop)
     with pytest.raises(StreamingQueryException):
         streams.stream_weekly_revenue(spark, sf0001, out)
     monkeypatch.undo()
@@ -153,6 +156,43 @@ def test_stream_stopped_inside_a_batch(spark, sf0001, scratch, monkeypatch, stop
     assert rows_of(totals) == rows_of(expected.select(*totals.columns))
 
 
+def test_stream_reads_only_the_weeks_of_a_batch(spark, sf0001, scratch):
+    source, out = scratch / "one_week_source", scratch / "one_week"
+    source.mkdir()
+    reports = read_table(spark, sf0001, "weekly_ops").toArrow()
+    pq.write_table(reports, source / "first.parquet")
+    before = {r.week_num: r for r in streams.stream_weekly_revenue(spark, sf0001, str(out), str(source)).collect()}
+    stored = [p for p in out.glob("*/table/unit_weeks/**/*.parquet") if p.parent.name != "week_num=7"]
+    assert len(stored) >= 100
+    for path in stored:
+        path.write_bytes(b"deliberately unreadable, made up for the test")
+    late = reports.filter(pc.equal(reports["week_num"], 7)).slice(0, 1).to_pylist()[0]
+    late |= {"report_id": 1, "unit_id": -7, "revenue": 50.0, "cogs": 1.0, "opex": 1.0, "fulfillment_cost": 1.0, "orders": 3}
+    pq.write_table(pa.Table.from_pylist([late], reports.schema), source / "second.parquet")
+    after = {r.week_num: r for r in streams.stream_weekly_revenue(spark, sf0001, str(out), str(source)).collect()}
+    assert after[7].total_revenue == pytest.approx(before[7].total_revenue + 50)
+    assert (after[7].total_orders, after[7].units_reporting) == (before[7].total_orders + 3, before[7].units_reporting + 1)
+    assert {w: r for w, r in after.items() if w != 7} == {w: r for w, r in before.items() if w != 7}
+
+
+def test_periods_take_over_the_latest_rows(spark, scratch):
+    path, schema, latest = str(scratch / "periods"), "k long, at long, v string", {}
+    for batch in range(7):
+        rows = [(k, batch if k else 9 - batch, f"{batch}") for k in range(batch % 3 + 1)]
+        for k, at, v in rows:
+            latest[k] = max(latest.get(k, (-1, "")), (at, v))
+        df = spark.createDataFrame(rows, schema)
+        for _ in range(2):  # A repeated batch changes nothing.
+            upsert.add_batch(df, path, batch, ["k"], ["at"], ["k"], merge_every=3)
+        found = upsert.read_newest(spark, path, df.schema, ["k"], ["at"])
+        assert {r.k: (r["at"], r.v) for r in found.collect()} == latest
+    # Earlier periods are not read, and a period that is not complete does not count.
+    for name in ("from=0", "from=3"):
+        Path(path, name).rename(Path(path, f"_{name}"))
+    Path(path, "from=9/batch=9/_temporary").mkdir(parents=True)
+    assert {r.k: (r["at"], r.v) for r in upsert.read_newest(spark, path, df.schema, ["k"], ["at"]).collect()} == latest
+
+
 def test_stream_restart_without_loss_or_double_counting(spark, sf001, scratch):
     src = scratch / "stream_source"
     src.mkdir()

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 # Valid reporting weeks: two trading years of 52 weeks.
 FIRST_WEEK = 1
 LAST_WEEK = 104
+YEAR_WEEKS = 52
 
 # Calendar origin: week 1 starts on Monday 2024-01-01.
 CALENDAR_START = "2024-01-01"

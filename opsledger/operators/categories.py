@@ -215,6 +215,34 @@ def allocation_reconciliation(facts: DataFrame, allocated: DataFrame) -> DataFra
     )
 
 
+def category_plan(region_plan: DataFrame, params: DataFrame) -> DataFrame:
+    """Split each region's weekly plan over the categories in whole amounts that add up exactly.
+
+    A category first gets its share rounded down. What is left, less than one per category, goes
+    one by one to those with the largest fractions, ties to the first name. Weights of equal
+    names are added.
+    """
+    weights = params.groupBy(normalized("category").alias("category")).agg(F.sum("weight").alias("weight"))
+    # One small array on every row, as in the split of actual figures.
+    plan = weights.agg(F.sort_array(F.collect_list(F.struct("category", "weight")))).scalar()
+    total = weights.agg(F.sum("weight")).scalar()
+    split = region_plan.select("week_num", "region", "week_start", "revenue_target", "orders_target", F.explode(plan).alias("_c")).select(
+        "*", F.col("_c.category").alias("category"), F.try_divide(F.col("_c.weight"), total).alias("_share")
+    )
+
+    def whole(target: str):
+        exact = F.col(target) * F.col("_share")
+        group = Window.partitionBy("week_num", "region")
+        left = F.round(F.col(target) - F.sum(F.floor(exact)).over(group))
+        place = F.row_number().over(group.orderBy(F.desc(exact - F.floor(exact)), "category"))
+        return F.floor(exact) + F.when(place <= left, 1).otherwise(0)
+
+    return split.select(
+        "week_num", "region", "category", "week_start",
+        whole("revenue_target").cast("double").alias("revenue_target"), whole("orders_target").cast("long").alias("orders_target"),
+    )
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB SQL over the raw tables stating the same results; see opsledger.functions.sqltext.
 

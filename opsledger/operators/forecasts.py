@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsledger.config import YEAR_WEEKS
 from opsledger.functions.expressions import normalized, ratio
 from opsledger.operators.ingest import planned_revenue
-from opsledger.operators.models import YEAR_WEEKS, revenue_forecast
+from opsledger.operators.models import revenue_forecast
 from opsledger.sources.sinks import checkpointed
 
 COMPANY = "ALL"

@@ -20,14 +20,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsledger.config import DEFAULT_THRESHOLDS
+from opsledger.config import DEFAULT_THRESHOLDS, YEAR_WEEKS
 from opsledger.functions.expressions import change_pct, pct_of, ratio
 from opsledger.functions.windows import ordered, preceding, previous
 from opsledger.operators.units import below_plan, unit_growth_fit
 from opsledger.sources.sinks import checkpointed, ensure_checkpoint_dir
 
-YEAR_WEEKS = 52
-
 
 def revenue_forecast(
     facts: DataFrame,

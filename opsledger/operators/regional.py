@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsledger.config import DEFAULT_THRESHOLDS
+from opsledger.config import DEFAULT_THRESHOLDS, LAST_WEEK, YEAR_WEEKS
 from opsledger.functions.expressions import (
     change_pct,
     exact_mean_2dp,
@@ -24,6 +24,7 @@ from opsledger.functions.expressions import (
 from opsledger.functions import sqltext as sql
 from opsledger.functions.windows import ordered, previous, trailing
 from opsledger.operators.facts import WEEKLY_FACTS_SQL
+from opsledger.operators.ingest import CURRENT_FACTS_SQL
 from opsledger.operators.weekly import keep_latest_week
 
 BY_REGION = ("region",)
@@ -236,6 +237,42 @@ def ewma_revenue_by_region(facts: DataFrame, alpha: float = 0.3) -> DataFrame:
     return facts.select("week_num", "region", "revenue", ewma.alias("ewma"))
 
 
+def like_for_like_growth(current: DataFrame) -> DataFrame:
+    """Yearly revenue growth per week and region of the units that reported in both years, and
+    the revenue won or lost through other units.
+
+    A unit that changed its region counts as new in one and as lost in the other. Each
+    unit-week is set beside the one a year before by grouping, so no join is needed.
+    """
+    def side(name: str, shift: int) -> DataFrame:
+        rows = current.select("unit_id", (F.col("week_num") + shift).alias("week_num"), F.struct("region", "revenue").alias(name))
+        return rows.where(F.col("week_num").between(YEAR_WEEKS + 1, LAST_WEEK))
+
+    pairs = side("now", 0).unionByName(side("before", YEAR_WEEKS), allowMissingColumns=True).groupBy("unit_id", "week_num").agg(
+        F.max("now").alias("now"), F.max("before").alias("before")
+    )
+    same = F.coalesce(F.col("now.region") == F.col("before.region"), F.lit(False))
+    none = F.lit(None).cast("double")
+
+    def part(region, revenue, prior, added, lost):
+        values = {"region": region, "revenue": revenue, "prior_revenue": prior, "added_revenue": added, "lost_revenue": lost}
+        return F.struct(*[c.alias(name) for name, c in values.items()])
+
+    now, before = F.col("now.revenue"), F.col("before.revenue")
+    parts = F.when(same, F.array(part(F.col("now.region"), now, before, none, none))).otherwise(F.array(
+        F.when(F.col("now").isNotNull(), part(F.col("now.region"), none, none, now, none)),
+        F.when(F.col("before").isNotNull(), part(F.col("before.region"), none, none, none, before)),
+    ))
+    sums = pairs.select("week_num", F.explode(parts).alias("_p")).where("_p IS NOT NULL").select("week_num", "_p.*").groupBy("week_num", "region").agg(
+        F.count("revenue").alias("comparable_units"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("revenue", "prior_revenue", "added_revenue", "lost_revenue")],
+    )
+    return sums.select(
+        "week_num", "region", "comparable_units", "revenue", "prior_revenue",
+        r2(change_pct("revenue", "prior_revenue")).alias("growth_pct"), "added_revenue", "lost_revenue",
+    )
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB SQL over the raw tables stating the same results; see opsledger.functions.sqltext.
 
@@ -327,3 +364,19 @@ smoothed AS (
   SELECT o.region, o.week_num, o.revenue, o.rn, {sql.d(0.3)} * o.revenue + {sql.d(1.0 - 0.3)} * s.ewma
   FROM ordered_rows o JOIN smoothed s ON o.region = s.region AND o.rn = s.rn + 1)
 SELECT week_num, region, revenue, ewma FROM smoothed"""
+
+LIKE_FOR_LIKE_GROWTH_SQL = "WITH " + CURRENT_FACTS_SQL + f""",
+pairs AS (
+  SELECT coalesce(n.week_num, b.week_num + 52) AS week_num, n.region AS now_region, b.region AS before_region,
+    n.revenue AS now, b.revenue AS before
+  FROM current_facts n FULL JOIN current_facts b ON n.unit_id = b.unit_id AND n.week_num = b.week_num + 52
+),
+parts AS (
+  SELECT week_num, now_region AS region, now AS revenue, before AS prior, 0.0 AS added, 0.0 AS lost, 1 AS units
+  FROM pairs WHERE now_region = before_region
+  UNION ALL SELECT week_num, now_region, 0, 0, now, 0, 0 FROM pairs WHERE now_region IS NOT NULL AND now_region IS DISTINCT FROM before_region
+  UNION ALL SELECT week_num, before_region, 0, 0, 0, before, 0 FROM pairs WHERE before_region IS NOT NULL AND now_region IS DISTINCT FROM before_region
+)
+SELECT week_num, region, CAST(sum(units) AS BIGINT) AS comparable_units, sum(revenue) AS revenue, sum(prior) AS prior_revenue,
+  {sql.r(sql.pct("sum(revenue) - sum(prior)", "sum(prior)"), 2)} AS growth_pct, sum(added) AS added_revenue, sum(lost) AS lost_revenue
+FROM parts WHERE week_num BETWEEN 53 AND 104 GROUP BY week_num, region"""

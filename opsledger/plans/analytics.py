@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsledger.operators import approx, category_checks, plan, quality, steady_rates, timeline, units, variance
+from opsledger.operators import approx, category_checks, plan, quality, regional, steady_rates, timeline, units, variance
 from opsledger.operators.ingest import ingest_ops_reports
 from opsledger.plans.common import category_lines, current_facts, inputs, weekly_facts
 
@@ -72,6 +72,10 @@ def revenue_variance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return variance.revenue_variance_bridge(current_facts(inputs(spark, data_dir)))
 
 
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regional.like_for_like_growth(current_facts(inputs(spark, data_dir), with_plan=False))
+
+
 def new_unit_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
     return variance.new_unit_ramp(current_facts(t, with_plan=False), t.ops_units)

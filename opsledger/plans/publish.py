@@ -9,6 +9,7 @@ exactly what a downstream reader sees.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -33,14 +34,17 @@ from opsledger.operators.ingest import (
     quarantine_ops_reports,
 )
 from opsledger.operators.monthly import monthly_pnl
-from opsledger.operators.plan import region_targets, unit_targets
+from opsledger.operators.plan import next_year_targets, region_targets, unit_targets
+from opsledger.operators.quarters import QUARTERS, closed_at, quarter_books
 from opsledger.operators.regional import region_scorecard_all_period
 from opsledger.operators.facts import PRODUCT_FACTS_SQL, WEEKLY_FACTS_SQL
 from opsledger.operators.timeline import report_history
 from opsledger.operators.weekly import weekly_report_base
 from opsledger.plans.common import inputs
 from opsledger.sources.sinks import (
+    checkpointed,
     ensure_checkpoint_dir,
+    path_exists,
     replace_folder,
     replace_table,
     save_named_table,
@@ -48,7 +52,8 @@ from opsledger.sources.sinks import (
     shared_dir,
     write_csv,
 )
-from opsledger.sources.upsert import read_partitioned, write_batch
+from opsledger.sources.tables import table_path
+from opsledger.sources.upsert import BATCH, read_batches, read_partitioned, write_batch
 
 # Default cutoff of the late-report merge, in UTC.
 MERGE_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -105,6 +110,42 @@ def publish_region_plan(spark: SparkSession, data_dir: str, out_dir: str | None
     return plan
 
 
+def publish_category_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the weekly plan of every region and category as a table and as CSV."""
+    t = inputs(spark, data_dir)
+    root = f"{output_root(spark, out_dir)}/category_plan"
+    plan = _publish(cat.category_plan(region_targets(unit_targets(t.ops_units), t.ops_units), t.category_params), f"{root}/table")
+    write_csv(plan, f"{root}/csv")
+    return plan
+
+
+def build_next_year_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write next year's weekly plan of every open unit as a table and as CSV, beside the current plan."""
+    t = inputs(spark, data_dir)
+    root = f"{output_root(spark, out_dir)}/next_year_targets"
+    targets = _publish(next_year_targets(ops_ingest(t.weekly_ops, None), t.ops_units), f"{root}/table")
+    write_csv(targets, f"{root}/csv")
+    return targets
+
+
+def close_quarters(spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime | None = None) -> DataFrame:
+    """Add every quarter that has closed by ``now`` to the ledger of its source, and return the ledger.
+
+    Quarters that the ledger holds are never written again. A quarter whose writing was stopped
+    midway is not in the ledger yet, and is written in full by the next run.
+    """
+    source = table_path(data_dir, "weekly_ops")
+    path = f"{output_root(spark, out_dir)}/quarter_ledger-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    books = quarter_books(report_history(inputs(spark, data_dir).weekly_ops))
+    moment = (now or datetime.now(timezone.utc)).timestamp()
+    due = [q for q in range(1, QUARTERS + 1) if closed_at(q) <= moment and not path_exists(spark, f"{path}/{BATCH}={q}/_SUCCESS")]
+    if due:
+        books = checkpointed(books)  # A row per region and quarter, read once for each quarter due.
+    for quarter in due:
+        write_batch(books.where(F.col("quarter") == quarter).coalesce(1), path, quarter)
+    return read_batches(spark, path, books.schema).drop(BATCH)
+
+
 def ingest_category_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw category lines, quarantine the invalid ones and publish the current
     lines."""

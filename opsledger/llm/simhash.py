@@ -7,6 +7,7 @@ word per bit position, so that a few word operations update 64 distances at once
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -21,7 +22,7 @@ from opsledger.llm.components import connected_components
 BITS = 64
 LANES = 64
 SEED = 42
-# Larger buckets are compared as pairs of blocks of about this many fingerprints.
+# Buckets of more fingerprints than this are split.
 BLOCK = 512
 # Comparisons held in memory at once, and bit positions between two looks for lost blocks.
 CHUNK = 1 << 17
@@ -138,29 +139,53 @@ def _smallest_linked(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         label = new
 
 
-def link_fingerprints(distinct: DataFrame, radius: int, block: int = BLOCK) -> DataFrame:
-    """Links (a, b) that join the same components as all pairs within ``radius`` bits.
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def _finer(mask: int, radius: int) -> list[int]:
+    """Masks that add one of radius + 1 parts of the other bits. Fingerprints within the radius
+    that agree under ``mask`` agree under at least one of these."""
+    free = [b for b in range(BITS) if not mask >> b & 1]
+    return [mask | sum(1 << int(b) for b in part) for part in np.array_split(free, radius + 1)]
 
-    ``distinct`` has (node, fingerprint), each fingerprint once. The bits are cut into
-    radius + 2 parts: two fingerprints within the radius agree in at least two parts, so they
-    share one of the buckets formed by all pairs of parts. A bucket of more than ``block``
-    fingerprints is dealt out as pairs of blocks, and each task reports a chain of links
-    instead of all pairs.
+
+def small_buckets(distinct: DataFrame, radius: int, block: int = BLOCK) -> DataFrame:
+    """Buckets (mask, key) of fingerprints such that any two within the radius share one.
+
+    The bits are cut into radius + 2 parts. Two fingerprints within the radius agree in at least
+    two of these, so buckets form by all pairs of parts. A bucket of more than ``block``
+    fingerprints is split by parts of its other bits, again and again. Each split copies a
+    fingerprint radius + 1 times, and the splits end when a bucket has too few free bits for more
+    than ``block`` fingerprints. So the copies don't grow with the size of a bucket.
     """
     parts = np.array_split(np.arange(BITS), radius + 2)
     masks = [sum(1 << int(b) for b in np.concatenate(pair)) for pair in combinations(parts, 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keys = F.array(*[F.struct(F.lit(t).alias("t"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key")) for t, m in enumerate(signed)])
-    members = distinct.select("node", "fingerprint", F.inline(keys))
-    sizes = members.groupBy("t", "key").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / F.lit(block)).cast("int")
-    dealt = (
-        members.join(sizes, ["t", "key"])
-        .withColumn("mine", F.pmod(F.xxhash64("fingerprint"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("t", "key", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "node", "fingerprint")
-    )
-    group = ["t", "key", "low", "high"]
+    start = F.array(*[F.lit(_signed(m)) for m in masks])
+    members = distinct.select("node", "fingerprint", F.explode(start).alias("mask"))
+    found = []
+    while True:
+        members = members.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        sizes = checkpointed(members.groupBy("mask", "key").agg(F.count("*").alias("size")).where("size > 1"))
+        splits = {m: _finer(m, radius) for m in masks if BITS - m.bit_count() > max(radius, int(block).bit_length() - 1)}
+        large = F.col("size") > block
+        if not splits or sizes.where(large).isEmpty():
+            return reduce(DataFrame.unionByName, [*found, members.join(sizes.drop("size"), ["mask", "key"])])
+        large = large & F.col("mask").isin([_signed(m) for m in splits])
+        found.append(members.join(sizes.where(~large).drop("size"), ["mask", "key"]))
+        finer = F.create_map(*[c for m, f in splits.items() for c in (F.lit(_signed(m)), F.array(*[F.lit(_signed(x)) for x in f]))])
+        members = members.join(sizes.where(large).drop("size"), ["mask", "key"]).select("node", "fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
+        members = members.distinct()  # Several masks may lead to the same finer one.
+        masks = sorted({x for f in splits.values() for x in f})
+
+
+def link_fingerprints(distinct: DataFrame, radius: int, block: int = BLOCK) -> DataFrame:
+    """Links (a, b) that join the same components as all pairs within ``radius`` bits.
+
+    ``distinct`` has (node, fingerprint), each fingerprint once. Fingerprints are compared
+    inside their buckets, and each task reports a chain of links instead of all pairs.
+    """
+    group = ["mask", "key"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: pa.Table | None = None
@@ -177,7 +202,8 @@ def link_fingerprints(distinct: DataFrame, radius: int, block: int = BLOCK) -> D
             yield _links(kept, group, radius)
 
     node_type = distinct.schema["node"].dataType.simpleString()
-    return dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, f"a {node_type}, b {node_type}")
+    buckets = small_buckets(distinct, radius, block).select(*group, "node", "fingerprint")
+    return buckets.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, f"a {node_type}, b {node_type}")
 
 
 def _links(table: pa.Table, group: list[str], radius: int) -> pa.RecordBatch:

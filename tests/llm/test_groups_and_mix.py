@@ -67,6 +67,20 @@ def test_links_join_all_near_fingerprints(spark, block):
     assert _plain_components(nodes, links) == _plain_components(nodes, _near(prints, 2))
 
 
+@pytest.mark.parametrize("free_bits", [12, 32])
+def test_large_buckets_are_split(spark, free_bits):
+    """Fingerprints that all share their other bits: copies don't grow with their number."""
+    rng = random.Random(free_bits)
+    copies = []
+    for size in (500, 4000):
+        prints = [(i, p) for i, p in enumerate(rng.sample(range(1 << free_bits), size))]
+        buckets = simhash.small_buckets(spark.createDataFrame(prints, "node long, fingerprint long"), 2, 64)
+        copies.append(buckets.count() / size)
+        largest = buckets.groupBy("mask", "key").count().agg({"count": "max"}).first()[0]
+        assert largest <= 64
+    assert copies[1] <= 6 * 3**5 and (free_bits < 32 or copies[1] < 30)
+
+
 def test_near_duplicate_groups(spark):
     rng = random.Random(1)
     words = [f"w{i}" for i in range(500)]

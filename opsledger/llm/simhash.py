@@ -12,6 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ LANES = 64
 SEED = 42
 # Buckets of more fingerprints than this are split.
 BLOCK = 512
+# Buckets that are compared in one go.
+BUCKETS_AT_ONCE = 200
 # Comparisons held in memory at once, and bit positions between two looks for lost blocks.
 CHUNK = 1 << 17
 PLANES_PER_LOOK = 8
@@ -185,38 +188,26 @@ def link_fingerprints(distinct: DataFrame, radius: int, block: int = BLOCK) -> D
     ``distinct`` has (node, fingerprint), each fingerprint once. Fingerprints are compared
     inside their buckets, and each task reports a chain of links instead of all pairs.
     """
-    group = ["mask", "key"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: pa.Table | None = None
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([kept, table]) if kept is not None else table
-            last = table.slice(max(0, table.num_rows - 1)).select(group).to_pylist()
-            same = np.logical_and.reduce([table.column(c).to_numpy() == last[0][c] for c in group]) if last else np.zeros(0, bool)
-            # The last bucket may go on in the next batch.
-            whole = int(len(same) - same[::-1].argmin()) if not same.all() else 0
-            kept = table.slice(whole)
-            yield _links(table.slice(0, whole), group, radius)
-        if kept is not None:
-            yield _links(kept, group, radius)
+            for at in range(0, batch.num_rows, BUCKETS_AT_ONCE):
+                yield _links(batch.column("members").slice(at, BUCKETS_AT_ONCE), radius)
 
     node_type = distinct.schema["node"].dataType.simpleString()
-    buckets = small_buckets(distinct, radius, block).select(*group, "node", "fingerprint")
-    return buckets.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, f"a {node_type}, b {node_type}")
-
-
-def _links(table: pa.Table, group: list[str], radius: int) -> pa.RecordBatch:
-    nodes, n = table.column("node").combine_chunks(), table.num_rows
-    label = np.arange(n)
-    if n:
-        columns = [table.column(c).to_numpy() for c in group]
-        changed = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
-        bucket = np.concatenate([[0], np.cumsum(changed)])
-        prints = table.column("fingerprint").to_numpy().view(np.uint64)
-        for i, j in linked_pairs(prints, bucket, radius):
-            label = _smallest_linked(n, np.concatenate([i, np.arange(n)]), np.concatenate([j, label]))
-    moved = np.flatnonzero(label != np.arange(n))
+    # A bucket is gathered into one row: the planner may undo a repartition that follows a join.
+    buckets = small_buckets(distinct, radius, block).groupBy("mask", "key").agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
+    return buckets.select("members").mapInArrow(compare, f"a {node_type}, b {node_type}")
+
+
+def _links(buckets: pa.ListArray, radius: int) -> pa.RecordBatch:
+    nodes, prints = buckets.flatten().flatten()
+    bucket = np.repeat(np.arange(len(buckets)), pc.list_value_length(buckets).to_numpy())
+    every = np.arange(len(nodes))
+    label = every
+    for i, j in linked_pairs(prints.to_numpy().view(np.uint64), bucket, radius):
+        label = _smallest_linked(len(nodes), np.concatenate([i, every]), np.concatenate([j, label]))
+    moved = np.flatnonzero(label != every)
     return pa.RecordBatch.from_arrays([nodes.take(pa.array(moved)), nodes.take(pa.array(label[moved]))], names=["a", "b"])
 
 

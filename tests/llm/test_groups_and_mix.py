@@ -67,6 +67,16 @@ def test_links_join_all_near_fingerprints(spark, block):
     assert _plain_components(nodes, links) == _plain_components(nodes, _near(prints, 2))
 
 
+def test_near_fingerprints_of_different_partitions_are_linked(spark):
+    rng = random.Random(8)
+    prints = [rng.getrandbits(63) for _ in range(20_000)]
+    # Each of the first 500 has a near copy at the other end of the table.
+    prints += [p ^ 1 << rng.randrange(63) for p in prints[:500]]
+    distinct = spark.createDataFrame(list(enumerate(prints)), "node long, fingerprint long").repartition(8, "node")
+    links = simhash.link_fingerprints(distinct, 2).collect()
+    assert {(min(r), max(r)) for r in links} == {(i, 20_000 + i) for i in range(500)}
+
+
 @pytest.mark.parametrize("free_bits", [12, 32])
 def test_large_buckets_are_split(spark, free_bits):
     """Fingerprints that all share their other bits: copies don't grow with their number."""

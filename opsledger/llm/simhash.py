@@ -216,11 +216,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
     Returns (doc_id, fingerprint, component_id) for every row, component_id being the
     smallest doc_id that can be reached over links; a document without links is its own
-    group. Null and empty texts have fingerprint zero and are linked like any other. Rows
-    with a null doc_id keep a null component unless their fingerprint has another row.
+    group. Null and empty texts have fingerprint zero and are linked like any other. Only
+    fingerprints link rows: a doc_id may be repeated with another text, and rows with a null
+    doc_id link others, but only a group without any doc_id has a null component.
     """
     prints = checkpointed(fingerprints(docs, shingle))
-    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    found = connected_components(link_fingerprints(distinct.where("node is not null"), radius))
-    groups = distinct.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
+    links = link_fingerprints(distinct.select(F.col("fingerprint").alias("node"), "fingerprint"), radius)
+    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
+    ids = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min("smallest").alias("component_id"))
+    found = distinct.join(linked.join(ids, "component"), "fingerprint", "left")
+    groups = found.select("fingerprint", F.coalesce("component_id", "smallest").alias("component_id"))
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -105,6 +105,17 @@ def test_near_duplicate_groups(spark):
     assert {r.doc_id: r.component_id for r in found if r.doc_id is not None} == _plain_components(ids, links)
 
 
+def test_only_fingerprints_link_documents(spark, monkeypatch):
+    """Null ids join the groups on both sides of them, and a repeated id joins nothing."""
+    prints = {"a": 0b1, "b": 0b111, "c": 0b11111, "d": 0xFF << 20, "e": 0xFF << 40, "f": 0xFF << 50}
+    rows = [(7, "a"), (None, "b"), (5, "c"), (9, "d"), (3, "d"), (3, "e"), (8, "e"), (None, "f")]
+    signed = spark.createDataFrame([(i, prints[t]) for i, t in rows], "doc_id long, fingerprint long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, shingle: signed)
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    group = {"a": 5, "b": 5, "c": 5, "d": 3, "e": 3, "f": None}
+    assert sorted(str(tuple(r)) for r in found) == sorted(str((i, prints[t], group[t])) for i, t in rows)
+
+
 def _seats_one_by_one(votes, house):
     seats = dict.fromkeys(votes, 0)
     for _ in range(house):

@@ -28,7 +28,9 @@ from opsledger.llm.tokens import IRREGULAR_SPACE, grouped
 
 # Distinct words that are encoded in one call, and bytes of text that are aligned together.
 WORDS_AT_ONCE = 20_000
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
+# Bytes of linked pairs that are counted together.
+LINK_BYTES = 8_000_000
 # Pair counts are sent to every task up to this many pairs, and joined by a shuffle beyond it.
 MAX_PAIRS_SENT = 4_000_000
 
@@ -242,18 +244,22 @@ def align_documents(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataF
     return docs.select("doc_id", "text").mapInArrow(align_batches, schema)
 
 
-def _count_pairs(links: DataFrame, per_row: bool) -> DataFrame:
-    """How often each id pair is linked (pair, n), in each row or in all that a task reads."""
+def count_links(batches: Iterator[pa.RecordBatch], per_row: bool) -> Iterator[pa.RecordBatch]:
+    """How often each id pair is linked, in each row or in parts of about LINK_BYTES."""
+    for batch in batches:
+        rows, data = batch.column("row"), batch.column("links")
+        if per_row:
+            parts = ((row.as_py(), links.as_buffer()) for row, links in zip(rows, data, strict=True))
+        else:
+            parts = ((None, b"".join(links.to_pylist())) for links in grouped(data, LINK_BYTES))
+        for row, part in parts:
+            pairs, n = np.unique(np.frombuffer(part, "<u4"), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array([row] * len(pairs), pa.int64()), pa.array(pairs.astype(np.int64)), pa.array(n)], names=["row", "pair", "n"])
 
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, data = batch.column("row"), batch.column("links")
-            parts = [(rows[i].as_py(), data[i].as_buffer()) for i in range(len(data))] if per_row else [(None, b"".join(data.to_pylist()))]
-            for row, part in parts:
-                pairs, n = np.unique(np.frombuffer(part, "<u4"), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([row] * len(pairs), pa.int64()), pa.array(pairs.astype(np.int64)), pa.array(n)], names=["row", "pair", "n"])
 
-    return links.select("row", "links").mapInArrow(count_links, "row long, pair long, n long")
+def _count_pairs(links: DataFrame, per_row: bool) -> DataFrame:
+    """Counts (row, pair, n) of ``count_links``, to be added up."""
+    return links.select("row", "links").mapInArrow(lambda batches: count_links(batches, per_row), "row long, pair long, n long")
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from opsledger.llm import token_alignment
@@ -96,6 +98,19 @@ def test_shared_cuts():
             assert a[of_a - 1].tolist() == b[of_b - 1].tolist() == np.intersect1d(a, b).tolist()
 
 
+def test_counting_links_takes_less_memory_than_they_do():
+    links = np.random.default_rng(1).integers(0, 1000, (1000, 15_000)).astype("<u4")
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array([x.tobytes() for x in links], pa.binary())], names=["row", "links"])
+    tracemalloc.start()
+    total = np.zeros(1000, np.int64)
+    for counts in token_alignment.count_links([batch], per_row=False):
+        np.add.at(total, counts.column("pair").to_numpy(), counts.column("n").to_numpy())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (total == np.bincount(links.ravel())).all()
+    assert peak < links.nbytes
+
+
 def test_empty_table_and_null_ids(spark):
     schema = "doc_id long, text string"
     paths = default_tokenizer(), token_alignment.default_pieces()

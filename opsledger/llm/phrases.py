@@ -33,6 +33,11 @@ _MARK_ENDS = bytes.maketrans(PIECE_ENDS, _END * len(PIECE_ENDS))
 LONGEST = 4
 # Words whose phrases a task counts together before passing the counts on.
 BLOCK_WORDS = 4_000_000
+# A block's phrases are counted in so many parts, told apart by the first word. Equal phrases lie
+# in one part, so more parts take less memory and give the same rows.
+PARTS = 16
+# Positions looked up, and rows passed on, at once.
+SLICE = 1 << 16
 # Bits of the filter of frequent pairs. It is sent to every task, whatever the data's size.
 FILTER_BITS = 1 << 27
 
@@ -53,21 +58,40 @@ class WordBlock:
     def add(self, text: str, lang: str) -> None:
         words = text.encode().lower().translate(_MARK_ENDS).replace(_END, b" \xff ").split()
         words.append(_END)
-        self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+        self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
         self.text_langs.append(self.langs[lang])
         self.size += len(words)
 
     def close(self) -> None:
         """Set ``words`` and ``lang_of``, the word and language numbers of all positions."""
         self.words = np.concatenate(self.texts)
-        self.lang_of = np.repeat(np.array(self.text_langs), [len(t) for t in self.texts])
+        self.lang_of = np.repeat(np.array(self.text_langs, np.int32), [len(t) for t in self.texts])
         self.spelling = pa.array(list(self.numbers), pa.binary())
         self.lang_names = pa.array(list(self.langs), pa.string())
-
-    def counts(self, first: np.ndarray, length: int, n: np.ndarray) -> pa.RecordBatch:
+        del self.texts, self.numbers
+
+    def counts(self, begins: np.ndarray, pairs: np.ndarray, lengths: range) -> Iterator[pa.RecordBatch]:
+        """Rows for the phrases of these lengths that begin where ``begins`` is set and in which
+        every pair of words begins where ``pairs`` is set."""
+        part_of = (self.words % PARTS).astype(np.uint8)
+        for part in range(PARTS):
+            at = np.flatnonzero(begins & (part_of == part))
+            group = self.lang_of[at].astype(np.int64)
+            for length in range(1, lengths.stop):
+                if length > 1:
+                    goes_on = pairs[at + length - 2]
+                    at, group = at[goes_on], group[goes_on]
+                keys = group * len(self.spelling) + self.words[at + length - 1]
+                _, first, group, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+                if length in lengths:
+                    yield from self.spelled(at[first], length, n)
+
+    def spelled(self, first: np.ndarray, length: int, n: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Rows for the phrases of ``length`` words that begin at the positions ``first``."""
-        words = [self.spelling.take(pa.array(self.words[first + i])) for i in range(length)]
-        return self.rows(self.lang_of[first], pc.binary_join_element_wise(*words, b" "), n)
+        for start in range(0, len(first), SLICE):
+            at = first[start : start + SLICE]
+            words = [self.spelling.take(pa.array(self.words[at + i])) for i in range(length)]
+            yield self.rows(self.lang_of[at], pc.binary_join_element_wise(*words, b" "), n[start : start + SLICE])
 
     def rows(self, lang: np.ndarray, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
         columns = [self.lang_names.take(pa.array(lang)), phrase.cast(pa.string()), pa.array(n.astype(np.int64))]
@@ -95,18 +119,17 @@ def _count_blocks(docs: DataFrame, count_block: Callable[[WordBlock], Iterator[p
     return texts.mapInArrow(count_texts, COUNTS).repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
+def _pairs(real: np.ndarray) -> np.ndarray:
+    """Where a word is followed by another in its piece."""
+    return np.append(real[:-1] & real[1:], False)
+
+
 def _count_words_and_pairs(block: WordBlock) -> Iterator[pa.RecordBatch]:
     """Words, pairs of words, and all words of each language under the empty phrase."""
-    words, size = block.words, len(block.spelling)
-    singles = block.lang_of * size + words
-    real = words > 0
-    keys, n = np.unique(singles[real], return_counts=True)
-    yield block.rows(keys // size, block.spelling.take(pa.array(keys % size)), n)
+    real = block.words > 0
     total = np.bincount(block.lang_of[real], minlength=len(block.lang_names))
     yield block.rows(np.arange(len(total)), pa.array([b""] * len(total), pa.binary()), total)
-    keys, n = np.unique((singles[:-1] * size + words[1:])[real[:-1] & real[1:]], return_counts=True)
-    first, second = [block.spelling.take(pa.array(k % size)) for k in (keys // size, keys)]
-    yield block.rows(keys // size // size, pc.binary_join_element_wise(first, second, b" "), n)
+    yield from block.counts(real, _pairs(real), range(1, 3))
 
 
 def _pair_bits(lang: np.ndarray, first: np.ndarray, second: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,23 +163,14 @@ def pair_filter(pairs: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
 
 def _count_longer(block: WordBlock, field: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Phrases of three and four words in which every pair passes the filter."""
-    words, real = block.words, block.words > 0
+    words, passes = block.words, _pairs(block.words > 0)
     hashes = _hashes(block.spelling.to_pylist())
-    langs = _hashes([name.encode() for name in block.lang_names.to_pylist()])[block.lang_of]
-    passes = np.append(real[:-1] & real[1:], False)
-    at = np.flatnonzero(passes)
-    for place in _pair_bits(langs[at], hashes[words[at]], hashes[words[at + 1]], len(field) * 8):
-        passes[at] &= (field[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-    size = len(block.spelling)
-    begins = np.flatnonzero(passes)
-    group = np.zeros(len(words), np.int64)
-    _, group[begins] = np.unique((block.lang_of[begins] * size + words[begins]) * size + words[begins + 1], return_inverse=True)
-    for length in range(3, LONGEST + 1):
-        begins = begins[passes[begins + length - 2]]
-        _, first, same, n = np.unique(group[begins] * size + words[begins + length - 1], return_index=True, return_inverse=True, return_counts=True)
-        group[begins] = same
-        yield block.counts(begins[first], length, n)
+    langs = _hashes([name.encode() for name in block.lang_names.to_pylist()])
+    for start in range(0, len(words), SLICE):
+        at = start + np.flatnonzero(passes[start : start + SLICE])
+        for place in _pair_bits(langs[block.lang_of[at]], hashes[words[at]], hashes[words[at + 1]], len(field) * 8):
+            passes[at] &= (field[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    yield from block.counts(passes, passes, range(3, LONGEST + 1))
 
 
 def count_phrases(docs: DataFrame, min_count: int, filter_bits: int = FILTER_BITS) -> DataFrame:

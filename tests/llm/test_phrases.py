@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +71,26 @@ def test_blocks_add_up(spark, texts, monkeypatch):
     assert sorted(one.collect()) == sorted(phrases.count_phrases(docs, 3).collect())
 
 
+def test_counting_a_block_takes_little_memory():
+    rng = np.random.default_rng(1)
+    block = phrases.WordBlock()
+    for _ in range(100):
+        block.add(" ".join(map(str, rng.integers(0, 5000, 10_000))), "en")
+    block.close()
+    every_pair = np.full(1 << 10, 255, np.uint8)
+    found = Counter()
+    tracemalloc.start()
+    for batches in phrases._count_words_and_pairs(block), phrases._count_longer(block, every_pair):
+        for batch in batches:
+            assert batch.nbytes < 5_000_000
+            found[batch.column("phrase")[0].as_py().count(" ")] += sum(batch.column("n").to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The row for all words has no space either.
+    assert found == {0: 2_000_000, 1: 999_900, 2: 999_800, 3: 999_700}
+    assert peak < 30 * block.size
+
+
 def test_score_is_exact_beyond_64_bits(spark):
     a = 9_000_000_000_000_000
     score = spark.range(1).select(F.expr(f"2000000 * cast({a}L as decimal(30, 0)) div ({a}L + {a}L + 1)")).first()[0]
